@@ -106,15 +106,29 @@ def report_headers(report_index: DataFrame, form_version: int | None = None, fil
 
 
 def _value_lists(cells: DataFrame, variables: list[MappedVariable]) -> DataFrame:
-    """Per report, each variable's distinct cell values as an array (empty when absent)."""
-    aggs: list[Column] = []
-    for mv in variables:
-        value = "num_value" if mv.kind == "numeric" else "text_value"
-        hit = (F.col("variable") == mv.variable) & (F.col("kind") == mv.kind)
-        # A struct keeps NULL values in the set; the raw text and file year make a cell's identity.
-        cell = F.struct(F.col("itm_val_num").alias("raw"), F.col("file_year").alias("fy"), F.col(value).alias("v"))
-        aggs.append(F.transform(F.array_sort(F.collect_set(F.when(hit, cell))), lambda s: s["v"]).alias(mv.variable))
-    return cells.groupBy(*REPORT_KEY).agg(*aggs)
+    """Per report, each variable's distinct cell values as an array (empty when absent).
+
+    One set aggregate per report collects the distinct mapped cells (variable,
+    raw text, file year, typed value); each variable's values are then picked
+    out of that set with higher-order functions, without further aggregation.
+    """
+    cell = F.struct(
+        F.col("variable").alias("var"),
+        F.col("kind").alias("kind"),
+        F.col("itm_val_num").alias("raw"),
+        F.col("file_year").alias("fy"),
+        F.col("num_value").alias("num"),
+        F.col("text_value").alias("text"),
+    )
+    grouped = cells.groupBy(*REPORT_KEY).agg(F.collect_set(cell).alias("_cells"))
+    return grouped.select(*REPORT_KEY, *[_values_of(F.col("_cells"), mv) for mv in variables])
+
+
+def _values_of(cells: Column, mv: MappedVariable) -> Column:
+    """The typed values of one variable's cells in a report's cell set, in a fixed order."""
+    field = "num" if mv.kind == "numeric" else "text"
+    mine = F.filter(cells, lambda c: (c["var"] == mv.variable) & (c["kind"] == mv.kind))
+    return F.transform(F.array_sort(mine), lambda c: c[field]).alias(mv.variable)
 
 
 def extract_fields(
