@@ -1,0 +1,56 @@
+"""Upserts on plain Parquet: an append-only log of keyed versions.
+
+Each micro-batch writes, for every key it touched, one marker row plus the
+key's complete current rows, into its own ``version=<batch id>`` folder. The
+current table is, per key, the rows of the latest version that touched it; a
+key whose latest version has only a marker has no rows (so rows can disappear
+as well as change). Re-running a batch after a failure overwrites that batch's
+folder, so replays are idempotent, and readers never see a half-replaced table
+because older versions stay until a newer one is complete.
+
+Reading the current view is one aggregate over the markers and one join, both
+on the key, so it scales with the log like any keyed table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+
+MARKER = "is_marker"
+VERSION = "version"
+
+
+def append_version(rows: DataFrame, touched_keys: DataFrame, key: list[str], path: str, batch_id: int) -> None:
+    """Record the new rows of every touched key as version ``batch_id`` (idempotent per batch)."""
+    markers = touched_keys.select(*key).distinct()
+    data_cols = [c for c in rows.columns if c not in key]
+    marker_rows = markers.select(
+        *key, *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in data_cols], F.lit(True).alias(MARKER)
+    )
+    data = rows.select(*key, *data_cols, F.lit(False).alias(MARKER))
+    marker_rows.unionByName(data).write.mode("overwrite").parquet(f"{path}/{VERSION}={batch_id}")
+
+
+def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """All versions of a log with its ``version`` and marker columns, or None before the first version."""
+    full = StructType(list(schema.fields) + [StructField(MARKER, BooleanType()), StructField(VERSION, LongType())])
+    try:
+        return spark.read.schema(full).parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
+def current_rows(spark: SparkSession, path: str, key: list[str], schema: StructType) -> DataFrame:
+    """The current table: per key, the rows of its latest version."""
+    log = read_log(spark, path, schema)
+    if log is None:
+        return spark.createDataFrame([], schema)
+    latest = log.where(F.col(MARKER)).groupBy(*key).agg(F.max(VERSION).alias("_latest"))
+    latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in key], "_latest")
+    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in key] + [F.col(VERSION) == F.col("_latest")]
+    rows = log.where(~F.col(MARKER)).join(latest, cond, "inner")
+    return rows.select(*[f.name for f in schema.fields])
