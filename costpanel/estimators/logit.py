@@ -58,7 +58,10 @@ def fit_pattern_scores(df: DataFrame, d: str, x: list[str], l2: float = 0.0) ->
     """
     X, n, n1 = _patterns(df, d, x)
     Z = np.hstack([np.ones((len(n), 1)), X])
-    if l2 == 0.0 and np.linalg.matrix_rank(Z) == len(n):
+    if len(n) == 0:
+        return X, n1
+    if (l2 == 0.0 and np.linalg.matrix_rank(Z) == len(n)) or n1.sum() in (0.0, n.sum()):
+        # Saturated model, or a single arm overall: the fit is the treated share per pattern.
         return X, n1 / n
     pen = np.full(Z.shape[1], float(l2))
     pen[0] = 0.0

@@ -34,6 +34,10 @@ from costpanel.estimators.cells import Cells, collect_cells, covariate_moments
 METRICS = ("inverse_variance", "mahalanobis")
 
 
+class EmptyArm(ValueError):
+    """One treatment arm has no rows, so no row has a match."""
+
+
 @dataclass
 class MatchResult:
     ate: float
@@ -57,7 +61,7 @@ def nearest_cells(cells: Cells, V: np.ndarray, rel_tol: float = 1e-9) -> list[np
     for c in range(len(cells.n)):
         opp = np.flatnonzero(cells.d != cells.d[c])
         if opp.size == 0:
-            raise ValueError("one treatment arm is empty; matching needs both arms")
+            raise EmptyArm("one treatment arm is empty; matching needs both arms")
         diff = cells.x[opp] - cells.x[c]
         dist = np.einsum("ij,jk,ik->i", diff, V, diff)
         best = dist.min()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from costpanel import presets
 from costpanel.estimators.linear import SingularDesign
 from costpanel.estimators.logit import propensity_scores as fit_scores
-from costpanel.estimators.matching import match_ate, matched_potential_outcomes as matched_outcomes
+from costpanel.estimators.matching import EmptyArm, match_ate, matched_potential_outcomes as matched_outcomes
 from costpanel.estimators.regression import interacted_ols
 from costpanel.estimators.stratified import stratified_difference
 from costpanel.estimators.weighting import add_ipw, weighted_mean_difference, weighted_regression
@@ -165,7 +165,10 @@ def interacted_ols_ate_robust(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _matching_row(spark: SparkSession, input_dir: str, **kwargs) -> DataFrame:
-    r = match_ate(_sample(spark, input_dir), Y, D, X, **kwargs)
+    try:
+        r = match_ate(_sample(spark, input_dir), Y, D, X, **kwargs)
+    except EmptyArm:
+        return spark.createDataFrame([], EFFECT_SCHEMA)
     return _one_row(spark, (r.ate, r.std_error, r.n), EFFECT_SCHEMA)
 
 
@@ -197,25 +200,32 @@ def matched_potential_outcomes(spark: SparkSession, input_dir: str) -> DataFrame
     The first nearest neighbour is the opposite-arm row with the smallest
     (provider_number, price) among those at the minimum distance.
     """
-    r = matched_outcomes(_sample(spark, input_dir), Y, D, X, key=["provider_number", Y], metric="mahalanobis")
-    return _one_row(spark, (r.mean_treated, r.mean_control, r.ate, r.n), OUTCOME_SCHEMA + ", n bigint")
+    schema = OUTCOME_SCHEMA + ", n bigint"
+    try:
+        r = matched_outcomes(_sample(spark, input_dir), Y, D, X, key=["provider_number", Y], metric="mahalanobis")
+    except EmptyArm:
+        return spark.createDataFrame([], schema)
+    return _one_row(spark, (r.mean_treated, r.mean_control, r.ate, r.n), schema)
 
 
 def penalty_effect_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """The comparison table: INV and MAH matching, IPW regression and interacted OLS; written out."""
     ws = shared_workspace(spark, input_dir)
     s = ws.sample()
+    n = s.count()
     rows = []
-    inv = match_ate(s, Y, D, X, metric="inverse_variance")
-    rows.append(("INV", inv.ate, inv.std_error, inv.n))
-    mah = match_ate(s, Y, D, X, metric="mahalanobis")
-    rows.append(("MAH", mah.ate, mah.std_error, mah.n))
+    for label, metric in (("INV", "inverse_variance"), ("MAH", "mahalanobis")):
+        try:
+            r = match_ate(s, Y, D, X, metric=metric)
+            rows.append((label, r.ate, r.std_error, n))
+        except EmptyArm:
+            rows.append((label, None, None, n))
     w = add_ipw(fit_scores(s, D, X), D, "ps")
     for label, fn in (("IPW", lambda: weighted_regression(w, Y, D, "ipw", se="classical")), ("OLS", lambda: interacted_ols(s, Y, D, X))):
         try:
             fit = fn()
-            rows.append((label, fit.coef(D), fit.se(D), fit.n))
+            rows.append((label, fit.coef(D), fit.se(D), n))
         except SingularDesign:
-            rows.append((label, None, None, inv.n))
+            rows.append((label, None, None, n))
     table = spark.createDataFrame(rows, "estimator string, ate double, std_error double, n bigint")
     return write_parquet(table, ws.path("penalty_effect_table"))

@@ -302,12 +302,13 @@ WITH w AS (SELECT * FROM ipw_weights WHERE ipw IS NOT NULL AND price IS NOT NULL
 m AS (
   SELECT sum(ipw) AS s0, sum(ipw * penalty) AS s1, sum(ipw * price) AS sy, sum(ipw * penalty * price) AS s1y, count(*) AS n FROM w
 ), b AS (
-  SELECT *, (s0 * s1y - s1 * sy) / (s0 * s1 - s1 * s1) AS beta_d, (sy - s1y) / (s0 - s1) AS beta_0,
-         s0 / (s0 * s1 - s1 * s1) AS b_dd
+  SELECT *, CASE WHEN s1 * (s0 - s1) <> 0 THEN (s0 * s1y - s1 * sy) / (s0 * s1 - s1 * s1) END AS beta_d,
+         CASE WHEN s0 <> s1 THEN (sy - s1y) / (s0 - s1) END AS beta_0,
+         CASE WHEN s1 * (s0 - s1) <> 0 THEN s0 / (s0 * s1 - s1 * s1) END AS b_dd
   FROM m
 )
 SELECT b.beta_d AS ate, sqrt(b.b_dd * sum(w.ipw * pow(w.price - b.beta_0 - b.beta_d * w.penalty, 2)) / (b.n - 2)) AS std_error, b.n
-FROM w, b GROUP BY b.beta_d, b.beta_0, b.b_dd, b.n
+FROM w, b WHERE b.s1 * (b.s0 - b.s1) <> 0 GROUP BY b.beta_d, b.beta_0, b.b_dd, b.n
 """
 
 STREAMING_DUPLICATE_FILINGS = """
