@@ -29,7 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from costpanel.estimators.cells import Cells, collect_cells, covariate_moments
+from costpanel.estimators.cells import MAX_CELLS, Cells, TooManyCells, collect_cells, covariate_moments
 
 METRICS = ("inverse_variance", "mahalanobis")
 
@@ -190,7 +190,9 @@ def _first_key_order(df: DataFrame, y: str, d: str, x: list[str], key: list[str]
     grouped = rows.groupBy(F.col(d).cast("int").alias("_d"), *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(x)]).agg(
         F.min(F.struct(*[F.col(k) for k in key])).alias("_k")
     )
-    got = grouped.collect()
+    got = grouped.limit(MAX_CELLS + 1).collect()
+    if len(got) > MAX_CELLS:
+        raise TooManyCells(f"more than {MAX_CELLS} (treatment, covariate) cells; covariates must be discrete")
     got.sort(key=lambda r: (r["_d"], *[r[f"_x{i}"] for i in range(len(x))]))
     order = sorted(range(len(got)), key=lambda i: tuple(got[i]["_k"]))
     rank = [0] * len(got)

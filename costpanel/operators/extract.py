@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costpanel import presets
@@ -121,14 +121,22 @@ def _value_lists(cells: DataFrame, variables: list[MappedVariable]) -> DataFrame
         F.col("text_value").alias("text"),
     )
     grouped = cells.groupBy(*REPORT_KEY).agg(F.collect_set(cell).alias("_cells"))
-    return grouped.select(*REPORT_KEY, *[_values_of(F.col("_cells"), mv) for mv in variables])
+    # One projection for all variables: a single parsed statement instead of a
+    # chain of per-variable calls, which keeps building the plan cheap.
+    return grouped.selectExpr(*REPORT_KEY, *[_values_of(mv) for mv in variables])
 
 
-def _values_of(cells: Column, mv: MappedVariable) -> Column:
-    """The typed values of one variable's cells in a report's cell set, in a fixed order."""
+def _sql_text(value: str) -> str:
+    """A SQL string literal holding ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _values_of(mv: MappedVariable) -> str:
+    """SQL for the typed values of one variable's cells in a report's cell set, in a fixed order."""
     field = "num" if mv.kind == "numeric" else "text"
-    mine = F.filter(cells, lambda c: (c["var"] == mv.variable) & (c["kind"] == mv.kind))
-    return F.transform(F.array_sort(mine), lambda c: c[field]).alias(mv.variable)
+    name = mv.variable.replace("`", "``")
+    mine = f"filter(_cells, c -> c.var = {_sql_text(mv.variable)} AND c.kind = {_sql_text(mv.kind)})"
+    return f"transform(array_sort({mine}), c -> c.{field}) AS `{name}`"
 
 
 def extract_fields(

@@ -63,3 +63,15 @@ def stage_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str = "run") -> str:
     """A fresh, unique folder path under the stage root for one run's tables."""
     return f"{stage_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the caller created earlier in the same run.
+
+    Only for folders a job made itself (per-batch work tables); never for input
+    paths or folders named by settings.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)

@@ -12,6 +12,12 @@ split across batches. One Structured Streaming query reads all three sources
 4. optionally finds the hospital-years those reports belong to and
    re-consolidates only those, recording the panel rows per hospital-year.
 
+The touched keys and the touched hospital-years' wide rows are written to a
+per-batch work folder and read back, which keeps each step's plan small (the
+optimiser would otherwise plan extraction, harmonisation and consolidation as
+one query) and lets a retried task re-read a stored input. The batch removes
+its own work folder when it is done.
+
 The query checkpoint records which files were processed, so a stop and restart
 neither loses nor repeats input; every write is keyed by the batch id, so a
 replayed batch rewrites the same folders. Reports whose index row has not
@@ -30,6 +36,7 @@ from costpanel.functions.parsing import parse_mdy_date
 from costpanel.operators.consolidate import consolidate_periods
 from costpanel.operators.extract import COORDINATE, REPORT_KEY, extract_fields, mapped_variables
 from costpanel.operators.harmonize import harmonize, pad_columns
+from costpanel.session import remove_own_folder
 from costpanel.sources.tables import CELL_SCHEMA, REPORT_INDEX_SCHEMA
 from costpanel.streaming.keyed_log import VERSION, append_version, current_rows
 
@@ -135,30 +142,35 @@ class FilingStream:
         return StructType(list(CELL_SCHEMA.fields) + [StructField("kind", StringType())])
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            index_rows = batch.where(F.col("kind") == "index").select(*[f.name for f in REPORT_INDEX_SCHEMA.fields])
-            index_rows.write.mode("overwrite").parquet(f"{self._dir('index_store')}/{VERSION}={batch_id}")
-            cells = batch.where(F.col("kind") != "index")
-            mapping = F.broadcast(
-                self.field_map.select("form_version", *COORDINATE, "kind").distinct()
-            )
-            mapped = cells.join(mapping, ["form_version", *COORDINATE, "kind"], "left_semi")
-            mapped.select(*[f.name for f in CELL_SCHEMA.fields], "kind").write.mode("overwrite").parquet(
-                f"{self._dir('cell_store')}/{VERSION}={batch_id}"
-            )
-            touched = index_rows.select(*REPORT_KEY).unionByName(mapped.select(*REPORT_KEY)).distinct().persist()
-            index_store = self._store("index_store", REPORT_INDEX_SCHEMA)
-            cell_store = self._store("cell_store", self._cell_store_schema())
-            if self.keep_wide:
-                wide = self._extract(index_store.join(touched, REPORT_KEY, "left_semi"), cell_store.join(touched, REPORT_KEY, "left_semi"))
-                keys = touched.select("form_version", F.col("rpt_rec_num").alias("report"))
-                append_version(wide, keys, ["form_version", "report"], self._dir("wide_log"), batch_id)
-            if self.keep_panel:
-                self._refresh_panel(index_store, cell_store, touched, batch_id)
-            touched.unpersist()
-        finally:
-            batch.unpersist()
+        work = self._dir(f"batch_work/{VERSION}={batch_id}")
+        index_dir = f"{self._dir('index_store')}/{VERSION}={batch_id}"
+        cell_dir = f"{self._dir('cell_store')}/{VERSION}={batch_id}"
+        # The batch is a union of the three sources with a constant kind per
+        # branch, so each filter below reads only its own source.
+        batch.where(F.col("kind") == "index").select(*[f.name for f in REPORT_INDEX_SCHEMA.fields]).write.mode(
+            "overwrite"
+        ).parquet(index_dir)
+        # The map is a checked lookup of a few dozen coordinates (see mapped_variables).
+        mapping = F.broadcast(self.field_map.select("form_version", *COORDINATE, "kind").distinct())
+        cells = batch.where(F.col("kind") != "index")
+        mapped = cells.join(mapping, ["form_version", *COORDINATE, "kind"], "left_semi")
+        mapped.select(*[f.name for f in CELL_SCHEMA.fields], "kind").write.mode("overwrite").parquet(cell_dir)
+        new_index = self.spark.read.schema(REPORT_INDEX_SCHEMA).parquet(index_dir)
+        new_cells = self.spark.read.schema(self._cell_store_schema()).parquet(cell_dir)
+        touched_keys = new_index.select(*REPORT_KEY).unionByName(new_cells.select(*REPORT_KEY)).distinct()
+        touched_keys.write.mode("overwrite").parquet(f"{work}/touched")
+        # Each step below reads the previous step's written table, so every
+        # plan stays small and a lost executor recomputes one step, not the batch.
+        touched = self.spark.read.parquet(f"{work}/touched")
+        index_store = self._store("index_store", REPORT_INDEX_SCHEMA)
+        cell_store = self._store("cell_store", self._cell_store_schema())
+        if self.keep_wide:
+            wide = self._extract(index_store.join(touched, REPORT_KEY, "left_semi"), cell_store.join(touched, REPORT_KEY, "left_semi"))
+            keys = touched.select("form_version", F.col("rpt_rec_num").alias("report"))
+            append_version(wide, keys, ["form_version", "report"], self._dir("wide_log"), batch_id)
+        if self.keep_panel:
+            self._refresh_panel(index_store, cell_store, touched, work, batch_id)
+        remove_own_folder(self.spark, work)
 
     def _extract(self, index: DataFrame, cells: DataFrame) -> DataFrame:
         numeric = cells.where(F.col("kind") == "numeric").drop("kind")
@@ -172,16 +184,18 @@ class FilingStream:
         padded = [pad_columns(p, columns, types) for p in parts]
         return padded[0].unionByName(padded[1])
 
-    def _refresh_panel(self, index_store: DataFrame, cell_store: DataFrame, touched: DataFrame, batch_id: int) -> None:
+    def _refresh_panel(self, index_store: DataFrame, cell_store: DataFrame, touched: DataFrame, work: str, batch_id: int) -> None:
         with_year = index_store.withColumn("_fyear", F.year(parse_mdy_date("fy_end_dt")).cast("int"))
-        touched_years = with_year.join(touched, REPORT_KEY, "left_semi").select(
+        with_year.join(touched, REPORT_KEY, "left_semi").select(
             F.col("prvdr_num").alias("provider_number"), F.col("_fyear").alias("year")
-        ).distinct()
+        ).distinct().write.mode("overwrite").parquet(f"{work}/touched_years")
+        touched_years = self.spark.read.parquet(f"{work}/touched_years")
         years = touched_years.select(F.col("provider_number").alias("_p"), F.col("year").alias("_y"))
         cond = (F.col("prvdr_num") == F.col("_p")) & F.col("_fyear").eqNullSafe(F.col("_y"))
         group_index = with_year.join(years, cond, "left_semi").drop("_fyear")
         group_cells = cell_store.join(group_index.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
-        wide = self._extract(group_index, group_cells)
+        self._extract(group_index, group_cells).write.mode("overwrite").parquet(f"{work}/group_wide")
+        wide = self.spark.read.schema(WIDE_SCHEMA).parquet(f"{work}/group_wide")
         w96 = wide.where(F.col("form_version") == presets.FORM_1996)
         w10 = wide.where(F.col("form_version") == presets.FORM_2010)
         panel = consolidate_periods(harmonize(w96, w10))
