@@ -155,9 +155,24 @@ def extract_fields(
     one output row per combination of values.
     """
     variables = variables if variables is not None else mapped_variables(field_map, form_version)
-    headers = report_headers(report_index, form_version, file_years)
     cells = mapped_cells(numeric_cells, text_cells, field_map, form_version)
-    lists = _value_lists(cells, variables)
+    return extract_from_mapped(report_index, cells, form_version, file_years, variables)
+
+
+def extract_from_mapped(
+    report_index: DataFrame,
+    cells: DataFrame,
+    form_version: int,
+    file_years: tuple[int, int] | None,
+    variables: list[MappedVariable],
+) -> DataFrame:
+    """Wide report table of one form from cells already matched to the map (see :func:`mapped_cells`).
+
+    Lets several forms share one scan of the cell tables: match every form's
+    cells once, store them, and extract each form from the stored cells.
+    """
+    headers = report_headers(report_index, form_version, file_years)
+    lists = _value_lists(cells.where(F.col("form_version") == form_version), variables)
     wide = headers.join(lists, REPORT_KEY, "left")
     for mv in variables:
         wide = wide.withColumn(mv.variable, F.explode_outer(F.col(mv.variable)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costpanel.functions.parsing import is_mdy_date, is_plain_number
-from costpanel.operators.extract import REPORT_KEY, MappedVariable, mapped_cells
+from costpanel.operators.extract import REPORT_KEY, MappedVariable
 
 CELL_COLUMNS = ["rpt_rec_num", "wksht_cd", "line_num", "clmn_num", "itm_val_num", "form_version", "file_year"]
 
@@ -49,16 +49,18 @@ def orphan_cells(report_index: DataFrame, numeric_cells: DataFrame, text_cells:
     )
 
 
-def indexed_mapped_cells(report_index: DataFrame, numeric_cells: DataFrame, text_cells: DataFrame, field_map: DataFrame) -> DataFrame:
-    """Mapped cells (see :func:`mapped_cells`) of reports present in the index."""
-    cells = mapped_cells(numeric_cells, text_cells, field_map)
+def indexed(report_index: DataFrame, cells: DataFrame) -> DataFrame:
+    """Mapped cells (the output of :func:`mapped_cells`) of reports present in the index."""
     return cells.join(report_index.select(*REPORT_KEY), REPORT_KEY, "left_semi")
 
 
-def mapped_cells_long(report_index: DataFrame, numeric_cells: DataFrame, text_cells: DataFrame, field_map: DataFrame) -> DataFrame:
-    """One row per distinct (form_version, report, variable, value text) of indexed mapped cells."""
-    cells = indexed_mapped_cells(report_index, numeric_cells, text_cells, field_map)
-    grouped = cells.groupBy("form_version", "rpt_rec_num", "variable", "itm_val_num").agg(
+def mapped_cells_long(report_index: DataFrame, cells: DataFrame) -> DataFrame:
+    """One row per distinct (form_version, report, variable, value text) of indexed mapped cells.
+
+    ``cells`` are cells already matched to the variable map, so a stored match
+    (one scan of the cell tables) serves this and the other cell audits.
+    """
+    grouped = indexed(report_index, cells).groupBy("form_version", "rpt_rec_num", "variable", "itm_val_num").agg(
         F.min("file_year").alias("file_year"), F.max("num_value").alias("num_value"), F.max("text_value").alias("text_value")
     )
     return grouped.select(
@@ -66,10 +68,9 @@ def mapped_cells_long(report_index: DataFrame, numeric_cells: DataFrame, text_ce
     )
 
 
-def conflicting_cells(report_index: DataFrame, numeric_cells: DataFrame, text_cells: DataFrame, field_map: DataFrame) -> DataFrame:
-    """(form_version, report, variable) with more than one distinct value text; NULL counts as a value."""
-    cells = indexed_mapped_cells(report_index, numeric_cells, text_cells, field_map)
-    values = cells.select("form_version", "rpt_rec_num", "variable", "itm_val_num").distinct()
+def conflicting_cells(report_index: DataFrame, cells: DataFrame) -> DataFrame:
+    """(form_version, report, variable) with more than one distinct value text among mapped cells; NULL counts as a value."""
+    values = indexed(report_index, cells).select("form_version", "rpt_rec_num", "variable", "itm_val_num").distinct()
     counted = values.groupBy("form_version", "rpt_rec_num", "variable").agg(F.count(F.lit(1)).alias("n_values"))
     return counted.where(F.col("n_values") > 1)
 

@@ -69,7 +69,7 @@ def orphan_cells_by_file(spark: SparkSession, input_dir: str) -> DataFrame:
 def duplicate_mapped_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reports with more than one distinct value at a mapped coordinate."""
     ws = shared_workspace(spark, input_dir)
-    return quality.conflicting_cells(ws.table("report_index"), ws.table("cell_numbers"), ws.table("cell_texts"), ws.table("field_map"))
+    return quality.conflicting_cells(ws.table("report_index"), ws.mapped_cells())
 
 
 def field_fill_rates(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def report_tier_assignment(spark: SparkSession, input_dir: str) -> DataFrame:
 def mapped_cells_long(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every indexed cell at a mapped coordinate, both forms, as (report, variable, value) rows."""
     ws = shared_workspace(spark, input_dir)
-    return long_cells(ws.table("report_index"), ws.table("cell_numbers"), ws.table("cell_texts"), ws.table("field_map"))
+    return long_cells(ws.table("report_index"), ws.mapped_cells())
 
 
 def quarantine_bad_report_dates(spark: SparkSession, input_dir: str) -> DataFrame:

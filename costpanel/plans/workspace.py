@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from costpanel import presets
 from costpanel.functions.aggregates import PROPAGATE
 from costpanel.operators.consolidate import consolidate_periods
-from costpanel.operators.extract import extract_fields, mapped_variables
+from costpanel.operators.extract import extract_from_mapped, mapped_cells, mapped_variables
 from costpanel.operators.harmonize import harmonize
 from costpanel.operators.pricing import screen_panel
 from costpanel.operators.strata import quartile_sample
@@ -54,19 +54,30 @@ class Workspace:
             return self._stages[key]
 
     # stages
+    def mapped_cells(self) -> DataFrame:
+        """Cells of every form at mapped coordinates, stored by form version.
+
+        One scan of each cell table serves both forms; what is stored is a small
+        fraction of the cells (a few dozen coordinates out of thousands per report).
+        """
+
+        def build() -> DataFrame:
+            fm = self.table("field_map")
+            mapped_variables(fm)  # checks the map's size before it is broadcast into the scan
+            return mapped_cells(self.table("cell_numbers"), self.table("cell_texts"), fm)
+
+        return self._stage(("mapped_cells",), build, "mapped_cells", ["form_version"])
+
     def wide_reports(self, form_version: int) -> DataFrame:
         """Wide report table of one form, stored partitioned by file year."""
 
         def build() -> DataFrame:
-            fm = self.table("field_map")
-            return extract_fields(
+            return extract_from_mapped(
                 self.table("report_index"),
-                self.table("cell_numbers"),
-                self.table("cell_texts"),
-                fm,
+                self.mapped_cells(),
                 form_version,
                 file_years=presets.FORM_FILE_YEARS.get(form_version),
-                variables=mapped_variables(fm, form_version),
+                variables=mapped_variables(self.table("field_map"), form_version),
             )
 
         return self._stage(("wide", form_version), build, f"wide_reports_{form_version}", ["file_year"])
