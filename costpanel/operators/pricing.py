@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costpanel import presets
+from costpanel.functions.joins import join_group_rows
 
 
 def estimate_price(df: DataFrame) -> DataFrame:
@@ -91,13 +92,13 @@ def trim_by_group(
 ) -> DataFrame:
     """Keep rows whose ``col`` lies strictly between its group's ``lo`` and ``hi`` percentiles.
 
-    The bounds table has one row per group and is joined back on the group key;
-    adaptive execution broadcasts it when it is small.
+    The bounds table has one row per group and is broadcast back to the rows
+    (see :func:`join_group_rows`).
     """
     if bounds is None:
         bounds = group_percentiles(df, col, by, [lo, hi], ["_lo", "_hi"]).drop("n")
     else:
         bounds = bounds.select(*by, F.col(bounds.columns[len(by)]).alias("_lo"), F.col(bounds.columns[len(by) + 1]).alias("_hi"))
-    joined = df.join(bounds, by, "inner")
+    joined = join_group_rows(df, bounds, by)
     inside: Column = (F.col(col) > F.col("_lo")) & (F.col(col) < F.col("_hi"))
     return joined.where(F.coalesce(inside, F.lit(False))).drop("_lo", "_hi")

@@ -1,7 +1,7 @@
 """Strata for estimation: quantile bins, stratum indicators and centred covariates.
 
-Cut points are exact percentiles computed per group (a year) and joined back on
-the group key, so one plan serves a single year or every year at once.
+Cut points are exact percentiles computed per group (a year) and attached to
+the rows of their group, so one plan serves a single year or every year at once.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costpanel import presets
+from costpanel.functions.joins import join_group_rows
 
 EDGE_RULES = ("drop_q3", "drop_q3_max", "closed")
 
@@ -61,13 +62,13 @@ def quartile_sample(
     """Add quartile cut points (``beds_q1``..``beds_q4``), bins and indicators; drop rows the rule drops.
 
     Cut points are computed per ``by`` group (default: the ``year`` column) over
-    all rows before any row is dropped, and joined back on the group key (one row
-    per group, so adaptive execution broadcasts it).
+    all rows before any row is dropped, and broadcast back to the rows (one row
+    per group; see :func:`join_group_rows`).
     """
     by = by if by else ["year"]
     cuts = quantile_cutpoints(df, col, by).drop("n")
     q = [F.col(f"beds_q{i}") for i in range(1, 5)]
-    joined = df.join(cuts, by, "inner")
+    joined = join_group_rows(df, cuts, by)
     binned = joined.withColumn(bin_name, quartile_bin(F.col(col), *q, edges=edges)).where(F.col(bin_name).isNotNull())
     binned = one_hot(binned, bin_name, [1, 2, 3, 4], prefix)
     front = [c for c in df.columns]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costpanel import presets
+from costpanel.functions.joins import join_group_rows
 
 
 def counts_side_by_side(df: DataFrame, key: str, by: str, values: list, name: str = "count_{}") -> DataFrame:
@@ -88,8 +89,8 @@ def density_by_group(df: DataFrame, col: str, by: list[str], points: int = prese
     """Gaussian kernel density of ``col`` per group on an even grid from the group's minimum to maximum.
 
     Bandwidth h = s * n^(-1/5) (Scott's rule, s the sample standard deviation).
-    The group statistics (one row per group) are joined to the values on the
-    group key; each value then adds its kernel at every grid point, and the
+    The group statistics (one row per group) are broadcast to the values (see
+    :func:`join_group_rows`); each value then adds its kernel at every grid point, and the
     contributions are summed per (group, point) with map-side partial sums. Work
     is linear in rows times points; no pair of rows is ever formed.
     Columns: by..., point, x, density, n, min_value, max_value, median_value.
@@ -112,7 +113,7 @@ def density_by_group(df: DataFrame, col: str, by: list[str], points: int = prese
         lambda p: F.exp(-F.pow((grid_x(p) - F.col("_v")) / F.col("_h"), 2) / 2.0),
     )
     usable = stats.where((F.col("_h") > 0) & F.col("_h").isNotNull()).select(*by, "min_value", "max_value", "_h")
-    contrib = values.join(usable, by, "inner").select(*by, F.posexplode(kernel).alias("_i", "_k"))
+    contrib = join_group_rows(values, usable, by).select(*by, F.posexplode(kernel).alias("_i", "_k"))
     sums = contrib.groupBy(*by, "_i").agg(F.sum("_k").alias("_sum"))
     grid = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
     grid = grid.withColumn("x", F.when(F.col("point") == points, F.col("max_value")).otherwise(grid_x(F.col("point"))))
