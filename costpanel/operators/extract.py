@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costpanel import presets
@@ -58,6 +58,21 @@ def mapped_variables(field_map: DataFrame, form_version: int | None = None) -> l
     return out
 
 
+def coordinate_filter(field_map: DataFrame) -> Column:
+    """A scan filter that keeps every cell whose worksheet and line appear in the map.
+
+    It is a superset of the mapped cells (the exact match is the join on the
+    full coordinate), so it never changes a result; it only lets Parquet skip
+    data. The map's distinct worksheets and lines are collected after a size check.
+    """
+    rows = field_map.select("wksht_cd", "line_num").distinct().limit(MAX_MAP_ROWS + 1).collect()
+    if len(rows) > MAX_MAP_ROWS:
+        raise ValueError(f"variable map has more than {MAX_MAP_ROWS} coordinates")
+    sheets = sorted({r["wksht_cd"] for r in rows if r["wksht_cd"] is not None})
+    lines = sorted({r["line_num"] for r in rows if r["line_num"] is not None})
+    return F.col("wksht_cd").isin(sheets) & F.col("line_num").isin(lines)
+
+
 def mapped_cells(
     numeric_cells: DataFrame,
     text_cells: DataFrame,
@@ -77,9 +92,13 @@ def mapped_cells(
         fm = fm.where(F.col("form_version") == form_version)
     # Bounded lookup: mapped_variables() has checked the map size before this is used.
     mapping = F.broadcast(fm.select("form_version", *COORDINATE, "variable", "kind"))
-    cells = numeric_cells.select(*REPORT_KEY, "file_year", *COORDINATE, "itm_val_num", F.lit("numeric").alias("kind")).unionByName(
-        text_cells.select(*REPORT_KEY, "file_year", *COORDINATE, "itm_val_num", F.lit("alpha").alias("kind"))
-    )
+    # The join below keeps only mapped coordinates; stating the mapped worksheets
+    # and lines as filters as well lets the Parquet scan skip row groups that
+    # hold none of them, instead of reading every cell into the join.
+    scan_filter = coordinate_filter(fm)
+    cells = numeric_cells.where(scan_filter).select(
+        *REPORT_KEY, "file_year", *COORDINATE, "itm_val_num", F.lit("numeric").alias("kind")
+    ).unionByName(text_cells.where(scan_filter).select(*REPORT_KEY, "file_year", *COORDINATE, "itm_val_num", F.lit("alpha").alias("kind")))
     matched = cells.join(mapping, ["form_version", *COORDINATE, "kind"], "inner")
     return matched.select(
         "form_version",

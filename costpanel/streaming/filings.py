@@ -34,7 +34,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from costpanel import presets
 from costpanel.functions.parsing import parse_mdy_date
 from costpanel.operators.consolidate import consolidate_periods
-from costpanel.operators.extract import COORDINATE, REPORT_KEY, extract_fields, mapped_variables
+from costpanel.operators.extract import COORDINATE, REPORT_KEY, coordinate_filter, extract_fields, mapped_variables
 from costpanel.operators.harmonize import harmonize, pad_columns
 from costpanel.session import remove_own_folder
 from costpanel.sources.tables import CELL_SCHEMA, REPORT_INDEX_SCHEMA
@@ -152,7 +152,7 @@ class FilingStream:
         ).parquet(index_dir)
         # The map is a checked lookup of a few dozen coordinates (see mapped_variables).
         mapping = F.broadcast(self.field_map.select("form_version", *COORDINATE, "kind").distinct())
-        cells = batch.where(F.col("kind") != "index")
+        cells = batch.where((F.col("kind") != "index") & coordinate_filter(self.field_map))
         mapped = cells.join(mapping, ["form_version", *COORDINATE, "kind"], "left_semi")
         mapped.select(*[f.name for f in CELL_SCHEMA.fields], "kind").write.mode("overwrite").parquet(cell_dir)
         new_index = self.spark.read.schema(REPORT_INDEX_SCHEMA).parquet(index_dir)

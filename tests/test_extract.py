@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from costpanel.operators.extract import extract_fields, mapped_variables
+from costpanel.operators.extract import extract_fields, mapped_cells, mapped_variables
 from costpanel.sources.raw_files import read_raw_cells, read_raw_report_index
 from costpanel.sources.tables import CELL_SCHEMA, FIELD_MAP_SCHEMA, REPORT_INDEX_SCHEMA, read_table
 
@@ -116,3 +116,15 @@ def test_raw_csv_round_trip(spark, tmp_path):
     assert {r["file_year"] for r in index.collect()} == {2012}
     values = sorted((r["rpt_rec_num"], r["line_num"], r["itm_val_num"]) for r in cells.collect())
     assert values == [(10001, "00100", " 1000 "), (10001, "01400", "120"), (10002, "01400", None)]
+
+
+def test_scan_filter_keeps_every_mapped_cell(spark, data_root):
+    """The worksheet/line scan filter only skips data: the match equals a plain join of all cells."""
+    folder = str(data_root / "odd")
+    numeric, text, fm = (read_table(spark, folder, n) for n in ("cell_numbers", "cell_texts", "field_map"))
+    got = sorted((tuple(r) for r in mapped_cells(numeric, text, fm).select("rpt_rec_num", "variable", "itm_val_num").collect()), key=repr)
+    cells = numeric.withColumn("kind", F.lit("numeric")).unionByName(text.withColumn("kind", F.lit("alpha")))
+    plain = cells.join(fm, ["form_version", "wksht_cd", "line_num", "clmn_num", "kind"], "inner")
+    want = sorted((tuple(r) for r in plain.select("rpt_rec_num", "variable", "itm_val_num").collect()), key=repr)
+    assert got == want
+    assert len(got) > 0
