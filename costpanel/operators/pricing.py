@@ -35,6 +35,21 @@ def estimate_price(df: DataFrame) -> DataFrame:
     )
 
 
+# Names of the price screens, in the order they apply.
+SCREENS = ("low_denominator", "nonpositive_numerator", "high_price", "few_beds")
+
+
+def _screen_passes(min_denom: float, max_price: float, min_beds: float) -> list[Column]:
+    """Per screen in ``SCREENS`` order: whether a priced row passes it (a NULL operand fails)."""
+    tests = [
+        F.col("price_denom") > min_denom,
+        F.col("price_num") > 0,
+        F.col("price") < max_price,
+        F.col("beds") > min_beds,
+    ]
+    return [F.coalesce(t, F.lit(False)) for t in tests]
+
+
 def screen_prices(
     df: DataFrame,
     min_denom: float = presets.MIN_PRICE_DENOM,
@@ -42,13 +57,36 @@ def screen_prices(
     min_beds: float = presets.MIN_BEDS,
 ) -> DataFrame:
     """Keep rows with price_denom > min_denom, price_num > 0, price < max_price and beds > min_beds."""
-    keep = (
-        (F.col("price_denom") > min_denom)
-        & (F.col("price_num") > 0)
-        & (F.col("price") < max_price)
-        & (F.col("beds") > min_beds)
+    passes = _screen_passes(min_denom, max_price, min_beds)
+    keep = passes[0]
+    for p in passes[1:]:
+        keep = keep & p
+    return df.where(keep)
+
+
+def screen_drop_counts(
+    df: DataFrame,
+    by: list[str],
+    min_denom: float = presets.MIN_PRICE_DENOM,
+    max_price: float = presets.MAX_PRICE,
+    min_beds: float = presets.MIN_BEDS,
+) -> DataFrame:
+    """Per group: rows priced, rows each screen removed, and rows kept.
+
+    A row counts against the first screen it fails, in ``SCREENS`` order, so the
+    screen counts add up to ``panel_rows - kept``. One grouped aggregate with
+    map-side partial counts.
+    """
+    passes = _screen_passes(min_denom, max_price, min_beds)
+    first_failed = F.when(~passes[0], 0)
+    for i, p in enumerate(passes[1:], start=1):
+        first_failed = first_failed.when(~p, i)
+    tagged = estimate_price(df).select(*by, first_failed.alias("_failed"))
+    return tagged.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("panel_rows"),
+        *[F.count_if(F.col("_failed") == i).alias(name) for i, name in enumerate(SCREENS)],
+        F.count_if(F.col("_failed").isNull()).alias("kept"),
     )
-    return df.where(F.coalesce(keep, F.lit(False)))
 
 
 def flag_penalty(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costpanel import presets
 from costpanel.operators import summaries
-from costpanel.operators.pricing import group_percentiles, trim_by_group
+from costpanel.operators.pricing import group_percentiles, screen_drop_counts, trim_by_group
 from costpanel.plans.workspace import shared_workspace
 
 
@@ -20,6 +20,11 @@ def price_screen_panel(spark: SparkSession, input_dir: str) -> DataFrame:
     return shared_workspace(spark, input_dir).screened()
 
 
+def screening_drop_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per panel year 2008-2015: rows priced, rows each price screen removed (the first it fails), rows kept."""
+    return screen_drop_counts(_panel_window(spark, input_dir), ["year"])
+
+
 def mean_price_by_year_penalty(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean screened price and row count per year and penalty status."""
     s = shared_workspace(spark, input_dir).screened()

@@ -166,6 +166,29 @@ HAVING count(DISTINCT report) FILTER (WHERE form_version = 1996) > 0
 
 PRICE_SCREEN_PANEL = "SELECT * FROM price_screen_panel"
 
+SCREENING_DROP_COUNTS = f"""
+WITH priced AS (
+  SELECT year, beds, tot_discharges - mcare_discharges AS price_denom,
+         (ip_charges + icu_charges + ancillary_charges)
+           * (1 - CASE WHEN tot_charges <> 0 THEN tot_discounts / tot_charges END) - tot_mcare_payment AS price_num
+  FROM hospital_panel WHERE {_PANEL_WINDOW}
+), tagged AS (
+  SELECT year,
+         CASE WHEN NOT coalesce(price_denom > 100, false) THEN 'denominator'
+              WHEN NOT coalesce(price_num > 0, false) THEN 'numerator'
+              WHEN NOT coalesce(CASE WHEN price_denom <> 0 THEN price_num / price_denom END < 100000, false) THEN 'price'
+              WHEN NOT coalesce(beds > 30, false) THEN 'beds' END AS failed
+  FROM priced
+)
+SELECT year, count(*) AS panel_rows,
+       count(*) FILTER (WHERE failed = 'denominator') AS low_denominator,
+       count(*) FILTER (WHERE failed = 'numerator') AS nonpositive_numerator,
+       count(*) FILTER (WHERE failed = 'price') AS high_price,
+       count(*) FILTER (WHERE failed = 'beds') AS few_beds,
+       count(*) FILTER (WHERE failed IS NULL) AS kept
+FROM tagged GROUP BY year
+"""
+
 MEAN_PRICE_BY_YEAR_PENALTY = "SELECT year, penalty, avg(price) AS mean_price, count(*) AS n FROM price_screen_panel GROUP BY year, penalty"
 
 PENALTY_RATE_BY_YEAR = """
@@ -357,6 +380,7 @@ QUERIES = {
     "field_fill_rates": FIELD_FILL_RATES,
     "cross_form_filings": CROSS_FORM_FILINGS,
     "price_screen_panel": PRICE_SCREEN_PANEL,
+    "screening_drop_counts": SCREENING_DROP_COUNTS,
     "mean_price_by_year_penalty": MEAN_PRICE_BY_YEAR_PENALTY,
     "penalty_rate_by_year": PENALTY_RATE_BY_YEAR,
     "charge_trim_bounds": CHARGE_TRIM_BOUNDS,

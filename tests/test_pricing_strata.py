@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from costpanel.operators.pricing import estimate_price, flag_penalty, screen_panel, trim_by_group
+from costpanel.operators.pricing import SCREENS, estimate_price, flag_penalty, screen_drop_counts, screen_panel, trim_by_group
 from costpanel.operators.strata import quartile_sample
 from costpanel.operators.summaries import density_by_group, median_by_group
 
@@ -45,6 +45,24 @@ def test_screen_removes_implausible_rows(spark, change):
     assert screen_panel(_frame(spark, [row])).count() == 0
 
 
+def test_drop_counts_name_the_first_failed_screen(spark):
+    rows = [
+        BASE,  # kept
+        dict(BASE, tot_discharges=400.0),  # denominator 100 fails first
+        dict(BASE, tot_discharges=None),  # NULL denominator fails the first screen
+        dict(BASE, tot_mcare_payment=2_500_000.0),  # numerator not positive
+        dict(BASE, ip_charges=79_000_000.0, beds=10.0),  # price too high, then too few beds: counted once, as price
+        dict(BASE, beds=30.0),  # few beds
+    ]
+    df = _frame(spark, rows).withColumn("year", F.lit(2012))
+    got = screen_drop_counts(df, ["year"]).first().asDict()
+    assert got == {
+        "year": 2012, "panel_rows": 6, "low_denominator": 2, "nonpositive_numerator": 1, "high_price": 1, "few_beds": 1, "kept": 1,
+    }
+    assert sum(got[s] for s in SCREENS) == got["panel_rows"] - got["kept"]
+    assert screen_panel(df).count() == got["kept"]
+
+
 def test_penalty_flags(spark):
     cases = [(None, None, 0, 0), (10.0, -10.0, 1, 0), (5.0, -10.0, 1, 1), (-1.0, None, 0, 1)]
     rows = [dict(BASE, hvbp_payment=h, hrrp_payment=r) for h, r, _, _ in cases]
