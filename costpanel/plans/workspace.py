@@ -47,10 +47,22 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
-    def _stage(self, key: tuple, build, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def _stage(
+        self, key: tuple, build, name: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None
+    ) -> DataFrame:
+        """Build, store and remember a stage.
+
+        ``cluster_by`` sorts rows within each write task (after the partition
+        columns, which the partitioned writer sorts by anyway), so each stored
+        file holds runs of one hospital and Parquet row-group statistics let a
+        reader filtering on it skip the rest. It is a local sort, not a shuffle.
+        """
         with self._lock:
             if key not in self._stages:
-                self._stages[key] = write_parquet(build(), self.path(name), partition_by)
+                df = build()
+                if cluster_by:
+                    df = df.sortWithinPartitions(*(partition_by or []), *cluster_by)
+                self._stages[key] = write_parquet(df, self.path(name), partition_by)
             return self._stages[key]
 
     # stages
@@ -80,17 +92,17 @@ class Workspace:
                 variables=mapped_variables(self.table("field_map"), form_version),
             )
 
-        return self._stage(("wide", form_version), build, f"wide_reports_{form_version}", ["file_year"])
+        return self._stage(("wide", form_version), build, f"wide_reports_{form_version}", ["file_year"], ["provider_number"])
 
     def harmonized(self) -> DataFrame:
         """Both forms' reports in one typed table with fiscal year."""
         build = lambda: harmonize(self.wide_reports(presets.FORM_1996), self.wide_reports(presets.FORM_2010))
-        return self._stage(("harmonized",), build, "harmonized_reports")
+        return self._stage(("harmonized",), build, "harmonized_reports", cluster_by=["provider_number", "fyear"])
 
     def panel(self, nulls: str = PROPAGATE, residual: str = "key") -> DataFrame:
         """Hospital-year panel, stored partitioned by year."""
         build = lambda: consolidate_periods(self.harmonized(), nulls=nulls, residual=residual)
-        return self._stage(("panel", nulls, residual), build, f"panel_{nulls}_{residual}", ["year"])
+        return self._stage(("panel", nulls, residual), build, f"panel_{nulls}_{residual}", ["year"], ["provider_number"])
 
     def screened(self) -> DataFrame:
         """Priced, screened and penalty-flagged panel rows of the analysis window."""
