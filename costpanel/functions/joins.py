@@ -1,4 +1,6 @@
-"""Attaching one-row-per-group results to the rows of each group.
+"""Joins against small sides whose size is checked before they are broadcast.
+
+Attaching one-row-per-group results to the rows of each group:
 
 Several steps compute one row per group (percentile cut points per year, kernel
 bandwidths per year) and attach it to every row of that group. Groups such as
@@ -25,3 +27,23 @@ def join_group_rows(rows: DataFrame, groups: DataFrame, by: list[str], how: str
         return rows.join(groups, by, how)
     small = rows.sparkSession.createDataFrame(got, groups.schema)
     return rows.join(F.broadcast(small), by, how)
+
+
+# Largest key table broadcast into a semi or anti join (about 32 bytes a key).
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, on: list[str], how: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """``rows`` semi- or anti-joined to the distinct ``keys`` on ``on``.
+
+    When the distinct keys number at most ``max_keys`` (counted first, one pass
+    over the key table), they are broadcast and the large side is filtered
+    where it is read, with no shuffle of its rows; beyond that the join
+    shuffles both sides on the key.
+    """
+    if how not in ("left_semi", "left_anti"):
+        raise ValueError("how must be 'left_semi' or 'left_anti'")
+    distinct = keys.select(*on).distinct()
+    if distinct.limit(max_keys + 1).count() <= max_keys:
+        return rows.join(F.broadcast(distinct), on, how)
+    return rows.join(distinct, on, how)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costpanel.functions.joins import filter_by_keys
 from costpanel.functions.parsing import is_mdy_date, is_plain_number
 from costpanel.operators.extract import REPORT_KEY, MappedVariable
 
@@ -43,7 +44,8 @@ def orphan_cells(report_index: DataFrame, numeric_cells: DataFrame, text_cells:
     cells = numeric_cells.select(*CELL_COLUMNS, F.lit("numeric").alias("kind")).unionByName(
         text_cells.select(*CELL_COLUMNS, F.lit("alpha").alias("kind"))
     )
-    orphans = cells.join(keys, REPORT_KEY, "left_anti").distinct()
+    # Only orphans (a small share) reach the shuffle of the distinct below.
+    orphans = filter_by_keys(cells, keys, REPORT_KEY, "left_anti").distinct()
     return orphans.groupBy("form_version", "file_year", "kind").agg(
         F.count(F.lit(1)).alias("cells"), F.count_distinct("rpt_rec_num").alias("reports")
     )

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from costpanel import presets
+from costpanel.functions.joins import filter_by_keys
 from costpanel.functions.parsing import parse_mdy_date
 from costpanel.operators.consolidate import consolidate_periods
 from costpanel.operators.extract import COORDINATE, REPORT_KEY, coordinate_filter, extract_fields, mapped_variables
@@ -165,7 +166,9 @@ class FilingStream:
         index_store = self._store("index_store", REPORT_INDEX_SCHEMA)
         cell_store = self._store("cell_store", self._cell_store_schema())
         if self.keep_wide:
-            wide = self._extract(index_store.join(touched, REPORT_KEY, "left_semi"), cell_store.join(touched, REPORT_KEY, "left_semi"))
+            wide = self._extract(
+                filter_by_keys(index_store, touched, REPORT_KEY, "left_semi"), filter_by_keys(cell_store, touched, REPORT_KEY, "left_semi")
+            )
             keys = touched.select("form_version", F.col("rpt_rec_num").alias("report"))
             append_version(wide, keys, ["form_version", "report"], self._dir("wide_log"), batch_id)
         if self.keep_panel:
@@ -193,7 +196,8 @@ class FilingStream:
         years = touched_years.select(F.col("provider_number").alias("_p"), F.col("year").alias("_y"))
         cond = (F.col("prvdr_num") == F.col("_p")) & F.col("_fyear").eqNullSafe(F.col("_y"))
         group_index = with_year.join(years, cond, "left_semi").drop("_fyear")
-        group_cells = cell_store.join(group_index.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
+        group_index.select(*REPORT_KEY).distinct().write.mode("overwrite").parquet(f"{work}/group_reports")
+        group_cells = filter_by_keys(cell_store, self.spark.read.parquet(f"{work}/group_reports"), REPORT_KEY, "left_semi")
         self._extract(group_index, group_cells).write.mode("overwrite").parquet(f"{work}/group_wide")
         wide = self.spark.read.schema(WIDE_SCHEMA).parquet(f"{work}/group_wide")
         w96 = wide.where(F.col("form_version") == presets.FORM_1996)

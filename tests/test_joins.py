@@ -38,3 +38,25 @@ def test_left_join_keeps_rows_without_stats(spark):
     joined = join_group_rows(_rows(spark), _groups(spark), ["year"], how="left")
     assert joined.count() == 54
     assert joined.where(F.col("cut").isNull()).count() == 2
+
+
+def _cells(spark):
+    # Made-up cells: report 3 has no index row, one cell has no report number.
+    return spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")], "report int, cell string")
+
+
+def _index(spark):
+    # Repeated and NULL keys in the index.
+    return spark.createDataFrame([(1,), (1,), (2,), (None,)], "report int")
+
+
+def test_key_filter_paths_agree(spark):
+    from costpanel.functions.joins import filter_by_keys
+
+    cells, index = _cells(spark), _index(spark)
+    for how, want in (("left_semi", {"a", "b", "c"}), ("left_anti", {"d", "e"})):
+        small = filter_by_keys(cells, index, ["report"], how)
+        large = filter_by_keys(cells, index, ["report"], how, max_keys=1)
+        assert {r["cell"] for r in small.collect()} == {r["cell"] for r in large.collect()} == want
+    plan = filter_by_keys(cells, index, ["report"], "left_anti")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" in plan
