@@ -21,7 +21,7 @@ def _land(spark, base, landing, part):
         sliced.coalesce(1).write.mode("append").parquet(f"{landing}/{name}")
 
 
-def _reference(spark, base, tmp):
+def _batch_workspace(spark, base, tmp):
     ws = Workspace(spark, base, str(tmp / "batch"))
     return ws
 
@@ -62,7 +62,7 @@ def test_filing_stream_with_restarts(spark, arrivals):
     stream.run_available()
     stream.run_available()  # nothing new: no change
 
-    ws = _reference(spark, base, tmp)
+    ws = _batch_workspace(spark, base, tmp)
     w96 = ws.wide_reports(1996).withColumn("hvbp_payment", F.lit(None).cast("double")).withColumn("hrrp_payment", F.lit(None).cast("double"))
     want_wide = w96.select(*stream.wide_reports().columns).unionByName(ws.wide_reports(2010).select(*stream.wide_reports().columns))
     assert not diff_rows([tuple(r) for r in stream.wide_reports().collect()], [tuple(r) for r in want_wide.collect()])
