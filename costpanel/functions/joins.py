@@ -20,12 +20,19 @@ from pyspark.sql import functions as F
 MAX_GROUP_ROWS = 50_000
 
 
+def collect_small(df: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame | None:
+    """``df`` as a table held by the session (computed once), or None if it has more than ``max_rows`` rows."""
+    got = df.limit(max_rows + 1).collect()
+    if len(got) > max_rows:
+        return None
+    return df.sparkSession.createDataFrame(got, df.schema)
+
+
 def join_group_rows(rows: DataFrame, groups: DataFrame, by: list[str], how: str = "inner", max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """``rows`` joined to ``groups`` (at most one row per key of ``by``) on ``by``."""
-    got = groups.limit(max_rows + 1).collect()
-    if len(got) > max_rows:
+    small = collect_small(groups, max_rows)
+    if small is None:
         return rows.join(groups, by, how)
-    small = rows.sparkSession.createDataFrame(got, groups.schema)
     return rows.join(F.broadcast(small), by, how)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costpanel import presets
-from costpanel.functions.joins import join_group_rows
+from costpanel.functions.joins import collect_small, join_group_rows
 
 
 def counts_side_by_side(df: DataFrame, key: str, by: str, values: list, name: str = "count_{}") -> DataFrame:
@@ -104,6 +104,9 @@ def density_by_group(df: DataFrame, col: str, by: list[str], points: int = prese
         F.percentile("_v", 0.5).alias("median_value"),
     )
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
+    # One row per group: computed once and reused for the kernel sums and the grid.
+    small = collect_small(stats)
+    stats = stats if small is None else small
     step = (F.col("max_value") - F.col("min_value")) / F.lit(points - 1)
     grid_x = lambda p: F.col("min_value") + (p - F.lit(1)).cast("double") * step
     inv_sqrt_2pi = 1.0 / math.sqrt(2.0 * math.pi)
