@@ -134,3 +134,21 @@ def test_regressions_against_numpy(spark):
         beta, std = bf.wls(y, Z, None, se)
         fit = interacted_ols(df, "y", "d", ["a", "b"], se=se)
         assert fit.coef("d") == pytest.approx(beta[1]) and fit.se("d") == pytest.approx(std[1])
+
+
+def test_continuous_covariates_are_refused_not_paired(spark):
+    from pyspark.sql import functions as F
+
+    from costpanel.estimators.cells import MAX_CELLS, TooManyCells
+
+    # A continuous covariate: every row its own cell, more cells than may be collected.
+    rows = spark.range(MAX_CELLS + 10).select(
+        F.col("id").cast("string").alias("provider_number"),
+        (F.col("id") % 2).cast("int").alias("penalty"),
+        (F.col("id") * 1.5).alias("price"),
+        (F.col("id") / 7.0).alias("beds"),
+    )
+    with pytest.raises(TooManyCells):
+        match_ate(rows, "price", "penalty", ["beds"], metric="mahalanobis")
+    with pytest.raises(TooManyCells):
+        matched_potential_outcomes(rows, "price", "penalty", ["beds"], ["provider_number"])
