@@ -17,7 +17,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from costpanel import presets
 from costpanel.functions.parsing import parse_mdy_date
 from costpanel.sources.tables import REPORT_INDEX_SCHEMA
-from costpanel.streaming.keyed_log import append_version, current_rows
+from costpanel.streaming.keyed_log import append_version, compact, current_rows
 
 COUNT_SCHEMA = StructType(
     [StructField("fyear", IntegerType()), StructField("prvdr_num", StringType()), StructField("n", LongType())]
@@ -66,6 +66,10 @@ class DuplicateFilingCounter:
         if query.isActive:
             query.stop()
 
+    def compact(self) -> None:
+        """Snapshot the current counts, so later reads skip the versions so far."""
+        compact(self.spark, f"{self.state_dir}/counts_log", ["fyear", "prvdr_num"], COUNT_SCHEMA)
+
     def summary(self) -> DataFrame:
         """Per fiscal year: hospitals with more than one report, and their reports."""
         counts = current_rows(self.spark, f"{self.state_dir}/counts_log", ["fyear", "prvdr_num"], COUNT_SCHEMA)

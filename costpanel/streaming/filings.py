@@ -39,7 +39,7 @@ from costpanel.operators.extract import COORDINATE, REPORT_KEY, coordinate_filte
 from costpanel.operators.harmonize import harmonize, pad_columns
 from costpanel.session import remove_own_folder
 from costpanel.sources.tables import CELL_SCHEMA, REPORT_INDEX_SCHEMA
-from costpanel.streaming.keyed_log import VERSION, append_version, current_rows
+from costpanel.streaming.keyed_log import VERSION, append_version, compact, current_rows
 
 _INDEX_TEXT = [f.name for f in REPORT_INDEX_SCHEMA.fields if f.name not in ("rpt_rec_num", "form_version", "file_year")]
 _CELL_TEXT = ["wksht_cd", "line_num", "clmn_num", "itm_val_num"]
@@ -219,6 +219,13 @@ class FilingStream:
         if query.isActive:
             query.stop()
 
+    def compact(self) -> None:
+        """Snapshot the current wide rows and panel rows, so later reads skip the versions so far."""
+        if self.keep_wide:
+            compact(self.spark, self._dir("wide_log"), ["form_version", "report"], WIDE_SCHEMA)
+        if self.keep_panel:
+            compact(self.spark, self._dir("panel_log"), ["provider_number", "year"], PANEL_SCHEMA)
+
     # results
     def wide_reports(self) -> DataFrame:
         """Current wide report rows of both forms (1996 rows have NULL payment adjustments)."""

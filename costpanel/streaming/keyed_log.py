@@ -9,7 +9,9 @@ folder, so replays are idempotent, and readers never see a half-replaced table
 because older versions stay until a newer one is complete.
 
 Reading the current view is one aggregate over the markers and one join, both
-on the key, so it scales with the log like any keyed table.
+on the key, so it scales with the log like any keyed table. :func:`compact`
+writes the current rows as a snapshot, after which readers skip every version
+it covers.
 """
 
 from __future__ import annotations
@@ -20,21 +22,32 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 MARKER = "is_marker"
 VERSION = "version"
+SNAPSHOTS = "_snapshots"
+UPTO = "upto"
 
 
-def append_version(rows: DataFrame, touched_keys: DataFrame, key: list[str], path: str, batch_id: int) -> None:
-    """Record the new rows of every touched key as version ``batch_id`` (idempotent per batch)."""
+def _write_version(rows: DataFrame, touched_keys: DataFrame, key: list[str], folder: str) -> None:
+    """One marker row per touched key plus the keys' complete rows, written to ``folder``."""
     markers = touched_keys.select(*key).distinct()
     data_cols = [c for c in rows.columns if c not in key]
     marker_rows = markers.select(
         *key, *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in data_cols], F.lit(True).alias(MARKER)
     )
     data = rows.select(*key, *data_cols, F.lit(False).alias(MARKER))
-    marker_rows.unionByName(data).write.mode("overwrite").parquet(f"{path}/{VERSION}={batch_id}")
+    marker_rows.unionByName(data).write.mode("overwrite").parquet(folder)
+
+
+def append_version(rows: DataFrame, touched_keys: DataFrame, key: list[str], path: str, batch_id: int) -> None:
+    """Record the new rows of every touched key as version ``batch_id`` (idempotent per batch)."""
+    _write_version(rows, touched_keys, key, f"{path}/{VERSION}={batch_id}")
 
 
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """All versions of a log with its ``version`` and marker columns, or None before the first version."""
+    """All versions of a log with its ``version`` and marker columns, or None before the first version.
+
+    Snapshots live under ``_snapshots``, which file listing skips (a leading
+    underscore), so they never appear here as versions.
+    """
     full = StructType(list(schema.fields) + [StructField(MARKER, BooleanType()), StructField(VERSION, LongType())])
     try:
         return spark.read.schema(full).parquet(path)
@@ -44,9 +57,36 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame |
         raise
 
 
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The highest version covered by a complete snapshot of the log, if any."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{path}/{SNAPSHOTS}")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{UPTO}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
+def _with_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The latest snapshot (as its covered version) plus every later version."""
+    log = read_log(spark, path, schema)
+    upto = _latest_snapshot(spark, path)
+    if upto is None:
+        return log
+    full = StructType(list(schema.fields) + [StructField(MARKER, BooleanType())])
+    base = spark.read.schema(full).parquet(f"{path}/{SNAPSHOTS}/{UPTO}={upto}").withColumn(VERSION, F.lit(upto).cast("long"))
+    # The filter is on the partition column, so older version folders are never opened.
+    return base if log is None else base.unionByName(log.where(F.col(VERSION) > upto))
+
+
 def current_rows(spark: SparkSession, path: str, key: list[str], schema: StructType) -> DataFrame:
     """The current table: per key, the rows of its latest version."""
-    log = read_log(spark, path, schema)
+    log = _with_snapshot(spark, path, schema)
     if log is None:
         return spark.createDataFrame([], schema)
     latest = log.where(F.col(MARKER)).groupBy(*key).agg(F.max(VERSION).alias("_latest"))
@@ -54,3 +94,23 @@ def current_rows(spark: SparkSession, path: str, key: list[str], schema: StructT
     cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in key] + [F.col(VERSION) == F.col("_latest")]
     rows = log.where(~F.col(MARKER)).join(latest, cond, "inner")
     return rows.select(*[f.name for f in schema.fields])
+
+
+def compact(spark: SparkSession, path: str, key: list[str], schema: StructType) -> int | None:
+    """Write the current rows as a snapshot covering every version so far; return that version.
+
+    Readers then read the snapshot and only later versions, so reading the
+    current table costs the live rows plus recent versions, not the whole
+    history. Older version folders stay where they are (removing them is left to
+    the storage's retention rules). Compacting again before a new version
+    arrives does nothing.
+    """
+    log = read_log(spark, path, schema)
+    if log is None:
+        return None
+    upto = log.agg(F.max(VERSION)).first()[0]
+    if upto is None or upto == _latest_snapshot(spark, path):
+        return upto
+    current = current_rows(spark, path, key, schema)
+    _write_version(current, current.select(*key), key, f"{path}/{SNAPSHOTS}/{UPTO}={upto}")
+    return int(upto)

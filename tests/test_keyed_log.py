@@ -1,0 +1,45 @@
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+from costpanel.streaming.keyed_log import append_version, compact, current_rows
+
+SCHEMA = StructType([StructField("k", StringType()), StructField("v", IntegerType())])
+
+
+def _put(spark, path, batch_id, rows, touched):
+    append_version(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(t,) for t in touched], "k string"), ["k"], path, batch_id)
+
+
+def _current(spark, path):
+    return sorted((r["k"], r["v"]) for r in current_rows(spark, path, ["k"], SCHEMA).collect())
+
+
+def test_versions_compaction_and_later_versions(spark, tmp_path):
+    path = str(tmp_path / "log")
+    _put(spark, path, 0, [("a", 1), ("b", 1), ("c", 1)], ["a", "b", "c"])
+    _put(spark, path, 1, [("a", 2), ("a", 3)], ["a", "b"])  # a gets two rows, b loses its rows
+    _put(spark, path, 2, [("c", 4)], ["c"])
+    before = _current(spark, path)
+    assert before == [("a", 2), ("a", 3), ("c", 4)]
+    assert compact(spark, path, ["k"], SCHEMA) == 2
+    assert _current(spark, path) == before
+    assert compact(spark, path, ["k"], SCHEMA) == 2  # nothing new: the snapshot is kept as it is
+    _put(spark, path, 3, [("b", 5)], ["b", "c"])  # b returns, c is removed
+    assert _current(spark, path) == [("a", 2), ("a", 3), ("b", 5)]
+    assert compact(spark, path, ["k"], SCHEMA) == 3
+    _put(spark, path, 4, [("a", 6)], ["a"])
+    assert _current(spark, path) == [("a", 6), ("b", 5)]
+
+
+def test_replayed_version_after_compaction_is_ignored_only_if_covered(spark, tmp_path):
+    path = str(tmp_path / "log")
+    _put(spark, path, 0, [("a", 1)], ["a"])
+    compact(spark, path, ["k"], SCHEMA)
+    # A replay of batch 0 rewrites a covered version; the snapshot already holds its result.
+    _put(spark, path, 0, [("a", 1)], ["a"])
+    assert _current(spark, path) == [("a", 1)]
+
+
+def test_empty_log(spark, tmp_path):
+    path = str(tmp_path / "none")
+    assert compact(spark, path, ["k"], SCHEMA) is None
+    assert _current(spark, path) == []

@@ -56,7 +56,9 @@ def test_filing_stream_with_restarts(spark, arrivals):
     # Restart: a new query object on the same state; one slice is landed twice (a replayed file).
     _land(spark, base, landing, 3)
     _land(spark, base, landing, 3)
-    _stream(spark, base, landing, state, keep_panel=True).run_available()
+    second = _stream(spark, base, landing, state, keep_panel=True)
+    second.run_available()
+    second.compact()  # later reads start from the snapshot plus the versions after it
     _land(spark, base, landing, 1)
     stream = _stream(spark, base, landing, state, keep_panel=True)
     stream.run_available()
@@ -79,6 +81,7 @@ def test_duplicate_counter_with_restart(spark, arrivals):
         _land(spark, base, landing, part)
     counter = DuplicateFilingCounter(spark, f"{landing}/report_index", state, max_files_per_trigger=1)
     counter.run_available()
+    counter.compact()
     from compare import duckdb_rows
     from costpanel.plans.reference_sql import reference_sql
 
