@@ -39,7 +39,7 @@ from costpanel.operators.extract import COORDINATE, REPORT_KEY, coordinate_filte
 from costpanel.operators.harmonize import harmonize, pad_columns
 from costpanel.session import remove_own_folder
 from costpanel.sources.tables import CELL_SCHEMA, REPORT_INDEX_SCHEMA
-from costpanel.streaming.keyed_log import VERSION, append_version, compact, current_rows
+from costpanel.streaming.keyed_log import SNAPSHOTS, UPTO, VERSION, append_version, compact, current_rows, latest_snapshot
 
 _INDEX_TEXT = [f.name for f in REPORT_INDEX_SCHEMA.fields if f.name not in ("rpt_rec_num", "form_version", "file_year")]
 _CELL_TEXT = ["wksht_cd", "line_num", "clmn_num", "itm_val_num"]
@@ -131,13 +131,53 @@ class FilingStream:
 
     # stores
     def _store(self, name: str, schema: StructType) -> DataFrame:
+        """All rows stored so far: the latest snapshot (if any) plus every later batch folder."""
+        path = self._dir(name)
+        upto = latest_snapshot(self.spark, path)
         full = StructType(list(schema.fields) + [StructField(VERSION, LongType())])
         try:
-            return self.spark.read.schema(full).parquet(self._dir(name)).drop(VERSION)
+            later = self.spark.read.schema(full).parquet(path)
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            later = None
+        if later is not None and upto is not None:
+            # A filter on the partition column: covered batch folders are never opened.
+            later = later.where(F.col(VERSION) > upto)
+        parts = [] if later is None else [later.drop(VERSION)]
+        if upto is not None:
+            parts.insert(0, self.spark.read.schema(schema).parquet(f"{path}/{SNAPSHOTS}/{UPTO}={upto}"))
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def _compact_store(self, name: str, schema: StructType) -> None:
+        """Rewrite a store's batch folders so far as one snapshot (fewer, larger files to list and read)."""
+        path = self._dir(name)
+        full = StructType(list(schema.fields) + [StructField(VERSION, LongType())])
+        try:
+            upto = self.spark.read.schema(full).parquet(path).agg(F.max(VERSION)).first()[0]
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return self.spark.createDataFrame([], schema)
+                return
             raise
+        if upto is None or upto == latest_snapshot(self.spark, path):
+            return
+        # Only batches up to ``upto`` go in, even if another batch lands meanwhile.
+        self._covered(name, schema, upto).write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/{UPTO}={upto}")
+
+    def _covered(self, name: str, schema: StructType, upto: int) -> DataFrame:
+        """Rows of the latest snapshot plus batch folders up to ``upto``."""
+        path = self._dir(name)
+        prev = latest_snapshot(self.spark, path)
+        full = StructType(list(schema.fields) + [StructField(VERSION, LongType())])
+        batches = self.spark.read.schema(full).parquet(path).where(F.col(VERSION) <= upto)
+        if prev is not None:
+            batches = batches.where(F.col(VERSION) > prev)
+        rows = batches.drop(VERSION)
+        if prev is not None:
+            rows = self.spark.read.schema(schema).parquet(f"{path}/{SNAPSHOTS}/{UPTO}={prev}").unionByName(rows)
+        return rows
 
     def _cell_store_schema(self) -> StructType:
         return StructType(list(CELL_SCHEMA.fields) + [StructField("kind", StringType())])
@@ -220,7 +260,9 @@ class FilingStream:
             query.stop()
 
     def compact(self) -> None:
-        """Snapshot the current wide rows and panel rows, so later reads skip the versions so far."""
+        """Snapshot the raw stores and the current wide and panel rows, so later reads skip the batches so far."""
+        self._compact_store("index_store", REPORT_INDEX_SCHEMA)
+        self._compact_store("cell_store", self._cell_store_schema())
         if self.keep_wide:
             compact(self.spark, self._dir("wide_log"), ["form_version", "report"], WIDE_SCHEMA)
         if self.keep_panel:

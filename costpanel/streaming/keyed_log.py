@@ -57,7 +57,7 @@ def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame |
         raise
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
     """The highest version covered by a complete snapshot of the log, if any."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(f"{path}/{SNAPSHOTS}")
@@ -75,7 +75,7 @@ def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
 def _with_snapshot(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The latest snapshot (as its covered version) plus every later version."""
     log = read_log(spark, path, schema)
-    upto = _latest_snapshot(spark, path)
+    upto = latest_snapshot(spark, path)
     if upto is None:
         return log
     full = StructType(list(schema.fields) + [StructField(MARKER, BooleanType())])
@@ -109,7 +109,7 @@ def compact(spark: SparkSession, path: str, key: list[str], schema: StructType)
     if log is None:
         return None
     upto = log.agg(F.max(VERSION)).first()[0]
-    if upto is None or upto == _latest_snapshot(spark, path):
+    if upto is None or upto == latest_snapshot(spark, path):
         return upto
     current = current_rows(spark, path, key, schema)
     _write_version(current, current.select(*key), key, f"{path}/{SNAPSHOTS}/{UPTO}={upto}")

@@ -8,6 +8,7 @@ from costpanel.plans.workspace import Workspace
 from costpanel.sources.tables import read_table
 from costpanel.streaming.duplicates import DuplicateFilingCounter
 from costpanel.streaming.filings import FilingStream
+from costpanel.streaming.keyed_log import latest_snapshot
 
 PARTS = 4
 
@@ -59,6 +60,8 @@ def test_filing_stream_with_restarts(spark, arrivals):
     second = _stream(spark, base, landing, state, keep_panel=True)
     second.run_available()
     second.compact()  # later reads start from the snapshot plus the versions after it
+    for store in ("index_store", "cell_store", "wide_log", "panel_log"):
+        assert latest_snapshot(spark, f"{state}/{store}") is not None, store
     _land(spark, base, landing, 1)
     stream = _stream(spark, base, landing, state, keep_panel=True)
     stream.run_available()
