@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costpanel.llm.mixing import mix_sources
+from costpanel.llm.repeats import remove_repeats
 from costpanel.llm.token_files import encode_documents
 from costpanel.llm.vector_search import exact_top_k
 from costpanel.llm.warc import archive_pages
@@ -20,6 +21,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without passages of 35 words that occur elsewhere."""
+    columns = ["doc_id", "n_words", "n_removed", "kept_sha256"]
+    return remove_repeats(_table(spark, folder, "documents")).select(*columns)
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 best partners of every 50th embedding."""
     vectors = _table(spark, folder, "embeddings")

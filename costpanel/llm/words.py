@@ -2,46 +2,36 @@
 
 A word is a maximal run of bytes other than the ASCII blanks (space, tab, line feed, vertical tab,
 form feed, carriage return). A NULL text has no words.
+
+Hashes are polynomials modulo 2**64 over bytes or word hashes, then mixed. A prefix sum of
+``x[i] * base**-i`` gives the polynomial of every run at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 #: Text handled at once inside a task; bounds the working memory of a task whatever the batch size.
-PIECE_BYTES = 6 << 20
-
-#: Odd multipliers of the two rolling hashes (the 64-bit golden ratio, and a prime near 2**63).
-BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
-
-
-@dataclass
-class Words:
-    """All words of a batch, one after another; document ``i`` owns ``starts[i]:starts[i + 1]``."""
+PIECE_BYTES = 3 << 20
 
-    flat: pa.Array
-    starts: np.ndarray
+#: Odd bases: the 64-bit golden ratio, and two mixing constants.
+BASES = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xBF58476D1CE4E5B9))
 
-    @property
-    def counts(self) -> np.ndarray:
-        return np.diff(self.starts)
-
-    def document_of(self) -> np.ndarray:
-        """The batch row of every word."""
-        return np.repeat(np.arange(len(self.starts) - 1), self.counts)
+_BLANK = np.zeros(256, bool)
+_BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows holding about ``limit`` bytes of text (one row at least)."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(sizes)
+        ends = np.cumsum(sizes, dtype=np.int64)
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
@@ -50,77 +40,113 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             at = to
 
 
-def split_words(texts: pa.Array) -> Words:
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    flat, starts = lists.flatten(), np.asarray(lists.offsets, dtype=np.int64)
-    starts = starts - starts[0]
-    full = pc.greater(pc.binary_length(flat), 0)
-    before = np.concatenate([[0], np.cumsum(full.to_numpy(zero_copy_only=False))])
-    return Words(flat.filter(full), before[starts])
-
-
-def hash_words(flat: pa.Array) -> np.ndarray:
-    """128-bit hashes of words as an array of shape (2, n); each distinct word is hashed once."""
-    if not len(flat):
-        return np.zeros((2, 0), np.uint64)
-    coded = flat.dictionary_encode()
-    digest = xxhash.xxh3_128_digest
-    known = np.frombuffer(b"".join([digest(w) for w in coded.dictionary.to_pylist()]), np.uint64).reshape(-1, 2)
-    return known.T[:, coded.indices.to_numpy(zero_copy_only=False)]
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all bits (a bijection)."""
     x = x ^ (x >> np.uint64(32))
-    x = x * np.uint64(0xD6E8FEB86659FD93)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
     x ^= x >> np.uint64(32)
     return x
 
 
-def rolling(hashes: np.ndarray, size: int, base: np.uint64) -> np.ndarray:
-    """Hash of every run of ``size`` consecutive values: a polynomial modulo 2**64, then mixed."""
-    n = len(hashes) - size + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    out = hashes[:n].copy()
-    for k in range(1, size) if size <= 8 else ():
-        out *= base
-        out += hashes[k : k + n]
-    if size > 8:
-        # prefix sums of h[i] * base**-i; a difference times base**i is the run's polynomial
-        inverse = np.uint64(pow(int(base), -1, 1 << 64))
-        down = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(hashes) - 1, inverse)]), dtype=np.uint64)
-        up = np.cumprod(np.concatenate([[np.uint64(1)], np.full(n - 1, base)]), dtype=np.uint64)
-        total = np.concatenate([[np.uint64(0)], np.cumsum(hashes * down, dtype=np.uint64)])
-        out = (total[size:] - total[:n]) * up
-    return mix(out)
-
-
-def run_starts(words: Words, size: int) -> np.ndarray:
-    """Positions at which ``size`` words of one document begin."""
-    if not len(words.flat):
-        return np.zeros(0, np.int64)
-    ends = np.repeat(words.starts[1:], words.counts)
-    at = np.arange(len(words.flat))
-    return at[at + size <= ends]
-
-
-def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of every document's distinct word n-grams, and where each document's begin.
-
-    A document shorter than ``size`` words has one n-gram, all its words; one without words has none.
-    Each document's hashes are sorted.
-    """
-    hashes = hash_words(words.flat)[0]
-    at = run_starts(words, size)
-    grams, owner = rolling(hashes, size, BASES[0])[at], words.document_of()[at]
+_POWERS: dict[np.uint64, np.ndarray] = {}
+
+
+def powers(base: np.uint64, n: int) -> np.ndarray:
+    """base**0 to base**(n - 1); kept for the next call."""
+    known = _POWERS.get(base)
+    if known is None or len(known) < n:
+        steps = np.full(max(n, 1 << 16), base)
+        steps[0] = 1
+        known = np.cumprod(steps, dtype=np.uint64)
+        if n <= 2 * PIECE_BYTES:
+            _POWERS[base] = known
+    return known[:n]
+
+
+def run_hashes(values: np.ndarray, begin: np.ndarray, end: np.ndarray, base: np.uint64) -> np.ndarray:
+    """Hash of every run ``values[begin:end]``; equal runs have equal hashes wherever they lie."""
+    down = powers(np.uint64(pow(int(base), -1, 1 << 64)), len(values))
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * down, dtype=np.uint64, out=total[1:])
+    return mix((total[end] - total[begin]) * powers(base, len(values) + 1)[begin] + (end - begin).astype(np.uint64))
+
+
+@dataclass
+class Words:
+    """All words of a batch. Word ``w`` is ``data[begin[w]:end[w]]``, document ``i`` owns ``starts[i]:starts[i + 1]``."""
+
+    data: np.ndarray
+    edges: np.ndarray  # where documents begin and end in data
+    begin: np.ndarray
+    end: np.ndarray
+    starts: np.ndarray
+
+    @property
+    def counts(self) -> np.ndarray:
+        return np.diff(self.starts)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return run_hashes(self.data.astype(np.uint64) + np.uint64(1), self.begin, self.end, BASES[2])
+
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the document of every run of ``size`` words within one document."""
+        owner = np.repeat(np.arange(len(self.counts)), self.counts)
+        at = np.arange(len(owner))
+        inside = at + size <= self.starts[1:][owner]
+        return at[inside], owner[inside]
+
+    def texts(self, keep: np.ndarray) -> list[bytes]:
+        """Each document's words that are kept, joined by one space."""
+        # the byte after a kept word (a blank, if the document goes on) becomes the space
+        change = np.zeros(len(self.data) + 2, np.int8)
+        after = np.minimum(self.end + 1, self.edges[1:][np.repeat(np.arange(len(self.counts)), self.counts)])
+        np.add.at(change, self.begin[keep], 1)
+        np.add.at(change, after[keep], -1)
+        stay = np.cumsum(change[:-2], dtype=np.int8).astype(bool)
+        left = np.where(_BLANK[self.data], np.uint8(0x20), self.data)[stay].tobytes()
+        upto = np.concatenate([[0], np.cumsum(stay)])[self.edges]
+        return [left[a:b].rstrip(b" ") for a, b in zip(upto, upto[1:])]
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a column one after another, and where each text begins and ends."""
+    texts = pc.fill_null(texts, "").cast(pa.large_binary())
+    edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]
+    return data, edges - edges[0]
+
+
+def split_words(texts: pa.Array) -> Words:
+    data, edges = text_bytes(texts)
+    full = ~_BLANK[data]
+    first, last = full.copy(), full.copy()
+    first[1:] &= ~full[:-1]
+    last[:-1] &= ~full[1:]
+    inner = edges[(edges > 0) & (edges < len(data))]
+    first[inner] = full[inner]
+    last[inner - 1] = full[inner - 1]
+    begin = np.flatnonzero(first)
+    return Words(data, edges, begin, np.flatnonzero(last) + 1, np.searchsorted(begin, edges))
+
+
+def grams(words: Words, size: int, base: np.uint64 = BASES[0]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and document of every run of ``size`` words; a shorter document has one, all its words."""
+    at, owner = words.runs(size)
     short = np.flatnonzero((words.counts > 0) & (words.counts < size))
+    begin = np.concatenate([at, words.starts[short]])
+    end = np.concatenate([at + size, words.starts[short + 1]])
+    owner = np.concatenate([owner, short])
     if len(short):
-        own = [mix(rolling(hashes[words.starts[i] : words.starts[i + 1]], int(words.counts[i]), BASES[1])) for i in short]
-        grams, owner = np.concatenate([grams, *own]), np.concatenate([owner, short])
-    order = np.lexsort((grams, owner))
-    grams, owner = grams[order], owner[order]
-    if len(grams):
-        new = np.concatenate([[True], (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])])
-        grams, owner = grams[new], owner[new]
-    return grams, np.searchsorted(owner, np.arange(len(words.starts)))
+        order = np.argsort(owner, kind="stable")
+        begin, end, owner = begin[order], end[order], owner[order]
+    return run_hashes(words.hashes, begin, end, base), owner
+
+
+def gram_sets(words: Words, size: int) -> list[np.ndarray]:
+    """The sorted distinct n-gram hashes of every document."""
+    hashes, owner = grams(words, size)
+    cuts = np.searchsorted(owner, np.arange(len(words.counts) + 1))
+    return [np.unique(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]
