@@ -14,10 +14,13 @@ record, each a signed 64-bit integer, so a reader may fetch records in any order
 
 from __future__ import annotations
 
+import os
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +40,7 @@ INDEX = np.dtype([("doc_id", "<i8"), ("offset", "<i8"), ("n_tokens", "<i8")])
 MANIFEST = "part int, data_path string, index_path string, n_records long, n_tokens long"
 
 #: Distinct pieces of text whose ids a Python worker remembers; it starts afresh beyond them.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 
 
 class CorruptRecord(ValueError):
@@ -90,17 +93,25 @@ def cut_points(data: np.ndarray) -> np.ndarray:
     return spaces[(graph(before) | (two(lead) & (before >= 0x80) & (before < 0xC0))) & (graph(after) | two(after))]
 
 
+#: A piece of one leading space that surely ends and goes on with something else than a blank.
+PLAIN = re.compile(rb" (?=[!-~\xc3-\xdf])[^ ]*(?:(?<=[!-~])|(?<=[\xc3-\xdf][\x80-\xbf]))")
+
+
 class Encoder:
     """Encodes whole batches, each distinct space-delimited piece of text once."""
 
     def __init__(self, tokenizer_json: str):
-        import os
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, np.ndarray] = {}
+        self.after_space = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.after_space[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids, self.begin = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin and end."""
@@ -108,27 +119,46 @@ class Encoder:
         ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
         ends = ends - ends[0]
-        cuts = np.unique(np.concatenate([cut_points(data), ends]))
-        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)])
+        cuts = np.sort(np.concatenate([cut_points(data), ends]), kind="stable")
+        cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
+        parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         coded = parts.dictionary_encode()
-        ids = self._ids(coded.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        codes = coded.indices.to_numpy(zero_copy_only=False)
-        begin, n = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        at = self._look_up(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        begin, n = self.begin[at], self.begin[at + 1] - self.begin[at]
         upto = np.concatenate([[0], np.cumsum(n)])
-        at = np.repeat(begin - upto[:-1], n) + np.arange(upto[-1])
-        flat = np.concatenate([*ids, np.zeros(0, np.uint32)])
-        return flat[at], upto[np.searchsorted(cuts, ends)]
+        return self.ids[np.repeat(begin - upto[:-1], n) + np.arange(upto[-1])], upto[np.searchsorted(cuts, ends)]
 
-    def _ids(self, parts: list[bytes]) -> list[np.ndarray]:
+    def _look_up(self, parts: list[bytes]) -> np.ndarray:
+        """Where the ids of each piece lie in ``begin``."""
         if len(self.known) > CACHED_PIECES:
-            self.known.clear()
+            self._forget()
         new = [p for p in parts if p not in self.known]
-        for at in range(0, len(new), 20_000):
-            some = new[at : at + 20_000]
-            for p, e in zip(some, self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False), strict=True):
-                self.known[p] = np.array(e.ids, np.uint32)
-        return [self.known[p] for p in parts]
+        plain = [p for p in new if PLAIN.fullmatch(p)]
+        if plain:
+            # encoded as one text; each piece begins at the only id that stands for a space
+            ids = np.array(self._encode([b"".join(plain)])[0], np.uint32)
+            starts = np.flatnonzero(self.after_space[ids])
+            if len(starts) == len(plain):
+                self._remember(plain, ids, np.append(starts[1:], len(ids)))
+        rest = [p for p in new if p not in self.known]
+        if rest:
+            each = self._encode(rest)
+            self._remember(rest, np.array([i for ids in each for i in ids], np.uint32), np.cumsum([len(ids) for ids in each]))
+        return np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
+
+    def _encode(self, parts: list[bytes]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)]
+
+    def _remember(self, parts: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.known.update(zip(parts, range(len(self.begin) - 1, len(self.begin) - 1 + len(parts)), strict=True))
+        self.begin = np.concatenate([self.begin, ends + len(self.ids)])
+        self.ids = np.concatenate([self.ids, ids])
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> Encoder:
+    """One encoder per Python worker, which goes on using it from task to task."""
+    return Encoder(tokenizer_json)
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, out_dir: str, end_id: int = 0) -> DataFrame:
@@ -143,14 +173,14 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, out_dir: str, end_id
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, name = TaskContext.get().partitionId(), uuid.uuid4().hex
-        encoder, out, rows, offset, total = None, None, [], 12, 0
+        encode, out, rows, offset, total = None, None, [], 12, 0
         data_path, index_path = (f"{out_dir}/part-{part:05d}-{name}.{kind}" for kind in ("tokens", "index"))
         for piece in pieces(batches):
             if out is None:
-                encoder, out = Encoder(vocabulary.value), create(data_path)
-                width = np.dtype("<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
+                encode, out = encoder(vocabulary.value), create(data_path)
+                width = np.dtype("<u2" if max(encode.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
                 out.write(MAGIC + struct.pack("<I", width.itemsize))
-            ids, starts = encoder.encode(piece.column("text"))
+            ids, starts = encode.encode(piece.column("text"))
             ids, end = ids.astype(width), np.array([end_id], width).tobytes()
             framed = [frame(ids[a:b].tobytes() + end) for a, b in zip(starts, starts[1:])]
             index = np.zeros(len(framed), INDEX)
