@@ -111,7 +111,7 @@ def build_sketch(docs: DataFrame, size: int, cells: int) -> np.ndarray:
     blocks = ROWS * cells // BLOCK
     sketch = np.zeros((blocks, BLOCK // 8), np.uint8)
     # as many bits come to the driver as the sketch has, whatever the corpus
-    for row in docs.select("text").mapInArrow(count, schema).repartition(min(blocks, 256), "block").mapInArrow(merge, schema).toLocalIterator():
+    for row in docs.select("text").mapInArrow(count, schema).repartition(min(blocks, 64), "block").mapInArrow(merge, schema).collect():
         sketch[row.block] = np.frombuffer(row.data, np.uint8)
     return sketch.reshape(ROWS, -1)
 
