@@ -16,6 +16,9 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Text handled at once inside a task; bounds the working memory of a task whatever the batch size.
 PIECE_BYTES = 3 << 20
@@ -119,8 +122,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, edges - edges[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+#: Lower case, and blanks in place of ASCII punctuation.
+_FOLDED = np.array([b if b > 0x7F or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower()], np.uint8)
+
+
+def split_words(texts: pa.Array, fold: bool = False) -> Words:
+    """The words of a column; with ``fold``, without regard to ASCII case and punctuation."""
     data, edges = text_bytes(texts)
+    data = _FOLDED[data] if fold else data
     full = ~_BLANK[data]
     first, last = full.copy(), full.copy()
     first[1:] &= ~full[:-1]
@@ -145,6 +154,16 @@ def grams(words: Words, size: int, base: np.uint64 = BASES[0]) -> tuple[np.ndarr
     return run_hashes(words.hashes, begin, end, base), owner
 
 
+def with_rows(docs: DataFrame) -> DataFrame:
+    """doc_id, text, and ``row`` with all columns, so that what a task adds can't clash with them."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
+def with_added(rows: DataFrame, fields: str) -> StructType:
+    """The schema of ``row`` and added fields."""
+    return StructType([rows.schema["row"], *StructType.fromDDL(fields)])
+
+
 def gram_sets(words: Words, size: int) -> list[np.ndarray]:
     """The sorted distinct n-gram hashes of every document."""
     hashes, owner = grams(words, size)
