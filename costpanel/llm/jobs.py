@@ -10,7 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costpanel.llm.decontamination import find_leaks
+from costpanel.llm.language import identify_languages
 from costpanel.llm.mixing import mix_sources
+from costpanel.llm.near_duplicates import near_duplicates
+from costpanel.llm.personal_data import find_personal_data
+from costpanel.llm.quality import score_quality, train_quality
 from costpanel.llm.repeats import remove_repeats
 from costpanel.llm.token_files import encode_documents
 from costpanel.llm.vector_search import exact_top_k
@@ -33,6 +38,33 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return exact_top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in all documents."""
+    return find_personal_data(_table(spark, folder, "documents"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a test item, with the item and the passage."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all pages."""
+    return identify_languages(_table(spark, folder, "pages"), _table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is good, and whether to keep it."""
+    docs = _table(spark, folder, "documents")
+    scored = score_quality(docs, train_quality(docs, _table(spark, folder, "labels")))
+    return scored.select("row.doc_id", "good", F.coalesce(F.col("good") >= 0.5, F.lit(True)).alias("keep"))
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates(_table(spark, folder, "documents"))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a weighted mix of all sources takes of every document."""
     return mix_sources(_table(spark, folder, "documents"))

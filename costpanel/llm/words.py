@@ -123,13 +123,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 #: Lower case, and blanks in place of ASCII punctuation.
-_FOLDED = np.array([b if b > 0x7F or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower()], np.uint8)
+FOLDED = np.array([b if b > 0x7F or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower()], np.uint8)
 
 
 def split_words(texts: pa.Array, fold: bool = False) -> Words:
     """The words of a column; with ``fold``, without regard to ASCII case and punctuation."""
     data, edges = text_bytes(texts)
-    data = _FOLDED[data] if fold else data
+    data = FOLDED[data] if fold else data
     full = ~_BLANK[data]
     first, last = full.copy(), full.copy()
     first[1:] &= ~full[:-1]
