@@ -39,7 +39,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources takes it, in whole copies."""
-    wanted = mix_sources(docs).groupBy(F.col("doc_id").alias("_of")).agg((F.sum("taken") / F.sum("size")).alias("_share"))
+    wanted = mix_sources(docs).groupBy(F.col("doc_id").alias("_of")).agg(F.try_divide(F.sum("taken"), F.sum("size")).alias("_share"))
     wanted = wanted.select("_of", F.round("_share").cast("int").alias("_copies")).where("_copies > 0")
     met = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("_of")))
     return met.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)

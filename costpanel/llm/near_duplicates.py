@@ -22,6 +22,7 @@ from costpanel.sources.sinks import write_parquet
 
 TREES = 32
 DEPTH = 10  # bytes of a tree
+TILE = 500  # texts on either side of a tile
 
 
 def shortest_prefix(threshold: float, recall: float) -> int:
@@ -56,6 +57,49 @@ def _sign(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(sign, "node long, signature binary")
 
 
+def _similar_looking(rows: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of an open text and a member of another class, by their share of equal signature bytes.
+
+    ``rows`` has tile, side (1 for open texts), node, root and signature. A tile has a bounded number of
+    texts on either side, and only pairs that look similar leave it.
+    """
+
+    def compare(tile: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        _, side, node, root, sign = tile
+        ones, others, found = np.flatnonzero(side == 1), np.flatnonzero(side == 0), []
+        for at in range(0, len(ones) if len(others) else 0, 32):
+            some = ones[at : at + 32]
+            alike = (sign[some, None] == sign[others]).mean(axis=2) >= least
+            i, j = np.nonzero(alike & (root[some, None] != root[others]))
+            found.append((node[some[i]], node[others[j]]))
+        if not found:
+            return node[:0], node[:0]
+        a, b = (np.concatenate(x) for x in zip(*found))
+        return np.minimum(a, b), np.maximum(a, b)
+
+    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        """Rows of one tile after another; a tile may span batches."""
+        held: list[np.ndarray] = []
+        for batch in batches:
+            new = [batch.column(c).to_numpy() for c in ("tile", "side", "node", "root")]
+            new.append(np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, TREES * DEPTH))
+            held = [np.concatenate(x) for x in zip(held, new)] if held else new
+            cuts = np.flatnonzero(held[0][1:] != held[0][:-1]) + 1
+            for a, b in zip([0, *cuts[:-1]], cuts):
+                yield [x[a:b] for x in held]
+            held = [x[cuts[-1] :] for x in held] if len(cuts) else held
+        if held:
+            yield held
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in tiles(batches):
+            a, b = compare(tile)
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(search, "a long, b long").distinct()
+
+
 def _sets(texts: DataFrame, size: int) -> DataFrame:
     """node, grams (distinct n-gram hashes)."""
 
@@ -86,7 +130,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, reca
     square. A text without words (empty or NULL) is linked to nothing and is its own class.
 
     Each distinct text takes part once. At a prefix that many texts share, all are compared with the one
-    that most others meet; only those left over are compared with every member of another class there.
+    that most others meet. Those left over are compared with every member of another class there, first by
+    signature in tiles (0.1 below the threshold, over four standard errors), then exactly.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near")
@@ -119,12 +164,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, reca
     # what is left: at each shortest prefix, texts outside the largest class there, with all of another class
     placed = met.join(roots, "node", "left").select("prefix", "node", F.coalesce("root", "node").alias("root"))
     sizes = placed.groupBy("prefix", "root").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("prefix").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("classes")).where("classes > 1")
-    open_ = write_parquet(placed.join(main, "prefix").select("prefix", "node", "root", "main"), f"{folder}/open")
-    one = open_.where("root <> main").select("prefix", F.col("node").alias("a"), F.col("root").alias("a_root"))
-    other = open_.select("prefix", F.col("node").alias("b"), F.col("root").alias("b_root"), "main")
-    rest = one.join(other, "prefix").where("a_root <> b_root AND (b_root = main OR a < b)")
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(near, ["a", "b"], "left_anti")
+    main = sizes.groupBy("prefix").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most")).where("most < all")
+    signs = signed.join(involved, "node", "left_semi")
+    open_ = write_parquet(placed.join(main, "prefix").join(signs, "node"), f"{folder}/open")
+    # both sides are dealt to tiles of about TILE texts each
+    parts = lambda n: F.ceil(n / F.lit(TILE)).cast("int")
+    deal = lambda n: F.pmod(F.xxhash64("node", F.lit("tile")), parts(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), parts(n) - 1))
+    left, columns = F.col("all") - F.col("most"), [F.xxhash64("prefix", "i", "j").alias("tile"), "side", "node", "root", "signature"]
+    ones = open_.where("root <> main").withColumns({"side": F.lit(1), "i": deal(left)}).withColumn("j", every(F.col("all")))
+    others = open_.withColumns({"side": F.lit(0), "j": deal(F.col("all"))}).withColumn("i", every(left))
+    looks = _similar_looking(ones.select(*columns).union(others.select(*columns)), threshold - 0.1)
+    rest = looks.join(near, ["a", "b"], "left_anti")
     late = write_parquet(_verified(rest, sets, threshold), f"{folder}/late")
     if not late.isEmpty():
         links = links.union(late)

@@ -187,7 +187,7 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
             )
 
     found = rows.mapInArrow(describe, "text array<int>, metadata array<int>, dense array<double>, good int").toArrow().combine_chunks()
-    # tasks end in any order; sorting by content makes reruns agree
+    # tasks end in any order; sorted by content, the same documents are kept aside on every run
     dense = np.array(found["dense"].to_pylist()).reshape(len(found), -1)
     order = np.lexsort([*dense.T, found["good"].to_numpy()]) if len(found) else np.zeros(0, np.int64)
     found, dense = found.take(pa.array(order)), dense[order]
