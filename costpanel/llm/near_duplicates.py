@@ -57,21 +57,24 @@ def _sign(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(sign, "node long, signature binary")
 
 
-def _similar_looking(rows: DataFrame, least: float) -> DataFrame:
+def _similar_looking(rows: DataFrame, least: float, depth: int) -> DataFrame:
     """Pairs (a, b) of an open text and a member of another class, by their share of equal signature bytes.
 
-    ``rows`` has tile, side (1 for open texts), node, root and signature. A tile has a bounded number of
-    texts on either side, and only pairs that look similar leave it.
+    ``rows`` has tile, tree, side (1 for open texts), node, root and signature. A tile has a bounded number
+    of texts on either side. Only pairs that look similar leave it, in the first tree where they meet.
     """
 
     def compare(tile: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        _, side, node, root, sign = tile
+        _, tree, side, node, root, sign = tile
         ones, others, found = np.flatnonzero(side == 1), np.flatnonzero(side == 0), []
         for at in range(0, len(ones) if len(others) else 0, 32):
             some = ones[at : at + 32]
             alike = (sign[some, None] == sign[others]).mean(axis=2) >= least
             i, j = np.nonzero(alike & (root[some, None] != root[others]))
-            found.append((node[some[i]], node[others[j]]))
+            i, j = some[i], others[j]
+            same = (sign[i] == sign[j]).reshape(-1, TREES, DEPTH)[:, :, :depth].all(axis=2)
+            first = same.argmax(axis=1) == tree[0]
+            found.append((node[i[first]], node[j[first]]))
         if not found:
             return node[:0], node[:0]
         a, b = (np.concatenate(x) for x in zip(*found))
@@ -81,7 +84,7 @@ def _similar_looking(rows: DataFrame, least: float) -> DataFrame:
         """Rows of one tile after another; a tile may span batches."""
         held: list[np.ndarray] = []
         for batch in batches:
-            new = [batch.column(c).to_numpy() for c in ("tile", "side", "node", "root")]
+            new = [batch.column(c).to_numpy() for c in ("tile", "tree", "side", "node", "root")]
             new.append(np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, TREES * DEPTH))
             held = [np.concatenate(x) for x in zip(held, new)] if held else new
             cuts = np.flatnonzero(held[0][1:] != held[0][:-1]) + 1
@@ -131,7 +134,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, reca
 
     Each distinct text takes part once. At a prefix that many texts share, all are compared with the one
     that most others meet. Those left over are compared with every member of another class there, first by
-    signature in tiles (0.1 below the threshold, over four standard errors), then exactly.
+    signature in tiles (0.08 below the threshold, over three standard errors), then exactly.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near")
@@ -142,7 +145,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, reca
     signed = write_parquet(_sign(texts, size).groupBy("node").agg(F.first("signature").alias("signature")), f"{folder}/signed")
     branch = F.expr(f"transform(sequence(0, {TREES - 1}), t -> substring(signature, t * {DEPTH} + 1, {DEPTH}))")
     leaves = signed.select("node", F.posexplode(branch).alias("tree", "leaf"))
-    leaves = leaves.select("node", F.xxhash64("tree", F.substring("leaf", 1, depth)).alias("prefix"), F.xxhash64("tree", "leaf").alias("leaf"))
+    leaves = leaves.select("node", "tree", F.xxhash64("tree", F.substring("leaf", 1, depth)).alias("prefix"), F.xxhash64("tree", "leaf").alias("leaf"))
     shared = leaves.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1")
     met = write_parquet(leaves.join(shared, "prefix"), f"{folder}/met")
     weight = met.groupBy("node").agg(F.sum("n").alias("weight"))
@@ -162,7 +165,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, reca
     roots = connected_components(links)
 
     # what is left: at each shortest prefix, texts outside the largest class there, with all of another class
-    placed = met.join(roots, "node", "left").select("prefix", "node", F.coalesce("root", "node").alias("root"))
+    placed = met.join(roots, "node", "left").select("prefix", "tree", "node", F.coalesce("root", "node").alias("root"))
     sizes = placed.groupBy("prefix", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("prefix").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most")).where("most < all")
     signs = signed.join(involved, "node", "left_semi")
@@ -171,10 +174,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, reca
     parts = lambda n: F.ceil(n / F.lit(TILE)).cast("int")
     deal = lambda n: F.pmod(F.xxhash64("node", F.lit("tile")), parts(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), parts(n) - 1))
-    left, columns = F.col("all") - F.col("most"), [F.xxhash64("prefix", "i", "j").alias("tile"), "side", "node", "root", "signature"]
+    left, columns = F.col("all") - F.col("most"), [F.xxhash64("prefix", "i", "j").alias("tile"), "tree", "side", "node", "root", "signature"]
     ones = open_.where("root <> main").withColumns({"side": F.lit(1), "i": deal(left)}).withColumn("j", every(F.col("all")))
     others = open_.withColumns({"side": F.lit(0), "j": deal(F.col("all"))}).withColumn("i", every(left))
-    looks = _similar_looking(ones.select(*columns).union(others.select(*columns)), threshold - 0.1)
+    looks = _similar_looking(ones.select(*columns).union(others.select(*columns)), threshold - 0.08, depth)
     rest = looks.join(near, ["a", "b"], "left_anti")
     late = write_parquet(_verified(rest, sets, threshold), f"{folder}/late")
     if not late.isEmpty():
