@@ -22,6 +22,7 @@ from costpanel.llm.words import pieces, split_words, with_added, with_rows
 LABELLED = 8000  # labelled documents to learn from, about
 UNLABELLED = 4000  # documents for the exchange of labels, about
 SLOTS = 1 << 18  # of hashed words
+RARE = 5
 ROUNDS = 2
 SURE = 0.97
 
@@ -90,21 +91,28 @@ class Logistic:
         return sparse + ((x.dense - self.mean) / self.scale) @ self.dense + self.bias
 
     @classmethod
-    def fit(cls, x: Features, y: np.ndarray, steps: int = 80, penalty: float = 1e-4) -> Logistic:
-        """Adam over all rows at once; both classes weigh the same."""
+    def fit(cls, x: Features, y: np.ndarray, steps: int = 200, sparsity: float = 3e-4) -> Logistic:
+        """Adam over all rows at once; both classes weigh the same.
+
+        Sparse features that fewer than :data:`RARE` rows have are left out, and the weights of the others
+        are pulled to zero, so a few telling words stand out against thousands of chance ones.
+        """
         mean, scale = x.dense.mean(0), x.dense.std(0) + 1e-6
         model = cls(np.zeros(SLOTS), np.zeros(x.dense.shape[1]), mean, scale, 0.0)
-        used, slot = np.unique(x.slot, return_inverse=True)
+        often = np.bincount(x.slot, minlength=SLOTS) >= RARE
+        row, slot = x.row[often[x.slot]], x.slot[often[x.slot]]
+        used, slot = np.unique(slot, return_inverse=True)
         dense, w = (x.dense - mean) / scale, np.zeros(len(used) + x.dense.shape[1] + 1)
         weight = np.where(y == 1, 0.5 / max(1, y.sum()), 0.5 / max(1, (1 - y).sum()))
         first, second, k = np.zeros_like(w), np.zeros_like(w), len(used)
         for step in range(1, steps + 1):
-            z = np.bincount(x.row, w[slot], minlength=len(y)) + dense @ w[k:-1] + w[-1]
+            z = np.bincount(row, w[slot], minlength=len(y)) + dense @ w[k:-1] + w[-1]
             wrong = weight * (sigmoid(z) - y)
-            g = np.concatenate([np.bincount(slot, wrong[x.row], minlength=k), dense.T @ wrong, [wrong.sum()]])
-            g[:-1] += penalty * w[:-1]
+            g = np.concatenate([np.bincount(slot, wrong[row], minlength=k), dense.T @ wrong, [wrong.sum()]])
             first, second = 0.9 * first + 0.1 * g, 0.99 * second + 0.01 * g * g
-            w -= 0.1 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
+            rate = 0.1 / (np.sqrt(second / (1 - 0.99**step)) + 1e-4)
+            w -= rate * first / (1 - 0.9**step)
+            w[:k] = np.sign(w[:k]) * np.maximum(0, np.abs(w[:k]) - sparsity * rate[:k])
         model.slots[used], model.dense, model.bias = w[:k], w[k:-1], float(w[-1])
         return model
 
@@ -155,7 +163,7 @@ def co_train(text: Features, metadata: Features, label: np.ndarray) -> QualityMo
         # each learns what the other is sure of
         given = [(np.concatenate([learn, rows]), np.concatenate([label[learn], y])) for rows, y in reversed(sure)]
     held = _views(*models, text.take(aside), metadata.take(aside))
-    return QualityModel(*models, Logistic.fit(held, label[aside], steps=300, penalty=1e-3))
+    return QualityModel(*models, Logistic.fit(held, label[aside]))
 
 
 def _share(table: DataFrame, rows: int) -> DataFrame:
