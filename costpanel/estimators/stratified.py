@@ -34,8 +34,8 @@ def stratified_difference(df: DataFrame, y: str, d: str, stratum: str, by: list[
     complete = F.count_if(diff.isNull()) == 0
     return per.groupBy(*by).agg(
         F.when(complete, F.sum(F.col("n_s") * diff) / F.sum("n_s")).alias("ate"),
-        F.sum("n_s").cast("bigint").alias("n"),
+        F.coalesce(F.sum("n_s"), F.lit(0)).cast("bigint").alias("n"),
         F.count(F.lit(1)).alias("strata"),
-        F.sum("n_control").cast("bigint").alias("n_control"),
-        F.sum("n_treated").cast("bigint").alias("n_treated"),
+        F.coalesce(F.sum("n_control"), F.lit(0)).cast("bigint").alias("n_control"),
+        F.coalesce(F.sum("n_treated"), F.lit(0)).cast("bigint").alias("n_treated"),
     )

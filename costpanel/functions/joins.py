@@ -1,56 +1,25 @@
-"""Joins against small sides whose size is checked before they are broadcast.
-
-Attaching one-row-per-group results to the rows of each group:
-
-Several steps compute one row per group (percentile cut points per year, kernel
-bandwidths per year) and attach it to every row of that group. Groups such as
-years are few while each holds a large share of the rows, so a shuffle join on
-the group key would send all of one year's rows to a single task. The per-group
-table is therefore collected behind a row-count check and broadcast; only
-beyond that bound does the join fall back to a shuffle on the key, where
-adaptive execution can split skewed partitions.
-"""
+"""Joins of rows with one-row-per-group results, and with the keys of another table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest per-group table that is collected and broadcast (a few MB at most).
-MAX_GROUP_ROWS = 50_000
-
-
-def collect_small(df: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame | None:
-    """``df`` as a table held by the session (computed once), or None if it has more than ``max_rows`` rows."""
-    got = df.limit(max_rows + 1).collect()
-    if len(got) > max_rows:
-        return None
-    return df.sparkSession.createDataFrame(got, df.schema)
 
+def join_group_rows(rows: DataFrame, groups: DataFrame, by: list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined to ``groups`` (at most one row per key of ``by``) on ``by``.
 
-def join_group_rows(rows: DataFrame, groups: DataFrame, by: list[str], how: str = "inner", max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """``rows`` joined to ``groups`` (at most one row per key of ``by``) on ``by``."""
-    small = collect_small(groups, max_rows)
-    if small is None:
-        return rows.join(groups, by, how)
-    return rows.join(F.broadcast(small), by, how)
-
-
-# Largest key table broadcast into a semi or anti join (about 32 bytes a key).
-MAX_BROADCAST_KEYS = 2_000_000
+    For groups that number as many as the years of an analysis window, while each holds a large share of
+    the rows: the groups are broadcast, since a shuffle on the key would send a whole year to one task.
+    """
+    return rows.join(F.broadcast(groups), by, how)
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, on: list[str], how: str, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def filter_by_keys(rows: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFrame:
     """``rows`` semi- or anti-joined to the distinct ``keys`` on ``on``.
 
-    When the distinct keys number at most ``max_keys`` (counted first, one pass
-    over the key table), they are broadcast and the large side is filtered
-    where it is read, with no shuffle of its rows; beyond that the join
-    shuffles both sides on the key.
+    Adaptive execution broadcasts the keys where they turn out small, and splits skewed partitions.
     """
     if how not in ("left_semi", "left_anti"):
         raise ValueError("how must be 'left_semi' or 'left_anti'")
-    distinct = keys.select(*on).distinct()
-    if distinct.limit(max_keys + 1).count() <= max_keys:
-        return rows.join(F.broadcast(distinct), on, how)
-    return rows.join(distinct, on, how)
+    return rows.join(keys.select(*on).distinct(), on, how)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costpanel import presets
-from costpanel.functions.joins import collect_small, join_group_rows
+from costpanel.functions.joins import join_group_rows
 
 
 def counts_side_by_side(df: DataFrame, key: str, by: str, values: list, name: str = "count_{}") -> DataFrame:
@@ -104,9 +104,6 @@ def density_by_group(df: DataFrame, col: str, by: list[str], points: int = prese
         F.percentile("_v", 0.5).alias("median_value"),
     )
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    # One row per group: computed once and reused for the kernel sums and the grid.
-    small = collect_small(stats)
-    stats = stats if small is None else small
     step = (F.col("max_value") - F.col("min_value")) / F.lit(points - 1)
     grid_x = lambda p: F.col("min_value") + (p - F.lit(1)).cast("double") * step
     inv_sqrt_2pi = 1.0 / math.sqrt(2.0 * math.pi)
@@ -126,10 +123,10 @@ def density_by_group(df: DataFrame, col: str, by: list[str], points: int = prese
 
 
 def approx_quantiles(
-    df: DataFrame, col: str, by: list[str], probs: list[float], names: list[str], rank_tolerance: float
+    df: DataFrame, col: str, by: list[str], probs: list[float], names: list[str], rank_tolerance: float, maximum: str | None = None
 ) -> DataFrame:
     """Approximate quantiles of ``col`` per group, each an actual value whose rank is within
-    ``rank_tolerance * n`` of ``p * n``, with the exact count ``n``.
+    ``rank_tolerance * n`` of ``p * n``, with the exact count ``n`` and, if named, the exact maximum.
 
     Uses Spark's mergeable quantile sketch, whose memory is bounded by the
     accuracy and independent of the group size; the accuracy is set ten times
@@ -138,9 +135,11 @@ def approx_quantiles(
     accuracy = max(100, int(math.ceil(10.0 / rank_tolerance)))
     values = df.where(F.col(col).isNotNull())
     agg = values.groupBy(*by).agg(
-        F.percentile_approx(F.col(col), [float(p) for p in probs], accuracy).alias("_q"), F.count(F.lit(1)).alias("n")
+        F.percentile_approx(F.col(col), [float(p) for p in probs], accuracy).alias("_q"),
+        F.count(F.lit(1)).alias("n"),
+        *([F.max(col).alias(maximum)] if maximum else []),
     )
-    return agg.select(*by, *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)], "n")
+    return agg.select(*by, *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)], "n", *([maximum] if maximum else []))
 
 
 def approx_distinct(df: DataFrame, col: str, by: list[str], name: str, rsd: float = 0.01) -> DataFrame:

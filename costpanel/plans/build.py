@@ -59,10 +59,10 @@ def mapped_cells_long(spark: SparkSession, input_dir: str) -> DataFrame:
 def quarantine_bad_report_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reports with a missing or unreadable fiscal start or end date, written to a quarantine table."""
     ws = shared_workspace(spark, input_dir)
-    return write_parquet(bad_report_dates(ws.table("report_index")), ws.path("quarantine_report_dates"))
+    return write_parquet(bad_report_dates(ws.table("report_index")), ws.new_path("quarantine_report_dates"))
 
 
 def quarantine_bad_cell_values(spark: SparkSession, input_dir: str) -> DataFrame:
     """Numeric cells whose value is missing or not a plain number, written to a quarantine table."""
     ws = shared_workspace(spark, input_dir)
-    return write_parquet(bad_cell_values(ws.table("cell_numbers")), ws.path("quarantine_cell_values"))
+    return write_parquet(bad_cell_values(ws.table("cell_numbers")), ws.new_path("quarantine_cell_values"))

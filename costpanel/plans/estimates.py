@@ -17,7 +17,7 @@ from costpanel.estimators.regression import interacted_ols
 from costpanel.estimators.stratified import stratified_difference
 from costpanel.estimators.weighting import add_ipw, weighted_mean_difference, weighted_regression
 from costpanel.operators import summaries
-from costpanel.operators.strata import quantile_cutpoints, quartile_sample
+from costpanel.operators.strata import quartile_sample
 from costpanel.plans.workspace import shared_workspace
 from costpanel.sources.sinks import write_parquet
 
@@ -45,27 +45,25 @@ def bed_quartile_sample(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def bed_quartile_cutpoints(spark: SparkSession, input_dir: str) -> DataFrame:
-    """2012 bed-size quartile cut points, maximum, row count and rows sitting exactly on q3."""
-    rows = _year_rows(spark, input_dir)
-    cuts = quantile_cutpoints(rows, "beds", ["year"])
-    at_q3 = rows.join(cuts.select("year", "beds_q3"), "year").groupBy("year").agg(F.count_if(F.col("beds") == F.col("beds_q3")).alias("n_at_q3"))
-    out = cuts.join(at_q3, "year", "left")
-    return out.select(
-        F.col("beds_q1").alias("q1"),
-        F.col("beds_q2").alias("q2"),
-        F.col("beds_q3").alias("q3"),
-        F.col("beds_q4").alias("q4"),
-        "n",
-        F.coalesce(F.col("n_at_q3"), F.lit(0)).cast("bigint").alias("n_at_q3"),
+    """2012 bed-size quartile cut points, maximum, row count and rows sitting exactly on q3; n = 0 without rows."""
+    beds = _year_rows(spark, input_dir).where("beds IS NOT NULL").groupBy("beds").agg(F.count(F.lit(1)).alias("n"))
+    # hospitals share few bed counts, so the counts per value are small however many rows there are
+    probs = F.array(*[F.lit(p) for p in presets.BED_QUARTILE_PROBS])
+    whole = beds.agg(
+        F.percentile("beds", probs, F.col("n")).alias("q"),
+        F.max("beds").alias("q4"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+        F.collect_list(F.struct("beds", "n")).alias("counts"),
     )
+    at_q3 = F.aggregate("counts", F.lit(0).cast("bigint"), lambda sum_, x: sum_ + F.when(x["beds"] == F.col("q")[2], x["n"]).otherwise(0))
+    return whole.select(*[F.col("q")[i].alias(f"q{i + 1}") for i in range(3)], "q4", "n", at_q3.alias("n_at_q3"))
 
 
 def approx_bed_quartile_cutpoints(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Approximate 2012 bed-size quartiles (rank error within 1% of n), exact maximum and count."""
+    """Approximate 2012 bed-size quartiles (rank error within 1% of n), exact maximum and count; n = 0 without rows."""
     rows = _year_rows(spark, input_dir)
-    q = summaries.approx_quantiles(rows, "beds", ["year"], presets.BED_QUARTILE_PROBS, ["q1", "q2", "q3"], rank_tolerance=0.01)
-    mx = rows.groupBy("year").agg(F.max("beds").alias("q4"))
-    return q.join(mx, "year").select("q1", "q2", "q3", "q4", "n")
+    q = summaries.approx_quantiles(rows, "beds", [], presets.BED_QUARTILE_PROBS, ["q1", "q2", "q3"], rank_tolerance=0.01, maximum="q4")
+    return q.select("q1", "q2", "q3", "q4", "n")
 
 
 def _bins(spark: SparkSession, input_dir: str, edges: str) -> DataFrame:
@@ -228,4 +226,4 @@ def penalty_effect_table(spark: SparkSession, input_dir: str) -> DataFrame:
         except SingularDesign:
             rows.append((label, None, None, n))
     table = spark.createDataFrame(rows, "estimator string, ate double, std_error double, n bigint")
-    return write_parquet(table, ws.path("penalty_effect_table"))
+    return write_parquet(table, ws.new_path("penalty_effect_table"))

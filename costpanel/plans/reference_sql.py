@@ -239,7 +239,7 @@ q AS (
          max(beds) AS q4, count(*) AS n
   FROM s
 )
-SELECT q1, q2, q3, q4, n, (SELECT count(*) FROM s WHERE s.beds = q.q3) AS n_at_q3 FROM q WHERE n > 0
+SELECT q1, q2, q3, q4, n, (SELECT count(*) FROM s WHERE s.beds = q.q3) AS n_at_q3 FROM q
 """
 
 _BINS = """

@@ -14,6 +14,7 @@ input folder so separate jobs in the same session reuse stored stages.
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,10 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
+    def new_path(self, name: str) -> str:
+        """A path of its own for one call's result, so that earlier results stay readable."""
+        return f"{self.path(name)}-{uuid.uuid4().hex[:12]}"
+
     def _stage(
         self, key: tuple, build, name: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None
     ) -> DataFrame:
@@ -115,18 +120,32 @@ class Workspace:
         return self._stage(("sample", year, edges), build, f"sample_{year}_{edges}")
 
 
-_SHARED: dict[tuple[str, str], Workspace] = {}
+SOURCES = ("report_index", "cell_numbers", "cell_texts", "field_map")
+
+_SHARED: dict[tuple[str, str], tuple[tuple, Workspace]] = {}
 _SHARED_LOCK = threading.Lock()
 
 
+def input_state(spark: SparkSession, input_dir: str) -> tuple:
+    """A summary of the raw tables' files: paths, lengths and modification times, not their content."""
+    paths = [f"{input_dir.rstrip('/')}/{name}.parquet" for name in SOURCES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    hashed = F.xxhash64("path", "length", "modificationTime")
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(hashed), F.sum("length")).first())
+
+
 def shared_workspace(spark: SparkSession, input_dir: str) -> Workspace:
-    """One workspace per (session application, input folder); stages are built once."""
-    key = (spark.sparkContext.applicationId, input_dir.rstrip("/"))
+    """One workspace per application, input folder and state of its files.
+
+    Jobs in one session share stored stages; once a file is added, replaced or removed, the next job
+    builds them anew. Results read from earlier stages stay valid.
+    """
+    key, state = (spark.sparkContext.applicationId, input_dir.rstrip("/")), input_state(spark, input_dir)
     with _SHARED_LOCK:
-        ws = _SHARED.get(key)
-        if ws is None or ws.spark is not spark:
+        known, ws = _SHARED.get(key, (None, None))
+        if ws is None or ws.spark is not spark or known != state:
             ws = Workspace(spark, input_dir)
-            _SHARED[key] = ws
+            _SHARED[key] = (state, ws)
         return ws
 
 

@@ -17,12 +17,11 @@ def _sorted(df):
     return sorted(tuple(r) for r in df.select("year", "v", "cut").collect())
 
 
-def test_broadcast_and_shuffle_paths_agree(spark):
+def test_group_join_equals_plain_join(spark):
     rows, groups = _rows(spark), _groups(spark)
     small = join_group_rows(rows, groups, ["year"])
-    large = join_group_rows(rows, groups, ["year"], max_rows=2)
     plain = rows.join(groups, ["year"], "inner")
-    assert _sorted(small) == _sorted(large) == _sorted(plain)
+    assert _sorted(small) == _sorted(plain)
     # NULL keys never match; a key without stats drops its rows in an inner join.
     assert {r[0] for r in _sorted(small)} == {2012, 2013}
     assert len(_sorted(small)) == 52
@@ -50,13 +49,10 @@ def _index(spark):
     return spark.createDataFrame([(1,), (1,), (2,), (None,)], "report int")
 
 
-def test_key_filter_paths_agree(spark):
+def test_key_filter(spark):
     from costpanel.functions.joins import filter_by_keys
 
     cells, index = _cells(spark), _index(spark)
     for how, want in (("left_semi", {"a", "b", "c"}), ("left_anti", {"d", "e"})):
         small = filter_by_keys(cells, index, ["report"], how)
-        large = filter_by_keys(cells, index, ["report"], how, max_keys=1)
-        assert {r["cell"] for r in small.collect()} == {r["cell"] for r in large.collect()} == want
-    plan = filter_by_keys(cells, index, ["report"], "left_anti")._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
+        assert {r["cell"] for r in small.collect()} == want
