@@ -43,3 +43,16 @@ def parse_mdy_date(text: str | Column) -> Column:
     """Parse month/day/year text leniently: malformed text or impossible dates give NULL."""
     t = _col(text)
     return F.when(t.rlike(MDY_DATE), F.try_to_date(t, MDY_FORMAT))
+
+
+def is_unreadable_date(text: str | Column) -> Column:
+    """True when the text is neither missing, nor empty, nor a month/day/year date."""
+    t = _col(text)
+    return t.isNotNull() & (t != "") & parse_mdy_date(t).isNull()
+
+
+def require_mdy_date(text: str | Column) -> Column:
+    """Parse month/day/year text; missing or empty text gives NULL and any other text fails the job."""
+    t = _col(text)
+    fail = F.raise_error(F.concat(F.lit("unreadable date: "), t)).cast("date")
+    return F.when(F.coalesce(is_unreadable_date(t), F.lit(False)), fail).otherwise(parse_mdy_date(t))

@@ -12,10 +12,9 @@ by one of four tiers:
 4. ``weighted_average``: groups without a primary report are rolled up after
    scaling each report's measures by its share of the group's days.
 
-Plan shape: group statistics come from one partial aggregate per group (so a
-hot hospital-year is combined map-side), are joined back to the rows on the
-group key, and the roll-up tiers are summed in one more aggregate that reuses
-the join's partitioning. There are no per-tier branches re-reading the input.
+Plan shape: one exchange on the group key. Group statistics are windows over it, and one
+aggregate over the same partitioning rolls up the tiers that need it, while a row that passes
+through is a group of its own. The input is read once.
 
 Two rule sets are offered. ``nulls='propagate'`` (default): a missing value
 makes a sum, minimum or maximum missing, a group with a missing span is dropped,
@@ -28,7 +27,7 @@ row of a long group, so a group can yield both primary and weighted rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costpanel import presets
@@ -71,32 +70,24 @@ def assign_tiers(
         rows = rows.where(F.col(period).isNotNull())
     days, stop = F.col("days"), F.col(end)
     known = F.when(days.isNotNull(), F.struct(days.alias("d"), stop.alias("e")))
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count(days).alias("_n_days"),
-        F.sum(days).alias("_sum_days"),
-        F.max(known).alias("_top"),
-        F.max(stop).alias("_max_end"),
+    group = Window.partitionBy(*keys)
+    joined = rows.withColumns(
+        {
+            "n_reports": F.count(F.lit(1)).over(group),
+            "_n_days": F.count(days).over(group),
+            "_sum_days": F.sum(days).over(group),
+            "_top": F.max(known).over(group),
+            "_max_end": F.max(stop).over(group),
+        }
     )
     if nulls == PROPAGATE:
-        group_total = F.when(F.col("_n_days") == F.col("_n"), F.col("_sum_days"))
+        gtotal = F.when(F.col("_n_days") == F.col("n_reports"), F.col("_sum_days")).cast("int")
     else:
-        group_total = F.coalesce(F.col("_sum_days"), F.lit(0).cast("bigint"))
-    stats = stats.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys],
-        F.col("_n").alias("n_reports"),
-        group_total.cast("int").alias("_group_total"),
-        F.col("_top.d").alias("_max_days"),
-        ((F.col("_top.d") > full_year_days) & (F.col("_top.e") == F.col("_max_end"))).alias("_has_primary"),
-        F.col("_max_end"),
-    )
-    cond = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
-    joined = rows.join(stats, cond, "inner").drop(*[f"_k_{k}" for k in keys])
+        gtotal = F.coalesce(F.col("_sum_days"), F.lit(0)).cast("int")
     single = F.col("n_reports") == 1
-    gtotal = F.col("_group_total")
-    is_primary = (days == F.col("_max_days")) & (days > full_year_days) & (stop == F.col("_max_end"))
+    is_primary = (days == F.col("_top.d")) & (days > full_year_days) & (stop == F.col("_max_end"))
     is_primary = F.coalesce(is_primary, F.lit(False))
-    has_primary = F.coalesce(F.col("_has_primary"), F.lit(False))
+    has_primary = F.coalesce((F.col("_top.d") > full_year_days) & (F.col("_top.e") == F.col("_max_end")), F.lit(False))
     leftover = presets.TIER_DISCARDED if residual == "key" else presets.TIER_WEIGHTED
     tier = (
         F.when(single, F.lit(presets.TIER_UNIQUE))
@@ -112,13 +103,14 @@ def assign_tiers(
     )
     out = joined.withColumn("tier", tier).withColumn("total", F.when(~single, gtotal))
     out = out.withColumn("weight", weight)
-    return out.drop("_group_total", "_max_days", "_has_primary", "_max_end")
+    return out.drop("_n_days", "_sum_days", "_top", "_max_end")
 
 
-def _rollup_aggs(nulls: str, measures: list[str], zero_filled: list[str]) -> list[Column]:
+def _rollup_aggs(nulls: str, measures: list[str]) -> list[Column]:
     aggs: list[Column] = [largest("beds", nulls).alias("beds")]
     for m in measures:
-        aggs.append(total(F.col(f"_scaled_{m}"), nulls).alias(m))
+        value = F.col(f"_scaled_{m}")
+        aggs.append(F.when(F.col("_own").isNotNull(), F.max(value)).otherwise(total(value, nulls)).alias(m))
     aggs += [
         smallest("fy_start", nulls).alias("fy_start"),
         largest("fy_end", nulls).alias("fy_end"),
@@ -160,23 +152,16 @@ def consolidate_periods(
     measures = measures if measures is not None else presets.SUMMED_MEASURES
     zero_filled = zero_filled if zero_filled is not None else presets.ZERO_FILLED
     tiered = assign_tiers(df, entity, period, start, end, max_total_days, full_year_days, nulls, residual)
-    kept = tiered.where(F.col("tier").isin(*KEPT_TIERS)).select(
-        F.col(entity),
-        F.col(period).alias(period_name),
-        *presets.DATE_COLUMNS,
-        *presets.NUMERIC_VARIABLES,
-        *presets.ALPHA_VARIABLES,
-        F.col("tier").alias("source"),
-    )
-    rolled_rows = tiered.where(F.col("tier").isin(*ROLLED_TIERS))
-    scaled = {}
+    rows = tiered.where(F.col("tier").isin(*KEPT_TIERS, *ROLLED_TIERS))
+    kept = F.col("tier").isin(*KEPT_TIERS)
+    scaled = {"_own": F.when(kept, F.monotonically_increasing_id())}
     for m in measures:
         base = F.coalesce(F.col(m), F.lit(0.0)) if m in zero_filled else F.col(m)
-        scaled[f"_scaled_{m}"] = base * F.col("weight")
-    rolled = rolled_rows.withColumns(scaled).groupBy(entity, period, "tier").agg(*_rollup_aggs(nulls, measures, zero_filled))
+        scaled[f"_scaled_{m}"] = F.when(kept, F.col(m)).otherwise(base * F.col("weight"))
+    panel = rows.withColumns(scaled).groupBy(entity, period, "tier", "_own").agg(*_rollup_aggs(nulls, measures))
     if nulls == PROPAGATE:
-        rolled = rolled.select("*", *[F.col(f"_address.{a}").alias(a) for a in presets.ALPHA_VARIABLES]).drop("_address")
-    rolled = rolled.select(
+        panel = panel.select("*", *[F.col(f"_address.{a}").alias(a) for a in presets.ALPHA_VARIABLES]).drop("_address")
+    return panel.select(
         F.col(entity),
         F.col(period).alias(period_name),
         *presets.DATE_COLUMNS,
@@ -184,4 +169,3 @@ def consolidate_periods(
         *presets.ALPHA_VARIABLES,
         F.col("tier").alias("source"),
     )
-    return kept.unionByName(rolled)

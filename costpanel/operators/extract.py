@@ -29,9 +29,6 @@ from costpanel.functions.parsing import parse_number
 REPORT_KEY = ["form_version", "rpt_rec_num"]
 COORDINATE = ["wksht_cd", "line_num", "clmn_num"]
 
-# Largest variable map accepted for a broadcast join; maps are hand-written lookups.
-MAX_MAP_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class MappedVariable:
@@ -43,13 +40,13 @@ class MappedVariable:
 def mapped_variables(field_map: DataFrame, form_version: int | None = None) -> list[MappedVariable]:
     """Variables of a map (optionally one form), in preset order then by name.
 
-    The map is collected only after its size is checked; it is a lookup table of
-    a few dozen rows, independent of the data volume.
+    The map is a lookup table that sets the output's columns, so its size doesn't
+    follow the data's. A variable of two kinds on one form is refused.
     """
     fm = field_map if form_version is None else field_map.where(F.col("form_version") == form_version)
-    rows = fm.select("variable", "kind", "form_version").distinct().limit(MAX_MAP_ROWS + 1).collect()
-    if len(rows) > MAX_MAP_ROWS:
-        raise ValueError(f"variable map has more than {MAX_MAP_ROWS} entries")
+    rows = fm.select("variable", "kind", "form_version").distinct().collect()
+    if len(rows) > len({(r["variable"], r["form_version"]) for r in rows}):
+        raise ValueError("the variable map gives a variable two kinds on one form")
     order = {v: i for i, v in enumerate(presets.NUMERIC_VARIABLES + presets.ALPHA_VARIABLES)}
     out = sorted(
         {MappedVariable(r["variable"], r["kind"], r["form_version"]) for r in rows},
@@ -63,11 +60,9 @@ def coordinate_filter(field_map: DataFrame) -> Column:
 
     It is a superset of the mapped cells (the exact match is the join on the
     full coordinate), so it never changes a result; it only lets Parquet skip
-    data. The map's distinct worksheets and lines are collected after a size check.
+    data.
     """
-    rows = field_map.select("wksht_cd", "line_num").distinct().limit(MAX_MAP_ROWS + 1).collect()
-    if len(rows) > MAX_MAP_ROWS:
-        raise ValueError(f"variable map has more than {MAX_MAP_ROWS} coordinates")
+    rows = field_map.select("wksht_cd", "line_num").distinct().collect()
     sheets = sorted({r["wksht_cd"] for r in rows if r["wksht_cd"] is not None})
     lines = sorted({r["line_num"] for r in rows if r["line_num"] is not None})
     return F.col("wksht_cd").isin(sheets) & F.col("line_num").isin(lines)
@@ -90,7 +85,7 @@ def mapped_cells(
         numeric_cells = numeric_cells.where(F.col("form_version") == form_version)
         text_cells = text_cells.where(F.col("form_version") == form_version)
         fm = fm.where(F.col("form_version") == form_version)
-    # Bounded lookup: mapped_variables() has checked the map size before this is used.
+    # The map doesn't grow with the data.
     mapping = F.broadcast(fm.select("form_version", *COORDINATE, "variable", "kind"))
     # The join below keeps only mapped coordinates; stating the mapped worksheets
     # and lines as filters as well lets the Parquet scan skip row groups that

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costpanel import presets
-from costpanel.functions.parsing import parse_mdy_date
+from costpanel.functions.parsing import parse_mdy_date, require_mdy_date
 
 ABSOLUTE_VALUED = ["tot_discounts", "hrrp_payment"]
 
@@ -30,14 +30,14 @@ def harmonize(*wide_reports: DataFrame, dates: str = "lenient") -> DataFrame:
     """Union wide report tables of any form versions into the harmonised report table.
 
     ``dates='lenient'`` turns malformed or impossible dates into NULL; ``'strict'``
-    makes Spark raise on them instead.
+    fails on them; missing and empty text gives NULL either way.
     """
     columns = presets.wide_columns(None)
     types = {c: "double" for c in presets.NUMERIC_VARIABLES}
     types.update({"report": "bigint", "file_year": "int", "form_version": "int"})
     padded = [pad_columns(df, columns, types) for df in wide_reports]
     unioned = reduce(lambda a, b: a.unionByName(b), padded)
-    parse = parse_mdy_date if dates == "lenient" else (lambda c: F.to_date(F.col(c), "M/d/yyyy"))
+    parse = parse_mdy_date if dates == "lenient" else require_mdy_date
     out = unioned.withColumns({c: parse(c) for c in presets.DATE_COLUMNS})
     out = out.withColumns({c: F.abs(F.col(c)) for c in ABSOLUTE_VALUED})
     return out.withColumn("fyear", F.year("fy_end").cast("int"))

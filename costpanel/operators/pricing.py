@@ -7,7 +7,10 @@ ANSI mode; a NULL operand makes the result NULL, and NULL fails every screen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costpanel import presets
@@ -35,6 +38,9 @@ def estimate_price(df: DataFrame) -> DataFrame:
     )
 
 
+# Distance of a percentile's cuts from it, as a share of the group.
+SLACK = 0.0005
+
 # Names of the price screens, in the order they apply.
 SCREENS = ("low_denominator", "nonpositive_numerator", "high_price", "few_beds")
 
@@ -111,13 +117,32 @@ def screen_panel(panel: DataFrame) -> DataFrame:
 def group_percentiles(df: DataFrame, col: str, by: list[str], probs: list[float], names: list[str]) -> DataFrame:
     """Exact percentiles (linear interpolation at p*(n-1)) of ``col`` per group, with n.
 
-    NULLs are skipped and groups without values are absent. Spark's exact
-    percentile keeps one count per distinct value of the group, merged
-    map-side before the shuffle.
+    For few groups of any size. A sketch cuts each group's values just below and just above every
+    percentile; counts of the parts between the cuts tell in which of them the wanted places lie, and only
+    those, a thousandth of a large group, are ranked. The result doesn't depend on the sketch's error.
+    NULL values are skipped; groups without values or with a NULL key are absent.
     """
-    values = df.where(F.col(col).isNotNull())
-    agg = values.groupBy(*by).agg(F.percentile(F.col(col), F.array(*[F.lit(p) for p in probs])).alias("_p"), F.count(F.col(col)).alias("n"))
-    return agg.select(*by, *[F.col("_p")[i].alias(name) for i, name in enumerate(names)], "n")
+    values = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("_v"))
+    ends = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-SLACK, SLACK)})
+    cuts = values.groupBy(*by).agg(F.percentile_approx("_v", ends, int(4 / SLACK)).alias("_cuts"))
+    part = reduce(operator.add, [(F.col("_v") > F.col("_cuts")[i]).cast("int") for i in range(len(ends))])
+    placed = join_group_rows(values, cuts, by).select(*by, part.alias("_part"), "_v")
+
+    group = Window.partitionBy(*by)
+    parts = placed.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_rows"))
+    parts = parts.withColumns({"n": F.sum("_rows").over(group), "_upto": F.sum("_rows").over(group.orderBy("_part"))})
+    places = [(F.col("n") - 1) * F.lit(float(p)) for p in probs]
+    holds = lambda k: (k >= F.col("_upto") - F.col("_rows")) & (k < F.col("_upto"))
+    parts = parts.where(reduce(operator.or_, [holds(end(k)) for k in places for end in (F.floor, F.ceil)]))
+    parts = parts.select(*by, "_part", "n", (F.col("_upto") - F.col("_rows")).alias("_before"))
+
+    near = join_group_rows(placed, parts, [*by, "_part"]).groupBy(*by, "_part", "n", "_before", "_v").agg(F.count(F.lit(1)).alias("_same"))
+    last = F.col("_before") + F.sum("_same").over(Window.partitionBy(*by, "_part").orderBy("_v"))
+    value_at = lambda k: F.min(F.when(F.col("_last") > k, F.col("_v")))
+    ends_of = {f"_{side}{i}": value_at(end(k)) for i, k in enumerate(places) for side, end in (("lo", F.floor), ("hi", F.ceil))}
+    found = near.withColumn("_last", last).groupBy(*by, "n").agg(*[v.alias(name) for name, v in ends_of.items()])
+    between = lambda i, k: F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * (k - F.floor(k))
+    return found.select(*by, *[between(i, k).alias(name) for i, (k, name) in enumerate(zip(places, names))], "n")
 
 
 def trim_by_group(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costpanel.functions.joins import filter_by_keys
-from costpanel.functions.parsing import is_mdy_date, is_plain_number
+from costpanel.functions.parsing import is_mdy_date, is_plain_number, is_unreadable_date
 from costpanel.operators.extract import REPORT_KEY, MappedVariable
 
 CELL_COLUMNS = ["rpt_rec_num", "wksht_cd", "line_num", "clmn_num", "itm_val_num", "form_version", "file_year"]
@@ -109,3 +109,15 @@ def cross_form_periods(harmonized: DataFrame, entity: str = "provider_number", p
         F.count_distinct(F.when(F.col("form_version") == 2010, F.col("report"))).alias("reports_2010"),
     )
     return counted.where((F.col("reports_1996") > 0) & (F.col("reports_2010") > 0))
+
+
+def unreadable_dates(report_index: DataFrame) -> DataFrame:
+    """Per yearly file: its reports, how many have an unreadable date of each kind, and whether none has.
+
+    Tells before a build with strict dates which files it would fail on. Repeated reports count once.
+    """
+    kinds = {"bad_start": "fy_bgn_dt", "bad_end": "fy_end_dt", "bad_processed": "proc_dt", "bad_created": "fi_creat_dt"}
+    bad = [F.max(F.coalesce(is_unreadable_date(c), F.lit(False))).alias(name) for name, c in kinds.items()]
+    reports = report_index.groupBy("form_version", "file_year", "rpt_rec_num").agg(*bad)
+    files = reports.groupBy("form_version", "file_year").agg(F.count(F.lit(1)).alias("reports"), *[F.count_if(name).alias(name) for name in kinds])
+    return files.withColumn("accepted", F.greatest(*kinds) == 0)

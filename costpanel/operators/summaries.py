@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from costpanel import presets
 from costpanel.functions.joins import join_group_rows
+from costpanel.operators.pricing import group_percentiles
 
 
 def counts_side_by_side(df: DataFrame, key: str, by: str, values: list, name: str = "count_{}") -> DataFrame:
@@ -81,8 +82,7 @@ def mean_crosstab(df: DataFrame, y: str, row: str, col: str, values: list, name:
 
 def median_by_group(df: DataFrame, col: str, by: list[str], name: str) -> DataFrame:
     """Exact median (mean of the two middle values for an even count) and count per group."""
-    values = df.where(F.col(col).isNotNull())
-    return values.groupBy(*by).agg(F.percentile(F.col(col), 0.5).alias(name), F.count(F.lit(1)).alias("n"))
+    return group_percentiles(df, col, by, [0.5], [name])
 
 
 def density_by_group(df: DataFrame, col: str, by: list[str], points: int = presets.DENSITY_POINTS) -> DataFrame:
@@ -101,8 +101,8 @@ def density_by_group(df: DataFrame, col: str, by: list[str], points: int = prese
         F.stddev_samp("_v").alias("_s"),
         F.min("_v").alias("min_value"),
         F.max("_v").alias("max_value"),
-        F.percentile("_v", 0.5).alias("median_value"),
     )
+    stats = stats.join(F.broadcast(median_by_group(values, "_v", by, "median_value").drop("n")), by)
     stats = stats.withColumn("_h", F.col("_s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     step = (F.col("max_value") - F.col("min_value")) / F.lit(points - 1)
     grid_x = lambda p: F.col("min_value") + (p - F.lit(1)).cast("double") * step

@@ -85,3 +85,8 @@ def field_fill_rates(spark: SparkSession, input_dir: str) -> DataFrame:
 def cross_form_filings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Hospital fiscal years reported on both form versions."""
     return quality.cross_form_periods(shared_workspace(spark, input_dir).harmonized())
+
+
+def strict_date_check(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per yearly file, whether a build with strict dates accepts it, and its unreadable dates by kind."""
+    return quality.unreadable_dates(shared_workspace(spark, input_dir).table("report_index"))

@@ -9,12 +9,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costpanel.plans import audit, build, estimates, prices
+from costpanel.plans import audit, build, estimates, history, prices
 from costpanel.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [build, audit, prices, estimates, streaming]
+_MODULES = [build, history, audit, prices, estimates, streaming]
 
 
 def jobs() -> dict[str, Job]:

@@ -16,6 +16,7 @@ from costpanel.estimators.matching import EmptyArm, match_ate, matched_potential
 from costpanel.estimators.regression import interacted_ols
 from costpanel.estimators.stratified import stratified_difference
 from costpanel.estimators.weighting import add_ipw, weighted_mean_difference, weighted_regression
+from costpanel.estimators.within import within_effect
 from costpanel.operators import summaries
 from costpanel.operators.strata import quartile_sample
 from costpanel.plans.workspace import shared_workspace
@@ -227,3 +228,10 @@ def penalty_effect_table(spark: SparkSession, input_dir: str) -> DataFrame:
             rows.append((label, None, None, n))
     table = spark.createDataFrame(rows, "estimator string, ate double, std_error double, n bigint")
     return write_parquet(table, ws.new_path("penalty_effect_table"))
+
+
+def penalty_effect_within_hospitals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Effect from changes within hospitals over 2008-2015, with an effect per hospital and per year."""
+    first, last = presets.PANEL_YEARS
+    found = within_effect(shared_workspace(spark, input_dir).screened(), Y, D, "provider_number", "year", list(range(first, last + 1)))
+    return _one_row(spark, found, EFFECT_SCHEMA + ", hospitals bigint")

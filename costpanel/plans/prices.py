@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from costpanel import presets
 from costpanel.operators import summaries
-from costpanel.operators.pricing import group_percentiles, screen_drop_counts, trim_by_group
+from costpanel.operators.pricing import screen_drop_counts, trim_by_group
 from costpanel.plans.workspace import shared_workspace
 
 
@@ -39,13 +39,13 @@ def penalty_rate_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def charge_trim_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per year 2008-2015: exact 1st and 99th percentiles of total charges, and the count."""
-    return group_percentiles(_panel_window(spark, input_dir), "tot_charges", ["year"], [presets.TRIM_LOW, presets.TRIM_HIGH], ["p01", "p99"])
+    return shared_workspace(spark, input_dir).charge_bounds()
 
 
 def trimmed_log_charges(spark: SparkSession, input_dir: str) -> DataFrame:
     """Panel rows with charges strictly inside their year's 1st-99th percentile band, with log charges."""
     panel = _panel_window(spark, input_dir)
-    trimmed = trim_by_group(panel, "tot_charges", ["year"], presets.TRIM_LOW, presets.TRIM_HIGH)
+    trimmed = trim_by_group(panel, "tot_charges", ["year"], bounds=shared_workspace(spark, input_dir).charge_bounds())
     return trimmed.select("provider_number", "year", "tot_charges", F.ln("tot_charges").alias("log_charge"))
 
 

@@ -24,7 +24,8 @@ from costpanel.functions.aggregates import PROPAGATE
 from costpanel.operators.consolidate import consolidate_periods
 from costpanel.operators.extract import extract_from_mapped, mapped_cells, mapped_variables
 from costpanel.operators.harmonize import harmonize
-from costpanel.operators.pricing import screen_panel
+from costpanel.operators.history import trace_filings
+from costpanel.operators.pricing import group_percentiles, screen_panel
 from costpanel.operators.strata import quartile_sample
 from costpanel.session import new_run_dir
 from costpanel.sources.sinks import write_parquet
@@ -80,7 +81,7 @@ class Workspace:
 
         def build() -> DataFrame:
             fm = self.table("field_map")
-            mapped_variables(fm)  # checks the map's size before it is broadcast into the scan
+            mapped_variables(fm)  # checks the map before it is broadcast into the scan
             return mapped_cells(self.table("cell_numbers"), self.table("cell_texts"), fm)
 
         return self._stage(("mapped_cells",), build, "mapped_cells", ["form_version"])
@@ -109,6 +110,23 @@ class Workspace:
         build = lambda: consolidate_periods(self.harmonized(), nulls=nulls, residual=residual)
         return self._stage(("panel", nulls, residual), build, f"panel_{nulls}_{residual}", ["year"], ["provider_number"])
 
+    def panel_as_of(self, date: str) -> DataFrame:
+        """The panel that the reports processed by ``date`` (year-month-day) alone give."""
+        build = lambda: consolidate_periods(self.harmonized().where(F.col("date_processed") <= F.lit(date).cast("date")))
+        return self._stage(("panel", date), build, f"panel_{date}", ["year"], ["provider_number"])
+
+    def history(self) -> DataFrame:
+        """Reports and panel rows of every hospital, stored by hospital."""
+        build = lambda: trace_filings(self.harmonized(), self.panel())
+        return self._stage(("history",), build, "history", cluster_by=["provider_number", "year"])
+
+    def charge_bounds(self) -> DataFrame:
+        """Per year of the analysis window, the percentiles that trim total charges; stored, one row per year."""
+        window = lambda: self.panel().where(F.col("year").between(*presets.PANEL_YEARS))
+        probs = [presets.TRIM_LOW, presets.TRIM_HIGH]
+        build = lambda: group_percentiles(window(), "tot_charges", ["year"], probs, ["p01", "p99"])
+        return self._stage(("charge_bounds",), build, "charge_bounds")
+
     def screened(self) -> DataFrame:
         """Priced, screened and penalty-flagged panel rows of the analysis window."""
         panel = self.panel().where(F.col("year").between(*presets.PANEL_YEARS))

@@ -1,10 +1,11 @@
-"""Plan shape: one scan per cell table, filters reach the scan, no Python and no windows in job plans."""
+"""Plan shape: one scan per cell table, filters reach the scan, no Python, no window over a whole table, one exchange to consolidate."""
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from costpanel.operators.consolidate import consolidate_periods
 from costpanel.operators.extract import extract_from_mapped, mapped_cells, mapped_variables
 from costpanel.plans.catalog import jobs
 from costpanel.plans.workspace import Workspace
@@ -51,9 +52,23 @@ def test_no_python_evaluation_in_any_job(job_plans):
         assert not [n for n in PYTHON_NODES if n in plan], name
 
 
-def test_no_window_over_rows_in_any_job(job_plans):
+def test_every_window_has_a_partition_key(job_plans):
     for name, plan in job_plans.items():
-        assert "Window [" not in plan and "WindowGroupLimit" not in plan, name
+        for line in plan.splitlines():
+            if " Window [" in line:
+                spec = line[line.rindex(")") if "ORDER" in line else 0 :]
+                assert "windowspecdefinition(" in line and "], [" in spec, (name, line)
+
+
+@pytest.mark.parametrize("rules", [{}, {"nulls": "skip", "residual": "row"}])
+def test_consolidation_takes_one_exchange_and_one_scan(spark, data_root, tmp_path, rules):
+    reports = Workspace(spark, str(data_root / "sf0.001"), str(tmp_path / "stages")).harmonized()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(consolidate_periods(reports, **rules))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange ") == 1 and len(_scans(plan)) == 1
 
 
 @settings(max_examples=4, deadline=None)
