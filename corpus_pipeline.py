@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costpanel.llm.decontamination import mark_leaks
+from costpanel.llm.decontamination import without_leaks
 from costpanel.llm.mixing import mix_sources
-from costpanel.llm.near_duplicates import near_duplicates
+from costpanel.llm.near_duplicates import one_of_each
 from costpanel.llm.quality import score_quality, train_quality
 from costpanel.llm.token_files import encode_documents
 from costpanel.session import new_run_dir
@@ -27,14 +27,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near-duplicates, the document with the smallest id. Documents without an id stay."""
-    gone = near_duplicates(docs).where("class_id <> doc_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicates, the document with the smallest id."""
+    return one_of_each(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no test item."""
-    return mark_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("size(leaks) = 0").select("row.*")
+    return without_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

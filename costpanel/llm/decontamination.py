@@ -15,15 +15,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from costpanel.llm.words import BASES, Words, pieces, run_hashes, split_words, with_added, with_rows
+from costpanel.session import new_run_dir
+from costpanel.sources.sinks import write_parquet
 
 SEED_WORDS = 4
 BLOCK_BYTES = 8 << 20  # text of the items that are searched for at once
 MATCH, CHANGE, GAP = 2, -1, -1
-LEAK = "item_id long, score double, start long, end long"
+LEAK = "item_id: long, score: double, start: long, end: long"
 
 
 @dataclass
@@ -118,32 +122,28 @@ def leaks_in(words: Words, items: Items, least: float) -> list[list[dict]]:
     return out
 
 
-def mark_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
-    """All columns of ``docs`` in ``row``, and ``leaks``: the test items each text holds.
-
-    ``docs`` needs doc_id and text, ``benchmark`` item_id and text. A leak has the item's id, a score (1
-    for an item that is there word for word; an item counts from ``least`` on), and the first and the
-    end word of the passage. Words are compared without regard to ASCII case and punctuation. NULL or empty
-    texts hold nothing and items without words are held by none; repeated rows get equal leaks.
-    """
-    rows = with_rows(docs)
+def _blocks(docs: DataFrame, benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+    """The items that have an id and a text, in blocks of about ``block_bytes`` of text, without their common seeds."""
+    share = docs.sparkSession.sparkContext.broadcast
     asked = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL AND item_id IS NOT NULL")
-    blocks = math.ceil((asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_BYTES)
-    spark, done = docs.sparkSession, []
+    blocks = math.ceil((asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         items = Items.of([r.item_id for r in part], [r.text for r in part])
-        done.append(spark.sparkContext.broadcast(items.keep_rare(_frequencies(docs, spark.sparkContext.broadcast(items)))))
+        yield share(items.keep_rare(_frequencies(docs, share(items))))
+
+
+def _mark(docs: DataFrame, items: Broadcast, least: float) -> DataFrame:
+    """All columns of ``docs`` in ``row``, and ``leaks``: the items of a block that each text holds."""
+    rows = with_rows(docs)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
         for piece in pieces(batches):
-            words = split_words(piece.column("text"), fold=True)
-            each = [leaks_in(words, shared.value, least) for shared in done]
-            leaks = [sum(x, []) for x in zip(*each)] if each else [[]] * piece.num_rows
+            leaks = leaks_in(split_words(piece.column("text"), fold=True), items.value, least)
             yield pa.RecordBatch.from_arrays([piece.column("row"), pa.array(leaks, kind)], ["row", "leaks"])
 
-    return rows.select("text", "row").mapInArrow(mark, with_added(rows, f"leaks array<struct<{LEAK.replace(' ', ': ').replace(',: ', ', ')}>>"))
+    return rows.select("text", "row").mapInArrow(mark, with_added(rows, f"leaks array<struct<{LEAK}>>"))
 
 
 def _frequencies(docs: DataFrame, shared) -> dict[int, np.ndarray]:
@@ -170,7 +170,27 @@ def _frequencies(docs: DataFrame, shared) -> dict[int, np.ndarray]:
     return out
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5) -> DataFrame:
-    """One row for each text and test item it holds: doc_id, item_id, score, start, end (see :func:`mark_leaks`)."""
-    marked = mark_leaks(docs.select("doc_id", "text"), benchmark, least)
-    return marked.select(F.col("row.doc_id").alias("doc_id"), F.inline("leaks"))
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """One row for each text and test item it holds: doc_id, item_id, score, start, end.
+
+    ``docs`` needs doc_id and text, ``benchmark`` item_id and text. The score is 1 for an item that is there
+    word for word, and an item counts from ``least`` on; start and end are the first and the end word of the
+    passage. Words are compared without regard to ASCII case and punctuation. NULL or empty texts hold
+    nothing and items without words are held by none; repeated rows get equal leaks. A task holds one block
+    of items at a time.
+    """
+    docs = docs.select("doc_id", "text")
+    found = docs.sparkSession.createDataFrame([], StructType([docs.schema["doc_id"], *StructType.fromDDL(LEAK)]))
+    for items in _blocks(docs, benchmark, block_bytes):
+        found = found.union(_mark(docs, items, least).select("row.doc_id", F.inline("leaks")))
+    return found
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of ``docs`` whose text holds no test item (see :func:`find_leaks`)."""
+    left = docs
+    for n, items in enumerate(_blocks(docs, benchmark, block_bytes)):
+        if n:  # stored, so that no task holds two blocks
+            left = write_parquet(left, new_run_dir(docs.sparkSession, "clean"))
+        left = _mark(left, items, least).where("size(leaks) = 0").select("row.*")
+    return left

@@ -23,6 +23,8 @@ from costpanel.sources.sinks import write_parquet
 TREES = 32
 DEPTH = 10  # bytes of a tree
 TILE = 500  # texts on either side of a tile
+NO_ID = (1 << 63) - 1  # stands for a NULL doc_id
+HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
 def shortest_prefix(threshold: float, recall: float) -> int:
@@ -136,9 +138,35 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, reca
     that most others meet. Those left over are compared with every member of another class there, first by
     signature in tiles (0.08 below the threshold, over three standard errors), then exactly.
     """
-    spark = docs.sparkSession
-    folder = new_run_dir(spark, "near")
-    keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("node"))
+    keyed = _keyed(docs)
+    known = _classes(keyed, size, threshold, recall).select("node", "class", "links")
+    named = keyed.select("doc_id", "node").join(known, "node", "left")
+    return named.select("doc_id", F.coalesce("class", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links"))
+
+
+def one_of_each(docs: DataFrame, size: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
+    """``docs`` with one row of every class of near duplicates, that with the smallest doc_id.
+
+    Rows are told apart by doc_id and text together, so different texts under one id are kept or left on
+    their own, and a row that repeats both counts once. A row without doc_id gives way to one with it.
+    Texts without words stay.
+    """
+    first = _classes(_keyed(docs), size, threshold, recall)
+    first = first.select(F.col("node").alias("first"), F.coalesce("least", F.lit(NO_ID)).alias("least")).where(first.chosen)
+    found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("text").alias("node"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"))
+    found = found.join(first, (F.col("node") == F.col("first")) & (F.col("id") == F.col("least")), "left")
+    kept = found.where(F.col("first").isNotNull() | ~F.coalesce(F.col("row.text").rlike(HAS_WORD), F.lit(False)))
+    return kept.groupBy("node", "id").agg(F.first("row").alias("row")).select("row.*")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and node: a number for each distinct text."""
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("node"))
+
+
+def _classes(keyed: DataFrame, size: int, threshold: float, recall: float) -> DataFrame:
+    """Every distinct text with words: node, its least doc_id, its class, links, and whether it is chosen to stand for the class."""
+    folder = new_run_dir(keyed.sparkSession, "near")
     texts = keyed.select("node", "text")
     depth = shortest_prefix(threshold, recall)
 
@@ -187,7 +215,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, reca
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     known = keyed.where("text IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least")).join(roots.join(degree, "node"), "node", "left")
     known = write_parquet(known, f"{folder}/nodes")
-    classes = known.where("root IS NOT NULL").groupBy("root").agg(F.min("least").alias("class_least"))
-    named = known.join(classes, "root", "left").select("node", F.coalesce("class_least", "least").alias("class"), F.coalesce("links", F.lit(0)).alias("links"))
-    named = named.join(signed.select("node"), "node", "left_semi")
-    return keyed.select("doc_id", "node").join(named, "node", "left").select("doc_id", F.coalesce("class", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links"))
+    # the text with the smallest doc_id stands for its class; one without any comes last
+    best = F.min(F.struct(F.col("least").isNull(), "least", "node")).alias("best")
+    named = known.join(known.where("root IS NOT NULL").groupBy("root").agg(best), "root", "left")
+    named = named.select("node", "least", F.coalesce("best.least", "least").alias("class"), F.coalesce("links", F.lit(0)).alias("links"), F.coalesce(F.col("best.node") == F.col("node"), F.lit(True)).alias("chosen"))
+    return named.join(signed.select("node"), "node", "left_semi")

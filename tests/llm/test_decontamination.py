@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from costpanel.llm.decontamination import align, find_leaks, mark_leaks
+from costpanel.llm.decontamination import align, find_leaks, without_leaks
 
 
 def plain_score(a, b):
@@ -43,11 +43,16 @@ def test_edited_copies_are_found_and_others_left(rows):
     table, asked = rows(docs, "doc_id long, text string, leaks int"), rows(items, "item_id long, text string")
     got = [(r.doc_id, r.item_id) for r in find_leaks(table, asked).collect()]
     assert sorted(got) == sorted([*want, (902, 102), (903, 0), (903, 0)])
-    marked = mark_leaks(table, asked)
-    assert marked.select("row.*").columns == table.columns and marked.count() == len(docs)
+    small = [(r.doc_id, r.item_id) for r in find_leaks(table, asked, block_bytes=2000).collect()]
+    assert sorted(small) == sorted(got)
+    for block_bytes in (1 << 20, 2000):
+        clean = without_leaks(table, asked, block_bytes=block_bytes)
+        assert clean.columns == table.columns
+        assert sorted(r.doc_id for r in clean.collect()) == sorted({d[0] for d in docs} - {d for d, _ in got})
 
 
 def test_empty_tables(rows):
     docs, items = rows([(1, "a b c d e")], "doc_id long, text string"), rows([], "item_id long, text string")
     assert find_leaks(docs, items).collect() == []
+    assert without_leaks(docs, items).collect() == docs.collect()
     assert find_leaks(docs.limit(0), rows([(1, "a b c d e")], "item_id long, text string")).collect() == []

@@ -1,7 +1,7 @@
 import random
 
 from costpanel.llm.components import connected_components
-from costpanel.llm.near_duplicates import near_duplicates, shortest_prefix
+from costpanel.llm.near_duplicates import near_duplicates, one_of_each, shortest_prefix
 
 
 def classes_by_all_pairs(texts):
@@ -36,6 +36,20 @@ def test_classes_equal_all_pairs(rows):
     assert got[0].links == 0 and max(r.links for r in got.values()) > 1
 
 
+def test_one_row_of_each_class_stays(rows):
+    long = " ".join(f"w{i}" for i in range(80))
+    data = [
+        (3, long, "a"), (5, long + " end", "b"), (9, long, "c"),  # one class
+        (5, "another text under the same id", "d"),
+        (7, "a row that is there twice", "e"), (7, "a row that is there twice", "e"),
+        (None, "no id", "f"), (None, "no id either but an equal text with one", "g"), (8, "no id either but an equal text with one", "h"),
+        (1, None, "i"), (2, None, "j"), (4, " ", "k"),
+    ]
+    got = one_of_each(rows(data, "doc_id long, text string, node string"))
+    assert got.columns == ["doc_id", "text", "node"]
+    assert sorted(r.node for r in got.collect()) == ["a", "d", "e", "f", "h", "i", "j", "k"]
+
+
 def test_components(rows):
     draw = random.Random(1)
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, 100 + i) for i in range(40)] + [(500, 500), (201, 200)]
