@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costpanel import presets
+from costpanel.operators.calendar_years import restate_by_calendar_year
 from costpanel.operators.consolidate import assign_tiers
 from costpanel.operators.quality import bad_cell_values, bad_report_dates, mapped_cells_long as long_cells
 from costpanel.plans.workspace import shared_workspace
@@ -42,6 +43,12 @@ def build_hospital_panel_skipping_nulls(spark: SparkSession, input_dir: str) ->
     return shared_workspace(spark, input_dir).panel(nulls="skip", residual="row")
 
 
+def calendar_year_panel(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Hospital finances restated on calendar years, whatever the hospitals' fiscal years; stored."""
+    ws = shared_workspace(spark, input_dir)
+    return write_parquet(restate_by_calendar_year(ws.harmonized()), ws.new_path("calendar_year_panel"))
+
+
 def report_tier_assignment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every harmonised report row with its consolidation tier, group days and weight."""
     tiered = assign_tiers(shared_workspace(spark, input_dir).harmonized())
