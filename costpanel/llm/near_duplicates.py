@@ -4,11 +4,13 @@ A text's signature is a row of MinHash bytes, cut into trees. In each tree, sign
 bytes form a prefix trie: the longer the prefix two texts share, the more similar they tend to be. Texts
 meet at the longest shared prefixes first. Then prefixes are shortened until two texts at the threshold
 share one in some tree with the wanted recall, and there only texts that aren't joined yet are compared.
+That gives the classes. Similar texts are in one class, so each text's links are counted among its members.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from costpanel.sources.sinks import write_parquet
 TREES = 32
 DEPTH = 10  # bytes of a tree
 TILE = 500  # texts on either side of a tile
+TILE_GRAMS = 1 << 19  # n-grams on either side of a tile that counts links
 NO_ID = (1 << 63) - 1  # stands for a NULL doc_id
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -124,22 +127,81 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return met.where(shared / (F.size("a_grams") + F.size("b_grams") - shared) >= threshold).select("a", "b")
 
 
+def partners(grams: np.ndarray, sizes: np.ndarray, side: np.ndarray, threshold: float) -> np.ndarray:
+    """For each set of n-grams, how many sets on the other side are as similar as the threshold.
+
+    ``grams`` has one set after another. Side 0 meets side 1; sets on side 2 meet each other.
+    """
+    order = np.argsort(grams, kind="stable")
+    owner, grams = np.repeat(np.arange(len(sizes)), sizes)[order], grams[order]
+    new = np.append(True, grams[1:] != grams[:-1])[: len(grams)]
+    often = ~(new & np.append(new[1:], True)[: len(grams)])  # an n-gram of one set only is shared by no pair
+    owner, column = owner[often], np.cumsum(new[often]) - 1
+    ones, others = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+    shared = np.zeros((len(ones), len(others)))
+    for at in range(0, column[-1] + 1 if len(column) else 0, 2048):
+        a, b = np.searchsorted(column, [at, at + 2048])
+        has = np.zeros((len(sizes), column[b - 1] + 1 - at), np.float32)
+        has[owner[a:b], column[a:b] - at] = 1
+        shared += has[ones] @ has[others].T
+    alike = shared / (sizes[ones, None] + sizes[others] - shared) >= threshold
+    found = np.zeros(len(sizes), np.int64)
+    found[ones] = alike.sum(axis=1)
+    if (side == 2).any():
+        return found - 1  # each is similar to itself
+    found[others] = alike.sum(axis=0)
+    return found
+
+
+def _links(roots: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """node, links: to how many other texts each text of a class is as similar as the threshold.
+
+    A class is dealt to blocks of bounded size, and any two blocks meet in a tile, so many tasks share the
+    pairs of a large class. Only counts leave a tile.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in chain(filter(len, batches), [None]):
+            held += [batch] if batch else []
+            if not held:
+                continue
+            rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            tile, side, node = (rows.column(c).to_numpy() for c in ("tile", "side", "node"))
+            grams, sizes = rows.column("grams").flatten().to_numpy(), rows.column("grams").value_lengths().to_numpy()
+            cuts = [0, *(np.flatnonzero(tile[1:] != tile[:-1]) + 1), len(tile)]
+            if batch:  # the last tile may go on
+                held, cuts = [rows.slice(cuts[-2])], cuts[:-1]
+            ends = np.append(0, np.cumsum(sizes))
+            found = [partners(grams[ends[a] : ends[b]], sizes[a:b], side[a:b], threshold) for a, b in zip(cuts, cuts[1:])]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(node[: cuts[-1]]), pa.array(np.concatenate(found))], ["node", "links"])
+
+    sized = roots.join(sets.select("node", F.size("grams").alias("n")), "node")
+    blocks = F.greatest(F.ceil(F.count("*") / F.lit(TILE)), F.ceil(F.sum("n") / F.lit(TILE_GRAMS))).cast("int")
+    dealt = sized.join(sized.groupBy("root").agg(blocks.alias("blocks")), "root")
+    dealt = dealt.withColumn("i", F.pmod(F.xxhash64("node", F.lit("block")), "blocks").cast("int")).withColumn("j", F.explode(F.expr("sequence(0, blocks - 1)")))
+    side = F.when(F.col("i") == F.col("j"), 2).otherwise((F.col("i") > F.col("j")).cast("int"))
+    dealt = dealt.select("node", F.xxhash64("root", F.least("i", "j"), F.greatest("i", "j")).alias("tile"), side.alias("side"))
+    tiles = dealt.join(sets, "node").repartition("tile").sortWithinPartitions("tile")
+    return tiles.mapInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, recall: float = 0.999) -> DataFrame:
     """The class of every document: doc_id, class_id, links.
 
     ``docs`` needs doc_id and text. Two texts are linked if the Jaccard similarity of their sets of
     ``size``-word n-grams is ``threshold`` or more; a shorter text has one n-gram, all its words. Linked
     texts and equal ones share a class, named by its smallest doc_id, and so do texts joined through
-    others. ``links`` counts the different texts found linked to this one: those that a class already
-    joins aren't compared again, so that a class of n texts takes about n comparisons and not their
-    square. A text without words (empty or NULL) is linked to nothing and is its own class.
+    others. ``links`` counts all different texts linked to this one, for which every two texts of a class
+    are compared. A text without words (empty or NULL) is linked to nothing and is its own class.
 
     Each distinct text takes part once. At a prefix that many texts share, all are compared with the one
     that most others meet. Those left over are compared with every member of another class there, first by
     signature in tiles (0.08 below the threshold, over three standard errors), then exactly.
     """
     keyed = _keyed(docs)
-    known = _classes(keyed, size, threshold, recall).select("node", "class", "links")
+    known = _classes(keyed, size, threshold, recall, counted=True).select("node", "class", "links")
     named = keyed.select("doc_id", "node").join(known, "node", "left")
     return named.select("doc_id", F.coalesce("class", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("long").alias("links"))
 
@@ -164,8 +226,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("node"))
 
 
-def _classes(keyed: DataFrame, size: int, threshold: float, recall: float) -> DataFrame:
-    """Every distinct text with words: node, its least doc_id, its class, links, and whether it is chosen to stand for the class."""
+def _classes(keyed: DataFrame, size: int, threshold: float, recall: float, counted: bool = False) -> DataFrame:
+    """Every distinct text with words: node, its least doc_id, its class, whether it is chosen to stand for the class, and links if ``counted``."""
     folder = new_run_dir(keyed.sparkSession, "near")
     texts = keyed.select("node", "text")
     depth = shortest_prefix(threshold, recall)
@@ -209,14 +271,13 @@ def _classes(keyed: DataFrame, size: int, threshold: float, recall: float) -> Da
     rest = looks.join(near, ["a", "b"], "left_anti")
     late = write_parquet(_verified(rest, sets, threshold), f"{folder}/late")
     if not late.isEmpty():
-        links = links.union(late)
-        roots = connected_components(links)
+        roots = connected_components(links.union(late))
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    known = keyed.where("text IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least")).join(roots.join(degree, "node"), "node", "left")
+    known = keyed.where("text IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("least")).join(roots, "node", "left")
     known = write_parquet(known, f"{folder}/nodes")
     # the text with the smallest doc_id stands for its class; one without any comes last
     best = F.min(F.struct(F.col("least").isNull(), "least", "node")).alias("best")
     named = known.join(known.where("root IS NOT NULL").groupBy("root").agg(best), "root", "left")
-    named = named.select("node", "least", F.coalesce("best.least", "least").alias("class"), F.coalesce("links", F.lit(0)).alias("links"), F.coalesce(F.col("best.node") == F.col("node"), F.lit(True)).alias("chosen"))
-    return named.join(signed.select("node"), "node", "left_semi")
+    named = named.select("node", "least", F.coalesce("best.least", "least").alias("class"), F.coalesce(F.col("best.node") == F.col("node"), F.lit(True)).alias("chosen"))
+    named = named.join(signed.select("node"), "node", "left_semi")
+    return named.join(_links(roots, sets, threshold), "node", "left") if counted else named

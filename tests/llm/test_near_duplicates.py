@@ -36,6 +36,23 @@ def test_classes_equal_all_pairs(rows):
     assert got[0].links == 0 and max(r.links for r in got.values()) > 1
 
 
+def test_links_count_all_similar_texts(rows, monkeypatch):
+    monkeypatch.setattr("costpanel.llm.near_duplicates.TILE", 30)  # so that the large class takes several tiles
+    draw = random.Random(4)
+    texts = ["alone here"]
+    for copies in (100, 3, 2):
+        base = [f"w{draw.randrange(5000)}" for _ in range(120)]
+        for _ in range(copies):
+            copy = list(base)
+            for _ in range(draw.randrange(4)):
+                copy[draw.randrange(len(copy))] = f"w{draw.randrange(5000)}"
+            texts.append(" ".join(copy))
+    different = {t: {tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in texts}
+    want = {t: sum(t != u and len(a & b) >= 0.8 * len(a | b) for u, b in different.items()) for t, a in different.items()}
+    got = near_duplicates(rows(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert max(want.values()) > 30 and [r.links for r in sorted(got)] == [want[t] for t in texts]
+
+
 def test_one_row_of_each_class_stays(rows):
     long = " ".join(f"w{i}" for i in range(80))
     data = [
