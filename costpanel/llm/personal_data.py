@@ -2,7 +2,7 @@
 
 The patterns find e-mail addresses, IP addresses, card numbers and international phone numbers as
 usually written. People also write ``joe at example dot com`` or leave out a phone number's plus sign.
-For those, a text is cut to short regions that hold many digits or a spelled-out address. There, a
+For those, a text is cut to the regions that hold many digits or a spelled-out address. There, a
 semi-Markov random field scores whole candidate spans, and a dynamic programme over spans of bounded
 length picks boundaries and kinds together. Spans found by the patterns always stay.
 
@@ -72,7 +72,7 @@ LONGEST = 24  # tokens of a span
 
 def regions(text: str) -> Iterator[tuple[int, int]]:
     """Stretches that may hold an unusual spelling, merged where they overlap."""
-    marks = [m.span() for m in NUMERIC.finditer(text) if 7 <= len(DIGITS.findall(text, *m.span())) <= 40]
+    marks = [m.span() for m in NUMERIC.finditer(text) if len(DIGITS.findall(text, *m.span())) >= 7]
     marks += [m.span() for m in SPELLED.finditer(text)]
     start = end = -1
     for a, b in sorted(marks):
@@ -121,27 +121,19 @@ class SpanField:
     def __init__(self, weights: dict[tuple[str, str], float] | None = None):
         self.weights = weights or {}
 
-    def candidates(self, tokens: list[str]) -> dict[int, list[tuple[int, list[str]]]]:
-        """Spans by their end."""
-        found = defaultdict(list)
-        for i in range(len(tokens)):
-            for j in range(i + 2, min(len(tokens), i + LONGEST) + 1):
-                if facts := features(tokens, i, j):
-                    found[j].append((i, facts))
-        for i, t in enumerate(tokens):
-            if facts := features(tokens, i, i + 1):
-                found[i + 1].append((i, facts))
-        return found
+    def candidates(self, tokens: list[str], j: int) -> list[tuple[int, list[str]]]:
+        """Spans that end at ``j``: start and facts."""
+        return [(i, facts) for i in range(max(0, j - LONGEST), j) if (facts := features(tokens, i, j))]
 
     def score(self, kind: str, facts: list[str]) -> float:
         return sum(self.weights.get((kind, f), 0.0) for f in facts) + self.weights.get((kind, "bias"), -2.0)
 
     def best(self, tokens: list[str]) -> list[tuple[str, int, int]]:
         """The segmentation with the highest score."""
-        spans, top, back = self.candidates(tokens), [0.0], [None]
+        top, back = [0.0], [None]
         for j in range(1, len(tokens) + 1):
             value, step = top[j - 1], None
-            for i, facts in spans.get(j, ()):
+            for i, facts in self.candidates(tokens, j):
                 for kind in KINDS:
                     if (v := top[i] + self.score(kind, facts)) > value:
                         value, step = v, (kind, i, j)
@@ -156,8 +148,8 @@ class SpanField:
 
     def learn(self, tokens: list[str], gold: set[tuple[str, int, int]], rate: float) -> None:
         """One gradient step of the conditional likelihood, by forward and backward sums over segmentations."""
-        spans, n = self.candidates(tokens), len(tokens)
-        scored = [(i, j, k, facts, self.score(k, facts)) for j, some in spans.items() for i, facts in some for k in KINDS]
+        n = len(tokens)
+        scored = [(i, j, k, facts, self.score(k, facts)) for j in range(1, n + 1) for i, facts in self.candidates(tokens, j) for k in KINDS]
         by_end, by_start = defaultdict(list), defaultdict(list)
         for s in scored:
             by_end[s[1]].append(s)

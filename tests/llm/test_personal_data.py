@@ -41,6 +41,10 @@ def test_patterns_equal_plain_expressions():
     [
         ("you may phone (718) 555-0166 at any time", [("phone", "(718) 555-0166")]),
         ("ask bob at widgets dot com for it", [("email", "bob at widgets dot com")]),
+        (
+            "call (303) 555-0121 (504) 555-0137 (602) 555-0154 (713) 555-0162 (808) 555-0176 today",
+            [("phone", x) for x in ("(303) 555-0121", "(504) 555-0137", "(602) 555-0154", "(713) 555-0162", "(808) 555-0176")],
+        ),
         ("on 2019-03-04 we sold 2,345,678 of them", []),
         ("it stood at the dot", []),
     ],
