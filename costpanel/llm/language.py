@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costpanel.llm.words import FOLDED, pieces, text_bytes
@@ -21,9 +21,10 @@ from costpanel.session import new_run_dir
 from costpanel.sources.sinks import write_parquet
 
 SLOTS = 1 << 14
-TAUGHT = 20_000  # documents to learn from, about
+TAUGHT = 20_000  # documents to learn a language from, about
 TRUST = 0.25  # neighbouring trigrams overlap, so each counts as part of a fact
 STRENGTH = 5.0  # pages that a wider group's shares count as
+RESULT = "page_id long, language string, probability double, text_language string, declared string"
 
 TAGS = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^>]*>", re.DOTALL | re.IGNORECASE)
 DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]{2,3})\b", re.IGNORECASE)
@@ -41,17 +42,18 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages (each with a thousandth of the documents at least) and their log trigram shares.
+    """All languages of the documents and their log trigram shares.
 
-    A bounded sample of documents, drawn by a hash of their ids, is counted in tasks; the driver gets one
-    number per language and trigram slot.
+    A bounded sample of each language's documents, drawn by a hash of their ids, is counted in tasks; the
+    driver gets one number per language and trigram slot. A rare language is learned from all it has.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = known.groupBy("lang").count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    languages = sorted(r.lang for r in sizes.where(F.col("count") >= total / 1000).collect())
-    part = int(min(1.0, TAUGHT / max(1, total)) * (1 << 30))
-    sample = known.where(F.col("lang").isin(languages) & (F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) < part))
+    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    if not languages:
+        return [], np.zeros((0, SLOTS))
+    part = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1.0, TAUGHT / n) * (1 << 30)))])
+    sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) < part[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), SLOTS), np.int64)
@@ -101,7 +103,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     """
     languages, table = learn_languages(docs)
     if not languages:
-        return pages.sparkSession.createDataFrame([], "page_id long, language string, probability double, text_language string, declared string")
+        return pages.sparkSession.createDataFrame([], RESULT)
     seen = write_parquet(_evidence(pages, languages, table), f"{new_run_dir(pages.sparkSession, 'languages')}/evidence")
     every = range(len(languages))
 
@@ -113,25 +115,23 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     # a row per known language, "other" and "none"
     said = totals(["declared"], "c")
     over = said.agg(*[F.sum(f"c{i}").alias(f"a{i}") for i in every]).first()
-    rest = [(over[i] or 0.0) + 1.0 for i in every]
-
-    def shares(name: str, wider: list[Column]) -> list[Column]:
-        """Shares among a group's other pages, smoothed by the wider group's."""
-        others = [F.greatest(F.col(f"{name}{i}") - F.col(f"t{i}"), F.lit(0.0)) for i in every]
-        size = sum(others[1:], others[0]) + STRENGTH
-        return [(o + STRENGTH * w) / size for o, w in zip(others, wider)]
-
-    prior = shares("h", shares("d", shares("s", [F.lit(x / sum(rest)) for x in rest])))
-    # how often pages of a language declare this one; the page itself doesn't count
-    trust = [(F.greatest(F.col(f"c{i}") - F.col(f"t{i}"), F.lit(0.0)) + 0.5) / (rest[i] + 1.0) for i in every]
-    weights = [F.col(f"t{i}") * p * t for i, (p, t) in enumerate(zip(prior, trust))]
-    names = F.array(*map(F.lit, languages))
-    top = lambda c: F.element_at(names, F.array_position(c, F.array_max(c)).cast("int"))
+    rest = np.array([(over[i] or 0.0) + 1.0 for i in every])[:, None]
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(languages, pa.string())
+        for batch in batches:
+            group = lambda name: np.stack([batch.column(f"{name}{i}").to_numpy() for i in every])
+            text = group("t")
+            # shares among a group's other pages, smoothed by the wider group's
+            share = rest / rest.sum()
+            for name in "sdh":
+                others = np.maximum(group(name) - text, 0)
+                share = (others + STRENGTH * share) / (others.sum(axis=0) + STRENGTH)
+            # how often pages of a language declare this one; the page itself doesn't count
+            trust = (np.maximum(group("c") - text, 0) + 0.5) / (rest + 1)
+            weight = text * share * trust
+            columns = [names.take(pa.array(weight.argmax(axis=0))), pa.array(weight.max(axis=0) / weight.sum(axis=0)), names.take(pa.array(text.argmax(axis=0)))]
+            yield pa.RecordBatch.from_arrays([batch.column("page_id"), *columns, batch.column("declared")], ["page_id", "language", "probability", "text_language", "declared"])
+
     joined = seen.join(hosts, "host").join(F.broadcast(said), "declared")
-    return joined.withColumn("w", F.array(*weights)).select(
-        "page_id",
-        top(F.col("w")).alias("language"),
-        (F.array_max("w") / F.aggregate("w", F.lit(0.0), lambda a, b: a + b)).alias("probability"),
-        top(F.array(*[F.col(f"t{i}") for i in every])).alias("text_language"),
-        "declared",
-    )
+    return joined.mapInArrow(decide, RESULT)

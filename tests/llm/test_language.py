@@ -25,6 +25,18 @@ def test_held_out_pages(rows):
     assert all(0 < r.probability <= 1.0001 for r in got)
 
 
+def test_rare_languages_are_known(rows):
+    draw = random.Random(8)
+    # made-up words: each rare language has its own, and one document in more than 2,000
+    rare = {f"{a}{b}": ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(8)] for a in "qxyz" for b in "abcdefghijklmnopqrstuvwxyz"}
+    text = lambda words: " ".join(draw.choices(words, k=60))
+    docs = [(i, text(WORDS["en"]), "en") for i in range(2000)] + [(3000 + i, text(w), lang) for i, (lang, w) in enumerate(rare.items())]
+    pages = [(i, f"https://{lang}.example.com/", f'<html lang="{lang}">{text(w)}') for i, (lang, w) in enumerate([*rare.items(), ("en", WORDS["en"])])]
+    got = identify_languages(rows(pages, "page_id long, url string, html string"), rows(docs, "doc_id long, text string, lang string")).collect()
+    want = [*rare, "en"]
+    assert [(r.language, r.text_language, r.declared) for r in sorted(got)] == [(x, x, x) for x in want]
+
+
 def test_empty_tables(rows):
     none, pages = rows([], "doc_id long, text string, lang string"), rows([(1, "u", "h")], "page_id long, url string, html string")
     assert identify_languages(pages, none).collect() == []
