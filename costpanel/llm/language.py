@@ -27,10 +27,21 @@ STRENGTH = 5.0  # pages that a wider group's shares count as
 RESULT = "page_id long, language string, probability double, text_language string, declared string"
 
 TAGS = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[^>]*>", re.DOTALL | re.IGNORECASE)
-DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]{2,3})\b", re.IGNORECASE)
+ROOT = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<html\b(?P<facts>[^>]*)", re.DOTALL | re.IGNORECASE)
+DECLARED = re.compile(r"\blang\s*=\s*[\"']?([A-Za-z]{2,3})\b", re.IGNORECASE)
 HOST = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)")
 
 
+def declared_language(page: str, languages: list[str]) -> str:
+    """What the page's first <html> tag declares, wherever it stands; tags in comments and scripts are none."""
+    tag = next((m for m in ROOT.finditer(page) if m["facts"] is not None), None)
+    said = DECLARED.search(tag["facts"]) if tag else None
+    if not said:
+        return "none"
+    code = said[1].lower()
+    return next((x for x in (code, code[:2]) if x in languages), "other")
+
+
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Text and hashed byte trigram, case and punctuation aside, of every position."""
     data, edges = text_bytes(texts)
@@ -84,8 +95,7 @@ def _evidence(pages: DataFrame, languages: list[str], table: np.ndarray) -> Data
             places = []
             for url, page in zip(piece.column("url").to_pylist(), html, strict=True):
                 host = (m[1].lower().strip(".") if (m := HOST.match(url or "")) else "").split(".")
-                said = (m[1].lower() if (m := DECLARED.search(page[:2000])) else "")[:2]
-                places.append((".".join(host), ".".join(host[-2:]), host[-1], said if said in languages else "other" if said else "none"))
+                places.append((".".join(host), ".".join(host[-2:]), host[-1], declared_language(page, languages)))
             columns = [piece.column("page_id"), *(pa.array(x, pa.string()) for x in zip(*places))]
             yield pa.RecordBatch.from_arrays([*columns, *(pa.array(x) for x in weight / weight.sum(axis=0))], ["page_id", "host", "domain", "suffix", "declared", *shares])
 

@@ -1,6 +1,6 @@
 import random
 
-from costpanel.llm.language import identify_languages
+from costpanel.llm.language import declared_language, identify_languages
 
 WORDS = {"en": "the of and that with thing other".split(), "de": "der die und nicht über schön eine".split(), "fr": "le la très où être des une".split()}
 
@@ -37,6 +37,14 @@ def test_rare_languages_are_known(rows):
     assert [(r.language, r.text_language, r.declared) for r in sorted(got)] == [(x, x, x) for x in want]
 
 
+def test_declaration_stands_anywhere():
+    known = ["de", "en", "fil"]
+    assert declared_language("<!-- <html lang=en> " + "x" * 5000 + " -->" + " " * 5000 + '<!doctype html><HTML class=a lang="de-AT">', known) == "de"
+    assert declared_language("<script>'<html lang=en>'</script><p>", known) == "none"
+    assert [declared_language(f"<html lang={x}>", known) for x in ("fil", "eng", "sv", "")] == ["fil", "en", "other", "none"]
+    assert declared_language("<html " * 100_000, known) == "none"
+
+
 def test_empty_tables(rows):
     none, pages = rows([], "doc_id long, text string, lang string"), rows([(1, "u", "h")], "page_id long, url string, html string")
     assert identify_languages(pages, none).collect() == []
