@@ -34,12 +34,12 @@ LEAK = "item_id: long, score: double, start: long, end: long"
 class Items:
     """A block of items: their words, and seeds sorted by hash, each with its item and place there."""
 
-    ids: np.ndarray
+    ids: list[int | None]
     words: list[np.ndarray]
     seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # by length: hash, item, place
 
     @classmethod
-    def of(cls, ids: list[int], texts: list[str]) -> Items:
+    def of(cls, ids: list[int | None], texts: list[str]) -> Items:
         words = split_words(pa.array(texts, pa.string()), fold=True)
         by_length = {}
         lengths = np.minimum(words.counts, SEED_WORDS)
@@ -50,7 +50,7 @@ class Items:
             hashes = run_hashes(words.hashes, at, at + length, BASES[0])
             order = np.argsort(hashes, kind="stable")
             by_length[int(length)] = (hashes[order], owner[order], (at - words.starts[owner])[order])
-        return cls(np.array(ids, np.int64), [words.hashes[a:b] for a, b in zip(words.starts, words.starts[1:])], by_length)
+        return cls(ids, [words.hashes[a:b] for a, b in zip(words.starts, words.starts[1:])], by_length)
 
     def hits(self, words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Where seeds occur: document, first word, and the range of equal seeds."""
@@ -118,14 +118,14 @@ def leaks_in(words: Words, items: Items, least: float) -> list[list[dict]]:
             score, start, end = align(item, words.hashes[a:b])
             best = max(best, (score / (MATCH * len(item)), a + start - lo, a + end - lo), key=lambda x: x[0])
         if best[0] >= least:
-            out[doc].append({"item_id": int(items.ids[k]), "score": best[0], "start": best[1], "end": best[2]})
+            out[doc].append({"item_id": items.ids[k], "score": best[0], "start": best[1], "end": best[2]})
     return out
 
 
 def _blocks(docs: DataFrame, benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """The items that have an id and a text, in blocks of about ``block_bytes`` of text, without their common seeds."""
+    """The items that have a text, in blocks of about ``block_bytes`` of text, without their common seeds."""
     share = docs.sparkSession.sparkContext.broadcast
-    asked = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL AND item_id IS NOT NULL")
+    asked = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")
     blocks = math.ceil((asked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
@@ -176,8 +176,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, block_
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text. The score is 1 for an item that is there
     word for word, and an item counts from ``least`` on; start and end are the first and the end word of the
     passage. Words are compared without regard to ASCII case and punctuation. NULL or empty texts hold
-    nothing and items without words are held by none; repeated rows get equal leaks. A task holds one block
-    of items at a time.
+    nothing and items without words are held by none; repeated rows get equal leaks. An item without id is
+    reported with a NULL item_id. A task holds one block of items at a time.
     """
     docs = docs.select("doc_id", "text")
     found = docs.sparkSession.createDataFrame([], StructType([docs.schema["doc_id"], *StructType.fromDDL(LEAK)]))

@@ -51,6 +51,13 @@ def test_edited_copies_are_found_and_others_left(rows):
         assert sorted(r.doc_id for r in clean.collect()) == sorted({d[0] for d in docs} - {d for d, _ in got})
 
 
+def test_items_without_id_are_found(rows):
+    docs = rows([(1, "they ask which river runs through the old town today"), (2, "nothing of the kind is said here")], "doc_id long, text string")
+    items = rows([(None, "Which river runs through the old town?"), (5, "an item that no document holds")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.score) for r in find_leaks(docs, items).collect()] == [(1, None, 1.0)]
+    assert [r.doc_id for r in without_leaks(docs, items).collect()] == [2]
+
+
 def test_empty_tables(rows):
     docs, items = rows([(1, "a b c d e")], "doc_id long, text string"), rows([], "item_id long, text string")
     assert find_leaks(docs, items).collect() == []
