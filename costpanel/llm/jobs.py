@@ -14,10 +14,13 @@ from costpanel.llm.decontamination import find_leaks
 from costpanel.llm.language import identify_languages
 from costpanel.llm.mixing import mix_sources
 from costpanel.llm.near_duplicates import near_duplicates
+from costpanel.llm.packing import pack_documents
 from costpanel.llm.personal_data import find_personal_data
 from costpanel.llm.quality import score_quality, train_quality
 from costpanel.llm.repeats import remove_repeats
+from costpanel.llm.token_alignment import align_tokens
 from costpanel.llm.token_files import encode_documents
+from costpanel.llm.vector_codes import compress_vectors
 from costpanel.llm.vector_search import exact_top_k
 from costpanel.llm.warc import archive_pages
 
@@ -79,3 +82,19 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """All documents written as token records, and read back; the vocabulary lies in TOKENIZER_DIR."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return encode_documents(spark, _table(spark, folder, "documents"), path)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding, and how far it is from what the code stands for."""
+    return compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens; the vocabulary lies in TOKENIZER_DIR."""
+    return pack_documents(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in all documents; their vocabularies lie in TOKENIZER_DIR."""
+    paths = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(_table(spark, folder, "documents"), *paths)
