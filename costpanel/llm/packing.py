@@ -9,6 +9,7 @@ neither documents nor their list meet in one task.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costpanel.llm.bin_completion import Plan, complete_bins
-from costpanel.llm.words import pieces, text_bytes
+from costpanel.llm.words import distinct, pieces, text_bytes
 from costpanel.session import new_run_dir
 from costpanel.sources.sinks import write_parquet
 
@@ -35,6 +36,10 @@ KIND[[0x20, *range(0x09, 0x0E)]] = 0
 KIND[[ord("'"), ord("|")]] = 3  # 's and the like are one token, and so are special ones such as <|endoftext|>
 
 
+#: A part of ASCII letters only: one word.
+PLAIN = re.compile(rb" ?[a-z]+")
+
+
 def parts_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Pieces of text that are encoded alike alone and together, and where each text's pieces begin and end.
 
@@ -51,7 +56,7 @@ def parts_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     kind = KIND[data]
     before, after = kind[:-1], kind[1:]
     cuts = np.flatnonzero((before != after) & ((after == 0) | ((before + after == 3) & (before > 0)))) + 1
-    cuts = np.union1d(cuts, edges)
+    cuts = distinct(np.concatenate([cuts, edges]))
     bars = np.flatnonzero(data == ord("|"))
     if len(bars):
         exact = np.zeros(len(cuts) - 1, bool)
@@ -66,9 +71,14 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # plain words need neither Unicode rules nor patterns
+        self.plain = Tokenizer.from_str(tokenizer_json)
+        self.plain.normalizer, self.plain.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
+        self.ends_word = np.zeros(self.plain.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.plain.get_vocab().items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -88,13 +98,24 @@ class WordEncoder:
         if len(self.known) > CACHED_PARTS:
             self._forget()
         new = [p for p in parts if p not in self.known]
-        if new:
-            each = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.begin) - 1, len(self.begin) - 1 + len(new)), strict=True))
-            self.begin = np.concatenate([self.begin, np.cumsum([len(ids) for ids in each]) + len(self.ids)])
-            self.ids = np.concatenate([self.ids, np.array([i for ids in each for i in ids], np.uint32)])
+        plain = [p for p in new if PLAIN.fullmatch(p)]
+        if plain:
+            ids = np.array(self.plain.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)[0].ids, np.uint32)
+            self._remember(plain, ids, np.flatnonzero(self.ends_word[ids]) + 1)
+        rest = [p for p in new if p not in self.known] if len(plain) < len(new) else []
+        if rest:
+            each = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in rest], add_special_tokens=False)]
+            self._remember(rest, np.array([i for ids in each for i in ids], np.uint32), np.cumsum([len(ids) for ids in each]))
         return np.fromiter(map(self.known.__getitem__, parts), np.int64, len(parts))
 
+    def _remember(self, parts: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        """Keep the ids of new parts; each part's end at one of ``ends``."""
+        if len(parts) != len(ends):
+            raise ValueError("the tokenizer doesn't end each word with an id of its own")
+        self.known.update(zip(parts, range(len(self.begin) - 1, len(self.begin) - 1 + len(parts))))
+        self.begin = np.concatenate([self.begin, ends + len(self.ids)])
+        self.ids = np.concatenate([self.ids, ids])
+
 
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_json: str) -> WordEncoder:

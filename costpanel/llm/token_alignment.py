@@ -9,10 +9,9 @@ back to the task's texts, so what is shuffled is far less than one row per token
 from __future__ import annotations
 
 import hashlib
-import os
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costpanel.llm.skew import join_facts
-from costpanel.llm.token_files import cut_points
-from costpanel.llm.words import pieces, text_bytes
+from costpanel.llm.token_files import Encoder, cut_points
+from costpanel.llm.words import distinct, pieces, text_bytes
 from costpanel.session import new_run_dir
 from costpanel.sources.sinks import write_parquet
 
@@ -32,6 +31,8 @@ BLOCK_WORDS = 300_000
 BLOCK_BYTES = 32 << 20
 
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
+#: Links of a group beyond which equal ones are made together.
+LONG_GROUP = 4096
 ALIGNED = (
     "block long, text_key binary, n_docs long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, words binary, "
     "a array<int>, b array<int>, docs array<long>, link_starts binary, link_pairs binary, link_times binary"
@@ -45,80 +46,139 @@ def byte_values() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
-def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """How many tokens of either side end by each position where both sides end one."""
-    found, i, j = [], 0, 0
-    while i < len(a) and j < len(b):
-        if a[i] == b[j]:
-            i, j = i + 1, j + 1
-            found.append((i, j))
-        elif a[i] < b[j]:
-            i += 1
-        else:
-            j += 1
-    return found
+class Spelling:
+    """The bytes of every id of a vocabulary."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.ends = np.cumsum([0, *map(len, tokens)])
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def spell(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All bytes of the ids, and where each id ends in them."""
+        n = self.ends[ids + 1] - self.ends[ids]
+        return self.data[runs(self.ends[ids], n)], np.cumsum(n)
+
+
+def runs(starts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """starts[i], starts[i] + 1, ... n[i] numbers each, one run after another."""
+    before = np.cumsum(n) - n
+    return np.repeat(starts - before, n) + np.arange(n.sum())
+
+
+def joined(texts: pa.Array, n: np.ndarray, mark: str) -> pa.Array:
+    """Runs of n[i] texts, each joined by the mark."""
+    return pc.binary_join(pa.ListArray.from_arrays(np.append(0, np.cumsum(n)).astype(np.int32), texts), mark)
+
+
+def pair_up(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every id of a group's ``a`` with every one of its ``b``: group, a, b and how often.
+
+    Groups are runs of n_a[i] and n_b[i] ids. In a long one each distinct pair comes once, so that a run of a
+    few repeated tokens takes no square of its length.
+    """
+    group, n = np.arange(len(n_a)), n_a * n_b
+    from_a, from_b = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b
+    short = np.flatnonzero(n <= LONG_GROUP)
+    own, at = np.repeat(group[short], n[short]), runs(np.zeros(len(short), np.int64), n[short])
+    found = [(own, a[from_a[own] + at // n_b[own]], b[from_b[own] + at % n_b[own]], np.ones(len(own), np.int64))]
+    for g in np.flatnonzero(n > LONG_GROUP):
+        (x, i), (y, j) = (np.unique(v[f[g] : f[g] + m[g]], return_counts=True) for v, f, m in ((a, from_a, n_a), (b, from_b, n_b)))
+        found.append((np.full(len(x) * len(y), g), np.repeat(x, len(y)), np.tile(y, len(x)), np.outer(i, j).ravel()))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+class BlockEncoder(Encoder):
+    """Encodes by the byte-level vocabulary; strings of special tokens are plain text."""
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has; nothing is kept for the next call."""
+        self._forget()
+        ids, upto = self.encode(pa.array(words, pa.large_binary()))
+        return ids.astype(np.int64), np.diff(upto)
 
 
 class Aligner:
     """Aligns pieces of text that begin with a space, and remembers those of the current block."""
 
     def __init__(self, byte_json: str, piece_model: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
-        self.first, self.second = Tokenizer.from_str(byte_json), SentencePieceProcessor(model_proto=piece_model)
-        self.first.encode_special_tokens = True
+        self.first, self.second = BlockEncoder(byte_json), SentencePieceProcessor(model_proto=piece_model)
         value = byte_values()
-        self.first_bytes = {i: bytes(map(value.__getitem__, token)) for token, i in self.first.get_vocab().items() if all(c in value for c in token)}
         n = self.second.get_piece_size()
-        raw = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(map(self.second.id_to_piece, range(n)))]
-        self.second_bytes = dict(enumerate(raw))
+        ones = [bytes(value.get(c, 0) for c in self.first.tokenizer.id_to_token(i)) for i in range(self.first.tokenizer.get_vocab_size())]
+        others = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(map(self.second.id_to_piece, range(n)))]
+        self.first_bytes, self.second_bytes = Spelling(ones), Spelling(others)
+        self.decimal = pa.array([str(i) for i in range(max(len(ones), n))], pa.string())
         self.start_block()
 
     def start_block(self) -> None:
         self.known: dict[bytes, int] = {}
         self.size = 0
-        self.pairs: dict[tuple[int, int], int] = {}
-        self.numbers: list[tuple[int, int, int, int, bool]] = []
+        self.pairs: dict[int, int] = {}  # the number of a << 32 | b
         self.groups: list[bytes] = []
-        self.link_starts, self.link_pairs, self.link_times = [0], [], []
+        self.numbers = np.zeros((0, 5), np.int64)  # n_a, n_b, n_groups, n_links and whether the word is unchanged
+        self.link_starts, self.link_pairs, self.link_times = np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def look_up(self, words: list[bytes]) -> np.ndarray:
         """The number of each word in the block; new ones are aligned."""
         new = [w for w in words if w not in self.known]
         if new:
-            texts = [w.decode() for w in new]
-            ones = self.first.encode_batch_fast(texts, add_special_tokens=False)
-            others = self.second.encode([t[1:] for t in texts], num_threads=1)  # this one adds a space itself
-            for word, one, other in zip(new, ones, others, strict=True):
-                self.known[word] = len(self.known)
-                self.size += len(word)
-                self._align(word, one.ids, other)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            self.size += sum(map(len, new))
+            self._align(new)
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
-    def _align(self, word: bytes, a: list[int], b: list[int]) -> None:
-        parts, others = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        fits = b"".join(parts) == word == b"".join(others)
-        groups, links, at, to, total = [], Counter(), 0, 0, 0
-        ends = common_ends(np.cumsum([*map(len, parts)]).tolist(), np.cumsum([*map(len, others)]).tolist()) if fits else []
-        for i, j in ends:
-            some, same = a[at:i], b[to:j]
-            groups.append(f"{','.join(map(str, some))}|{','.join(map(str, same))}")
-            total += len(some) * len(same)
-            if len(some) == len(same) == 1:
-                links[some[0], same[0]] += 1
-            else:  # by distinct ids, so a long run of a few tokens takes no square of its length
-                same = Counter(same)
-                for x, n in Counter(some).items():
-                    for y, m in same.items():
-                        links[x, y] += n * m
-            at, to = i, j
-        self.numbers.append((len(a), len(b), len(groups), total, fits))
-        self.groups.append(";".join(groups).encode())
-        self.link_pairs.extend(self.pairs.setdefault(pair, len(self.pairs)) for pair in links)
-        self.link_times.extend(links.values())
-        self.link_starts.append(len(self.link_pairs))
+    def _align(self, words: list[bytes]) -> None:
+        a, n_a = self.first.encode_words(words)
+        others = self.second.encode([w[1:].decode() for w in words], num_threads=1)  # this one adds a space itself
+        b, n_b = np.fromiter(chain.from_iterable(others), np.int64), np.fromiter(map(len, others), np.int64, len(words))
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        fits = self._unchanged(words, size, (a, n_a, self.first_bytes), (b, n_b, self.second_bytes))
+        a, b, data = a[np.repeat(fits, n_a)], b[np.repeat(fits, n_b)], int(size[fits].sum())
+        n_a, n_b = n_a * fits, n_b * fits
+
+        # where tokens of both sides end; every word ends at such a byte
+        ends_a, ends_b = self.first_bytes.spell(a)[1], self.second_bytes.spell(b)[1]
+        both = np.zeros(data + 1, np.int8)
+        both[ends_a] += 1
+        both[ends_b] += 1
+        cuts = np.flatnonzero(both == 2)
+        in_a, in_b = (np.bincount(np.searchsorted(cuts, ends), minlength=len(cuts)) for ends in (ends_a, ends_b))
+        owner = np.searchsorted(np.cumsum(size * fits), cuts)
+        n_groups = np.bincount(owner, minlength=len(words))
+
+        written = pc.binary_join_element_wise(*(joined(self.decimal.take(pa.array(ids)), n, ",") for ids, n in ((a, in_a), (b, in_b))), "|")
+        self.groups.extend(joined(written, n_groups, ";").cast(pa.binary()).to_pylist())
+        n_links = np.bincount(owner, in_a * in_b, minlength=len(words)).astype(np.int64)
+        self.numbers = np.concatenate([self.numbers, np.stack([n_a, n_b, n_groups, n_links, fits], axis=1)])
+        self._link(len(words), owner, *pair_up(a, b, in_a, in_b))
+
+    @staticmethod
+    def _unchanged(words: list[bytes], size: np.ndarray, *sides: tuple[np.ndarray, np.ndarray, Spelling]) -> np.ndarray:
+        """Whether the ids on both sides spell each word byte by byte."""
+        text, fits = np.frombuffer(b"".join(words), np.uint8), np.ones(len(words), bool)
+        for ids, n, spelling in sides:
+            data, ends = spelling.spell(ids)
+            upto = np.append(0, ends)[np.append(0, np.cumsum(n))]
+            fits &= np.diff(upto) == size
+            same = data[runs(upto[:-1][fits], size[fits])] == text[runs((np.cumsum(size) - size)[fits], size[fits])]
+            fits[fits] = np.add.reduceat(same, np.append(0, np.cumsum(size[fits])[:-1])) == size[fits] if fits.any() else False
+        return fits
+
+    def _link(self, n_words: int, owner: np.ndarray, group: np.ndarray, a: np.ndarray, b: np.ndarray, times: np.ndarray) -> None:
+        """Keep each word's distinct pairs, and how often it links them."""
+        codes, at = np.unique(a << 32 | b, return_inverse=True)
+        number = np.fromiter((self.pairs.setdefault(c, len(self.pairs)) for c in codes.tolist()), np.int64, len(codes))
+        each, at = np.unique(owner[group] << 32 | number[at], return_inverse=True)
+        self.link_pairs = np.concatenate([self.link_pairs, each & 0xFFFFFFFF])
+        self.link_times = np.concatenate([self.link_times, np.bincount(at, times, minlength=len(each)).astype(np.int64)])
+        n = np.bincount(each >> 32, minlength=n_words)
+        self.link_starts = np.concatenate([self.link_starts, self.link_starts[-1] + np.cumsum(n)])
 
 
 @lru_cache(maxsize=1)
@@ -127,12 +187,6 @@ def aligner(byte_json: str, piece_model: bytes) -> Aligner:
     return Aligner(byte_json, piece_model)
 
 
-def spread(starts: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """starts[i], starts[i] + 1, ... n[i] numbers each, one run after another."""
-    before = np.cumsum(n) - n
-    return np.repeat(starts - before, n) + np.arange(n.sum())
-
-
 class Block:
     """The rows of one block: its texts as they come, then its vocabulary."""
 
@@ -146,11 +200,11 @@ class Block:
         string = pa.large_string()
         spaced = pc.binary_join_element_wise(pa.scalar(" ", string), rows.column("text").cast(string), pa.scalar("", string))
         data, edges = text_bytes(spaced)
-        cuts = np.union1d(cut_points(data), edges)
+        cuts = distinct(np.concatenate([cut_points(data), edges]))
         parts = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
         word = align.look_up(parts.dictionary.to_pylist())[parts.indices.to_numpy(zero_copy_only=False)]
         upto = np.searchsorted(cuts, edges)
-        numbers = np.array(align.numbers, np.int64)[word]
+        numbers = align.numbers[word]
         sums = np.add.reduceat(numbers, upto[:-1], axis=0) if len(rows) else numbers[:0]
         fits = sums[:, 4] == np.diff(upto)
         digests = [hashlib.sha256(b";".join(map(align.groups.__getitem__, word[a:b].tolist()))).hexdigest() if ok else "" for a, b, ok in zip(upto, upto[1:], fits)]
@@ -162,22 +216,22 @@ class Block:
 
     def _count(self, n_docs: np.ndarray, word: np.ndarray, upto: np.ndarray) -> None:
         """Add each text's documents to all pairs that it links."""
-        links, starts = np.array(self.align.link_pairs, np.int64), np.array(self.align.link_starts)
+        links, starts = self.align.link_pairs, self.align.link_starts
         owner = np.repeat(np.arange(len(n_docs)), np.diff(upto))
-        each = np.unique(owner * len(self.align.known) + word)
+        each = distinct(owner * len(self.align.known) + word)
         owner, word = np.divmod(each, len(self.align.known))
         n = starts[word + 1] - starts[word]
-        each = np.unique(np.repeat(owner, n) * max(1, len(self.align.pairs)) + links[spread(starts[word], n)])
+        each = distinct(np.repeat(owner, n) * max(1, len(self.align.pairs)) + links[runs(starts[word], n)])
         owner, pair = np.divmod(each, max(1, len(self.align.pairs)))
         self.docs = np.concatenate([self.docs, np.zeros(len(self.align.pairs) - len(self.docs), np.int64)])
         np.add.at(self.docs, pair, n_docs[owner])
 
     def vocabulary(self) -> pa.RecordBatch:
         """The block's pairs with their documents, and which of them each word links how often."""
-        align, whole = self.align, lambda x, t: pa.array([np.array(x, t).tobytes()], pa.binary())
-        ids = np.array(list(align.pairs) or np.zeros((0, 2)), np.int32)
-        lists = [pa.array([x], pa.list_(t)) for x, t in ((ids[:, 0], pa.int32()), (ids[:, 1], pa.int32()), (self.docs, pa.int64()))]
-        blobs = [whole(align.link_starts, np.int64), whole(align.link_pairs, np.int64), whole(align.link_times, np.int64)]
+        align = self.align
+        pairs = np.fromiter(align.pairs, np.int64, len(align.pairs))
+        lists = [pa.array([x], pa.list_(t)) for x, t in ((pairs >> 32, pa.int32()), (pairs & 0xFFFFFFFF, pa.int32()), (self.docs, pa.int64()))]
+        blobs = [pa.array([x.tobytes()], pa.binary()) for x in (align.link_starts, align.link_pairs, align.link_times)]
         return self._rows([pa.array([self.number]), *[None] * 8, *lists, *blobs])
 
     @staticmethod

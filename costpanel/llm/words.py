@@ -53,6 +53,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values. NumPy's own function hashes whole numbers, which takes far longer."""
+    values = np.sort(values, kind="stable")
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 _POWERS: dict[np.uint64, np.ndarray] = {}
 
 
