@@ -96,8 +96,8 @@ class BlockEncoder(Encoder):
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and how many each has; nothing is kept for the next call."""
-        self._forget()
         ids, upto = self.encode(pa.array(words, pa.large_binary()))
+        self._forget()
         return ids.astype(np.int64), np.diff(upto)
 
 
@@ -231,7 +231,7 @@ class Block:
         align = self.align
         pairs = np.fromiter(align.pairs, np.int64, len(align.pairs))
         lists = [pa.array([x], pa.list_(t)) for x, t in ((pairs >> 32, pa.int32()), (pairs & 0xFFFFFFFF, pa.int32()), (self.docs, pa.int64()))]
-        blobs = [pa.array([x.tobytes()], pa.binary()) for x in (align.link_starts, align.link_pairs, align.link_times)]
+        blobs = [pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (align.link_starts, align.link_pairs, align.link_times)]
         return self._rows([pa.array([self.number]), *[None] * 8, *lists, *blobs])
 
     @staticmethod
@@ -257,6 +257,7 @@ def align_texts(texts: DataFrame, byte_json: str, piece_model: bytes, block_word
                 number, block = number + 1, None
         if block:
             yield block.vocabulary()
+            block.align.start_block()  # the worker lives on
 
     return texts.mapInArrow(align, ALIGNED)
 
@@ -280,7 +281,7 @@ def _measure(aligned: DataFrame, counts: DataFrame) -> DataFrame:
                 if kind == 0:
                     held.append([rows.column(c).to_numpy(zero_copy_only=False) for c in ("count", "best")])
                 elif kind == 1:
-                    starts, pairs, times = (np.frombuffer(rows.column(c)[0].as_py(), np.int64) for c in blobs)
+                    starts, pairs, times = (np.frombuffer(rows.column(c)[0].as_py(), np.int32) for c in blobs)
                     count, best = (np.concatenate(x) for x in zip(*held)) if held else (np.zeros(0, np.int64),) * 2
                     upto = [np.concatenate([[0], np.cumsum(x)])[starts] for x in (times * best[pairs], times * count[pairs])]
                     held, of_word = [], np.stack([np.diff(x) for x in upto], axis=1).astype(np.int64)
