@@ -26,6 +26,7 @@ TREES = 32
 DEPTH = 10  # bytes of a tree
 TILE = 500  # texts on either side of a tile
 TILE_GRAMS = 1 << 19  # n-grams on either side of a tile that counts links
+PIECE = 512 << 10  # bytes of text hashed at once; hashing takes about a hundred times as much memory
 NO_ID = (1 << 63) - 1  # stands for a NULL doc_id
 HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -54,7 +55,7 @@ def _sign(texts: DataFrame, size: int) -> DataFrame:
     """node, signature of every text that has a word."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE):
             own, found = signatures(*grams(split_words(piece.column("text")), size, BASES[0]))
             rows = pa.array([x.tobytes() for x in found], pa.binary())
             yield pa.RecordBatch.from_arrays([piece.column("node").take(pa.array(own)), rows], ["node", "signature"])
@@ -112,7 +113,7 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
     """node, grams (distinct n-gram hashes)."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE):
             sets = [s.view(np.int64) for s in gram_sets(split_words(piece.column("text")), size)]
             yield pa.RecordBatch.from_arrays([piece.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "grams"])
 
@@ -146,9 +147,10 @@ def partners(grams: np.ndarray, sizes: np.ndarray, side: np.ndarray, threshold:
         shared += has[ones] @ has[others].T
     alike = shared / (sizes[ones, None] + sizes[others] - shared) >= threshold
     found = np.zeros(len(sizes), np.int64)
-    found[ones] = alike.sum(axis=1)
     if (side == 2).any():
-        return found - 1  # each is similar to itself
+        np.fill_diagonal(alike, False)  # no set is its own partner
+        return alike.sum(axis=1)
+    found[ones] = alike.sum(axis=1)
     found[others] = alike.sum(axis=0)
     return found
 

@@ -23,6 +23,7 @@ LABELLED = 8000  # labelled documents to learn from, about
 UNLABELLED = 4000  # documents for the exchange of labels, about
 SLOTS = 1 << 18  # of hashed words
 RARE = 5
+PIECE = 1 << 20  # bytes of text described at once
 ROUNDS = 2
 SURE = 0.97
 
@@ -186,7 +187,7 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     rows = known.union(_share(docs, UNLABELLED).select(*fields, F.lit(-1)))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE):
             text, metadata = text_features(piece.column("text")), metadata_features(piece)
             cut = lambda x: np.split(x.slot.astype(np.int32), np.searchsorted(x.row, np.arange(1, len(x.dense))))
             yield pa.RecordBatch.from_arrays(
@@ -195,9 +196,11 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
             )
 
     found = rows.mapInArrow(describe, "text array<int>, metadata array<int>, dense array<double>, good int").toArrow().combine_chunks()
+    if not len(found):
+        return None
     # tasks end in any order; sorted by content, the same documents are kept aside on every run
     dense = np.array(found["dense"].to_pylist()).reshape(len(found), -1)
-    order = np.lexsort([*dense.T, found["good"].to_numpy()]) if len(found) else np.zeros(0, np.int64)
+    order = np.lexsort([*dense.T, found["good"].to_numpy()])
     found, dense = found.take(pa.array(order)), dense[order]
     label = found["good"].to_numpy()
     if not {0, 1} <= set(label.tolist()) or min((label == 0).sum(), (label == 1).sum()) < 5:
@@ -220,7 +223,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE):
             good = shared.value.scores(piece) if shared.value else [None] * piece.num_rows
             yield pa.RecordBatch.from_arrays([piece.column("row"), pa.array(good, pa.float64())], ["row", "good"])
 

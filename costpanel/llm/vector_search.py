@@ -58,13 +58,15 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, levels: int
 
     Both tables have vec_id and embedding; a vector doesn't count for the query of its own id. Ties go
     to the smaller vec_id. Rows whose vector is NULL or has a NULL or non-finite component take no part,
-    and a query meets vectors of its own length only. Scores beyond 64 bits are cut to the largest long.
+    and a query meets vectors of its own length only. Of queries with one id, the one with the greatest vector
+    asks; repeated vectors may each be found. Scores beyond 64 bits are cut to the largest long.
 
     Vectors are dealt to shards by a hash of their id, and each shard's task multiplies it with the
     queries tile by tile, keeping k per query. So a task holds one shard and one tile, and what the
     merge gets is k rows per query and shard. A shard's lists are merged in groups first, then at last.
     """
-    vectors, queries = valid_vectors(vectors), valid_vectors(queries)
+    vectors = valid_vectors(vectors)
+    queries = valid_vectors(queries).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(vectors.count() / SHARD_ROWS), 4 * cores)
     dealt = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("kind"), "vec_id", "embedding")

@@ -43,7 +43,7 @@ def test_links_count_all_similar_texts(rows, monkeypatch):
     for copies in (100, 3, 2):
         base = [f"w{draw.randrange(5000)}" for _ in range(120)]
         for _ in range(copies):
-            copy = list(base)
+            copy = base[: draw.randrange(85, 121)]  # so that some texts of a class are unlike
             for _ in range(draw.randrange(4)):
                 copy[draw.randrange(len(copy))] = f"w{draw.randrange(5000)}"
             texts.append(" ".join(copy))

@@ -37,3 +37,4 @@ def test_nulls_and_missing_labels(rows):
     assert train_quality(odd, rows([], "doc_id long, quality int, toxic int")) is None
     assert [r.good for r in score_quality(odd, None).collect()] == [None] * 3
     assert score_quality(odd.limit(0), model).collect() == []
+    assert train_quality(odd.limit(0), rows([(1, 1, 0)], "doc_id long, quality int, toxic int")) is None

@@ -7,7 +7,7 @@ from costpanel.llm.vector_search import exact_top_k
 
 def test_equals_brute_force(rows):
     rng = np.random.default_rng(3)
-    data = [(i * 7 % 301, [float(np.float32(x)) for x in rng.normal(size=6)]) for i in range(300)]
+    data = [(i, [float(np.float32(x)) for x in rng.normal(size=6)]) for i in range(300)]
     same = data[5][1]
     data += [(1000 + i, same) for i in range(40)]
     data += [(2000, None), (2001, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (2002, [math.nan] * 6), (2003, [math.inf] * 6), (2004, [1e17] * 6), (2005, [1.0, 2.0])]
@@ -27,3 +27,10 @@ def test_few_and_no_candidates(rows):
     assert [tuple(r) for r in exact_top_k(two, two.where("vec_id = 0")).collect()] == [(0, 1, 1, 256 * 512)]
     none = rows([], schema)
     assert exact_top_k(none, none).collect() == []
+
+
+def test_repeated_ids(rows):
+    data = [(50, [1.0, 0.0]), (50, [1.0, 0.0]), (50, [0.5, 3.0]), (1, [1.0, 1.0]), (2, [2.0, 0.0]), (2, [2.0, 0.0])]
+    table = rows(data, "vec_id long, embedding array<double>")
+    got = exact_top_k(table, table.where("vec_id = 50")).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in got) == [(1, 2, 131072), (2, 2, 131072), (3, 1, 65536)]
