@@ -13,6 +13,7 @@ from costpanel import presets
 from costpanel.estimators.linear import SingularDesign
 from costpanel.estimators.logit import propensity_scores as fit_scores
 from costpanel.estimators.matching import EmptyArm, match_ate, matched_potential_outcomes as matched_outcomes
+from costpanel.estimators.nearest import matched_controls
 from costpanel.estimators.regression import interacted_ols
 from costpanel.estimators.stratified import stratified_difference
 from costpanel.estimators.weighting import add_ipw, weighted_mean_difference, weighted_regression
@@ -235,3 +236,15 @@ def penalty_effect_within_hospitals(spark: SparkSession, input_dir: str) -> Data
     first, last = presets.PANEL_YEARS
     found = within_effect(shared_workspace(spark, input_dir).screened(), Y, D, "provider_number", "year", list(range(first, last + 1)))
     return _one_row(spark, found, EFFECT_SCHEMA + ", hospitals bigint")
+
+
+def matched_control_hospitals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every penalised hospital-year, the unpenalised hospitals of that year most alike in size and payer mix.
+
+    A row per pair, with both prices. Hospitals without discharges or bed count take no part.
+    """
+    share = lambda part: F.when(F.col("tot_discharges") != 0, F.col(part) / F.col("tot_discharges"))
+    rows = shared_workspace(spark, input_dir).screened()
+    rows = rows.withColumns({"mcare_share": share("mcare_discharges"), "mcaid_share": share("mcaid_discharges")})
+    pairs = matched_controls(rows, D, "year", ["beds", "mcare_share", "mcaid_share"], ["provider_number", Y])
+    return pairs.select("provider_number", "year", Y, "control_provider_number", f"control_{Y}", "distance", "weight")
