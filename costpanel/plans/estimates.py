@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costpanel import presets
+from costpanel.estimators.categories import effect_given_categories
 from costpanel.estimators.linear import SingularDesign
 from costpanel.estimators.logit import propensity_scores as fit_scores
 from costpanel.estimators.matching import EmptyArm, match_ate, matched_potential_outcomes as matched_outcomes
@@ -208,10 +209,8 @@ def matched_potential_outcomes(spark: SparkSession, input_dir: str) -> DataFrame
     return _one_row(spark, (r.mean_treated, r.mean_control, r.ate, r.n), schema)
 
 
-def penalty_effect_table(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The comparison table: INV and MAH matching, IPW regression and interacted OLS; written out."""
-    ws = shared_workspace(spark, input_dir)
-    s = ws.sample()
+def effects_compared(s: DataFrame) -> DataFrame:
+    """The effect in a sample by two ways of matching, weighted regression and interacted regression."""
     n = s.count()
     rows = []
     for label, metric in (("INV", "inverse_variance"), ("MAH", "mahalanobis")):
@@ -227,8 +226,13 @@ def penalty_effect_table(spark: SparkSession, input_dir: str) -> DataFrame:
             rows.append((label, fit.coef(D), fit.se(D), n))
         except SingularDesign:
             rows.append((label, None, None, n))
-    table = spark.createDataFrame(rows, "estimator string, ate double, std_error double, n bigint")
-    return write_parquet(table, ws.new_path("penalty_effect_table"))
+    return s.sparkSession.createDataFrame(rows, "estimator string, ate double, std_error double, n bigint")
+
+
+def penalty_effect_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The comparison table: INV and MAH matching, IPW regression and interacted OLS; written out."""
+    ws = shared_workspace(spark, input_dir)
+    return write_parquet(effects_compared(ws.sample()), ws.new_path("penalty_effect_table"))
 
 
 def penalty_effect_within_hospitals(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -248,3 +252,21 @@ def matched_control_hospitals(spark: SparkSession, input_dir: str) -> DataFrame:
     rows = rows.withColumns({"mcare_share": share("mcare_discharges"), "mcaid_share": share("mcaid_discharges")})
     pairs = matched_controls(rows, D, "year", ["beds", "mcare_share", "mcaid_share"], ["provider_number", Y])
     return pairs.select("provider_number", "year", Y, "control_provider_number", f"control_{Y}", "distance", "weight")
+
+
+def penalty_effect_by_covariates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The penalty's effect in 2012, holding constant nothing, bed size, then ownership and state as well.
+
+    A hospital's ownership is that on its last report of the year. States are told apart without regard to
+    case and surrounding blanks.
+    """
+    ws = shared_workspace(spark, input_dir)
+    last = F.max(F.struct("fy_end", "form_version", F.col("report").alias("rpt_rec_num"))).alias("last")
+    reports = ws.harmonized().where(F.col("fyear") == presets.SAMPLE_YEAR).groupBy("provider_number").agg(last).select("provider_number", "last.*")
+    owners = ws.table("report_index").groupBy("form_version", "rpt_rec_num").agg(F.first("prvdr_ctrl_type_cd").alias("ownership"))
+    owners = reports.join(owners, ["form_version", "rpt_rec_num"]).select("provider_number", "ownership")
+    rows = ws.sample().join(owners, "provider_number", "left").withColumn("state", F.lower(F.regexp_replace("state", r"^\s+|\s+$", "")))
+    rows = write_parquet(rows.select(Y, D, "bed_quart", "ownership", "state"), ws.new_path("sample_with_owners"))
+    held = {"none": [], "beds": ["bed_quart"], "beds, ownership": ["bed_quart", "ownership"], "beds, ownership, state": ["bed_quart", "ownership", "state"]}
+    found = [(name, *effect_given_categories(rows, Y, D, categories)) for name, categories in held.items()]
+    return spark.createDataFrame(found, "covariates string, ate double, std_error double, parameters bigint, n bigint")

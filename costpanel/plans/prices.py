@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from costpanel import presets
 from costpanel.operators import summaries
 from costpanel.operators.pricing import screen_drop_counts, trim_by_group
-from costpanel.plans.workspace import shared_workspace
+from costpanel.plans.workspace import Workspace, shared_workspace
 
 
 def _panel_window(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -44,8 +44,13 @@ def charge_trim_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def trimmed_log_charges(spark: SparkSession, input_dir: str) -> DataFrame:
     """Panel rows with charges strictly inside their year's 1st-99th percentile band, with log charges."""
-    panel = _panel_window(spark, input_dir)
-    trimmed = trim_by_group(panel, "tot_charges", ["year"], bounds=shared_workspace(spark, input_dir).charge_bounds())
+    return log_charges(shared_workspace(spark, input_dir))
+
+
+def log_charges(ws: Workspace) -> DataFrame:
+    """Charges inside their year's percentile band, and their logarithm, from a workspace's panel."""
+    panel = ws.panel().where(F.col("year").between(*presets.PANEL_YEARS))
+    trimmed = trim_by_group(panel, "tot_charges", ["year"], bounds=ws.charge_bounds())
     return trimmed.select("provider_number", "year", "tot_charges", F.ln("tot_charges").alias("log_charge"))
 
 

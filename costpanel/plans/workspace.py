@@ -35,16 +35,19 @@ from costpanel.sources.tables import read_table
 class Workspace:
     """Lazily built, stored stage tables over one folder of raw tables."""
 
-    def __init__(self, spark: SparkSession, input_dir: str, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, input_dir: str, out_dir: str | None = None, tables: dict[str, DataFrame] | None = None, stages: dict[tuple, DataFrame] | None = None):
+        """``tables`` stand in for raw tables of ``input_dir``, ``stages`` for stages that would be built from them."""
         self.spark = spark
         self.input_dir = input_dir.rstrip("/")
+        self.tables = tables or {}
         self.out_dir = (out_dir or new_run_dir(spark, "stages")).rstrip("/")
-        self._stages: dict[tuple, DataFrame] = {}
+        self._stages: dict[tuple, DataFrame] = dict(stages or {})
         self._lock = threading.RLock()
 
     # raw inputs
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.input_dir, name)
+        known = self.tables.get(name)
+        return read_table(self.spark, self.input_dir, name) if known is None else known
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"

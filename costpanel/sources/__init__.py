@@ -1,7 +1,8 @@
 """Sources and sinks: declared-schema table readers, raw yearly CSV readers, stage writers."""
 
-from costpanel.sources.raw_files import read_raw_cells, read_raw_report_index, yearly_paths
-from costpanel.sources.sinks import write_csv, write_parquet
+from costpanel.sources.csv_files import read_csv, write_csv
+from costpanel.sources.raw_files import published_tables, read_raw_cells, read_raw_report_index
+from costpanel.sources.sinks import write_parquet
 from costpanel.sources.tables import (
     CELL_SCHEMA,
     FIELD_MAP_SCHEMA,
@@ -16,7 +17,9 @@ __all__ = [
     "CELL_SCHEMA",
     "FIELD_MAP_SCHEMA",
     "REPORT_INDEX_SCHEMA",
+    "published_tables",
     "read_cells",
+    "read_csv",
     "read_field_map",
     "read_raw_cells",
     "read_raw_report_index",
@@ -24,5 +27,4 @@ __all__ = [
     "read_table",
     "write_csv",
     "write_parquet",
-    "yearly_paths",
 ]
