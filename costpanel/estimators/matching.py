@@ -30,6 +30,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from costpanel.estimators.cells import MAX_CELLS, Cells, TooManyCells, collect_cells, covariate_moments
+from costpanel.estimators.row_matching import first_match_outcomes, match_rows
 
 METRICS = ("inverse_variance", "mahalanobis")
 
@@ -146,8 +147,20 @@ def match_ate(
     bias_adjust: bool = False,
     se: str = "pooled",
 ) -> MatchResult:
-    """Matching estimate of the ATE of ``d`` on ``y`` with discrete covariates ``x``."""
-    return match_cells(collect_cells(df, y, d, x), metric, bias_adjust, se)
+    """Matching estimate of the ATE of ``d`` on ``y`` with covariates ``x``.
+
+    Rows that share few covariate patterns are summed up by pattern; otherwise each row is matched on its own.
+    """
+    if metric not in METRICS:
+        raise ValueError(f"metric must be one of {METRICS}")
+    try:
+        cells = collect_cells(df, y, d, x)
+    except TooManyCells:
+        found = match_rows(df, y, d, x, metric, bias_adjust, se)
+        if found is None:
+            raise EmptyArm("one treatment arm is empty; matching needs both arms") from None
+        return MatchResult(*found)
+    return match_cells(cells, metric, bias_adjust, se)
 
 
 @dataclass
@@ -165,7 +178,13 @@ def matched_potential_outcomes(df: DataFrame, y: str, d: str, x: list[str], key:
     outcome of one nearest opposite row, the one with the smallest ``key`` among
     all rows at the minimum distance.
     """
-    cells = collect_cells(df, y, d, x, key)
+    try:
+        cells = collect_cells(df, y, d, x, key)
+    except TooManyCells:
+        found = first_match_outcomes(df, y, d, x, key, metric)
+        if found is None:
+            raise EmptyArm("one treatment arm is empty; matching needs both arms") from None
+        return PotentialOutcomes(found[0], found[1], found[0] - found[1], found[2])
     key_order = _first_key_order(df, y, d, x, key)
     V = metric_matrix(cells, metric)
     nearest = nearest_cells(cells, V)

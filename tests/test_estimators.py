@@ -136,19 +136,65 @@ def test_regressions_against_numpy(spark):
         assert fit.coef("d") == pytest.approx(beta[1]) and fit.se("d") == pytest.approx(std[1])
 
 
-def test_continuous_covariates_are_refused_not_paired(spark):
-    from pyspark.sql import functions as F
+@pytest.fixture(scope="module")
+def continuous(spark):
+    """Made-up hospitals whose size and payer mix bear on penalty and price; some rows repeat."""
+    rng, rows = np.random.default_rng(5), []
+    for i in range(240):
+        x = [float(rng.normal(200, 80)), float(rng.random()), float(rng.integers(0, 3))]
+        d = int(rng.random() < 1 / (1 + np.exp(-(x[0] - 200) / 60 + x[1])))
+        rows.append((f"h{i:03d}", d, float(5000 + 10 * x[0] - 800 * d + rng.normal() * 300), *x))
+    rows += rows[:9]
+    df = spark.createDataFrame([*rows, ("none", 1, 1.0, None, 0.5, 1.0)], "id string, d int, y double, a double, b double, c double").repartition(4)
+    d, y, X = (np.array([r[i] for r in rows], float) for i in (1, 2, slice(3, 6)))
+    return df, y, d.astype(int), X, [r[0] for r in rows]
 
-    from costpanel.estimators.cells import MAX_CELLS, TooManyCells
-
-    # A continuous covariate: every row its own cell, more cells than may be collected.
-    rows = spark.range(MAX_CELLS + 10).select(
-        F.col("id").cast("string").alias("provider_number"),
-        (F.col("id") % 2).cast("int").alias("penalty"),
-        (F.col("id") * 1.5).alias("price"),
-        (F.col("id") / 7.0).alias("beds"),
-    )
-    with pytest.raises(TooManyCells):
-        match_ate(rows, "price", "penalty", ["beds"], metric="mahalanobis")
-    with pytest.raises(TooManyCells):
-        matched_potential_outcomes(rows, "price", "penalty", ["beds"], ["provider_number"])
+
+@pytest.mark.parametrize("metric", ["inverse_variance", "mahalanobis"])
+@pytest.mark.parametrize("options", [{}, {"se": "per_arm"}, {"bias_adjust": True}, {"bias_adjust": True, "se": "per_arm"}])
+def test_matching_on_continuous_covariates(continuous, monkeypatch, metric, options):
+    monkeypatch.setattr("costpanel.estimators.cells.MAX_CELLS", 50)  # more patterns than are summed up
+    df, y, d, X, _ = continuous
+    got = match_ate(df, "y", "d", ["a", "b", "c"], metric=metric, **options)
+    want = bf.match(y, d, X, kind=metric, **options)
+    assert (got.ate, got.std_error, got.n) == pytest.approx((*want[:2], len(y)), rel=1e-6)
+
+
+def test_first_matches_on_continuous_covariates(continuous, monkeypatch):
+    monkeypatch.setattr("costpanel.estimators.cells.MAX_CELLS", 50)
+    df, y, d, X, ids = continuous
+    got = matched_potential_outcomes(df, "y", "d", ["a", "b", "c"], ["id", "y"])
+    near = bf.nearest(X, d, bf.metric(X, "mahalanobis"))
+    other = np.array([y[min(j, key=lambda k: (ids[k], y[k]))] for j in near])
+    assert got.mean_treated == pytest.approx(np.where(d == 1, y, other).mean()) and got.mean_control == pytest.approx(np.where(d == 0, y, other).mean())
+
+
+@pytest.mark.parametrize("l2", [0.0, 1.0])
+def test_logit_on_continuous_covariates(continuous, l2):
+    df, _, d, X, ids = continuous
+    got = {r.id: r.ps for r in propensity_scores(df, "d", ["a", "b", "c"], l2=l2).collect()}
+    z, b = np.column_stack([np.ones(len(d)), X]), np.zeros(4)
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-z @ b))
+        pen = np.array([0, l2, l2, l2])
+        b = b + np.linalg.solve((z * (p * (1 - p))[:, None]).T @ z + np.diag(pen), z.T @ (d - p) - pen * b)
+    assert got.pop("none") is None
+    assert [got[i] for i in ids] == pytest.approx((1 / (1 + np.exp(-z @ b))).tolist(), rel=1e-7)
+
+
+def test_separated_rows_need_a_penalty(spark):
+    from costpanel.estimators.logit import SeparatedData
+
+    df = spark.createDataFrame([(i / 7, int(i > 20)) for i in range(50)], "a double, d int")
+    with pytest.raises(SeparatedData):
+        propensity_scores(df, "d", ["a"])
+    assert all(0 < r.ps < 1 for r in propensity_scores(df, "d", ["a"], l2=1.0).collect())
+
+
+def test_an_empty_arm_has_no_match(spark):
+    from costpanel.estimators.cells import MAX_CELLS
+    from costpanel.estimators.matching import EmptyArm
+
+    rows = spark.range(MAX_CELLS + 10).selectExpr("id / 7D AS a", "1 AS d", "1.5D AS y")
+    with pytest.raises(EmptyArm):
+        match_ate(rows, "y", "d", ["a"])
