@@ -7,6 +7,7 @@ only a ``local`` master gets a fresh folder of its own when it is unset.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -65,6 +66,16 @@ def new_run_dir(spark: SparkSession, label: str = "run") -> str:
     return f"{stage_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def state_folder(spark: SparkSession, job: str, input_dir: str) -> str:
+    """The folder where a job keeps what it must find again when it next runs over the same input.
+
+    It lies in the configured shared folder itself, not in the part of it that ends with the session.
+    """
+    conf = spark.sparkContext.getConf()
+    base = spark.conf.get(STAGE_DIR_CONF, None) or conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/{job}-{hashlib.sha256(input_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the caller created earlier in the same run.
 

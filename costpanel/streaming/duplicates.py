@@ -3,7 +3,7 @@
 The stream de-duplicates reports on (form_version, report) in checkpointed
 state, so repeated rows and replays after a restart count once, then counts
 reports per (fiscal year, hospital) in a streaming aggregate. Changed counts
-are recorded per key in a keyed version log; the per-year summary is a small
+replace the old ones in a table that the stream keeps current; the per-year summary is a small
 batch aggregate over the current counts. Only fiscal years of interest enter
 the state, so it holds one entry per report and per hospital-year in range.
 """
@@ -17,7 +17,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from costpanel import presets
 from costpanel.functions.parsing import parse_mdy_date
 from costpanel.sources.tables import REPORT_INDEX_SCHEMA
-from costpanel.streaming.keyed_log import append_version, compact, current_rows
+from costpanel.streaming.filings import run_to_end
+from costpanel.streaming.upserts import current_rows, upsert
 
 COUNT_SCHEMA = StructType(
     [StructField("fyear", IntegerType()), StructField("prvdr_num", StringType()), StructField("n", LongType())]
@@ -51,28 +52,15 @@ class DuplicateFilingCounter:
         return unique.groupBy("fyear", "prvdr_num").agg(F.count(F.lit(1)).alias("n"))
 
     def _record(self, batch: DataFrame, batch_id: int) -> None:
-        append_version(batch, batch.select("fyear", "prvdr_num"), ["fyear", "prvdr_num"], f"{self.state_dir}/counts_log", batch_id)
+        upsert(batch, batch.select("fyear", "prvdr_num"), ["fyear", "prvdr_num"], f"{self.state_dir}/counts", batch_id)
 
-    def run_available(self, timeout_seconds: float | None = None) -> None:
-        query = (
-            self.counts_stream()
-            .writeStream.outputMode("update")
-            .foreachBatch(self._record)
-            .option("checkpointLocation", f"{self.state_dir}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination(timeout_seconds)
-        if query.isActive:
-            query.stop()
-
-    def compact(self) -> None:
-        """Snapshot the current counts, so later reads skip the versions so far."""
-        compact(self.spark, f"{self.state_dir}/counts_log", ["fyear", "prvdr_num"], COUNT_SCHEMA)
+    def run_available(self) -> int:
+        """Count the reports of every file that is new since the last call; returns how many rows were read."""
+        return run_to_end(self.counts_stream().writeStream.outputMode("update").foreachBatch(self._record), f"{self.state_dir}/checkpoint")
 
     def summary(self) -> DataFrame:
         """Per fiscal year: hospitals with more than one report, and their reports."""
-        counts = current_rows(self.spark, f"{self.state_dir}/counts_log", ["fyear", "prvdr_num"], COUNT_SCHEMA)
+        counts = current_rows(self.spark, f"{self.state_dir}/counts", ["fyear", "prvdr_num"], COUNT_SCHEMA)
         return counts.groupBy("fyear").agg(
             F.count_if(F.col("n") > 1).alias("hospitals"),
             F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("bigint").alias("reports"),

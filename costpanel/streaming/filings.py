@@ -8,7 +8,7 @@ split across batches. One Structured Streaming query reads all three sources
    append-only raw stores (one folder per batch id, overwritten on replay);
 2. finds the reports the batch touched (new index rows or new cells);
 3. re-extracts only those reports from the stores and records their complete
-   wide rows as a new version in a keyed log (see :mod:`costpanel.streaming.keyed_log`);
+   wide rows (see :mod:`costpanel.streaming.upserts`);
 4. optionally finds the hospital-years those reports belong to and
    re-consolidates only those, recording the panel rows per hospital-year.
 
@@ -21,7 +21,7 @@ its own work folder when it is done.
 The query checkpoint records which files were processed, so a stop and restart
 neither loses nor repeats input; every write is keyed by the batch id, so a
 replayed batch rewrites the same folders. Reports whose index row has not
-arrived have no rows yet; late cells re-version the rows of reports already
+arrived have no rows yet; late cells replace the rows of reports already
 written.
 """
 
@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from costpanel import presets
@@ -39,7 +40,7 @@ from costpanel.operators.extract import COORDINATE, REPORT_KEY, coordinate_filte
 from costpanel.operators.harmonize import harmonize, pad_columns
 from costpanel.session import remove_own_folder
 from costpanel.sources.tables import CELL_SCHEMA, REPORT_INDEX_SCHEMA
-from costpanel.streaming.keyed_log import SNAPSHOTS, UPTO, VERSION, append_version, compact, current_rows, latest_snapshot
+from costpanel.streaming.upserts import BATCH, current_rows, read_batches, upsert, write_batch
 
 _INDEX_TEXT = [f.name for f in REPORT_INDEX_SCHEMA.fields if f.name not in ("rpt_rec_num", "form_version", "file_year")]
 _CELL_TEXT = ["wksht_cd", "line_num", "clmn_num", "itm_val_num"]
@@ -82,6 +83,13 @@ def _panel_schema() -> StructType:
 PANEL_SCHEMA = _panel_schema()
 
 
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> int:
+    """Run a stream over all input that its checkpoint doesn't know yet; returns how many rows were read, each as often as it was."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return sum(step["numInputRows"] for step in query.recentProgress)
+
+
 class FilingStream:
     """Incremental extraction (and optionally consolidation) of arriving filing files."""
 
@@ -131,71 +139,23 @@ class FilingStream:
 
     # stores
     def _store(self, name: str, schema: StructType) -> DataFrame:
-        """All rows stored so far: the latest snapshot (if any) plus every later batch folder."""
-        path = self._dir(name)
-        upto = latest_snapshot(self.spark, path)
-        full = StructType(list(schema.fields) + [StructField(VERSION, LongType())])
-        try:
-            later = self.spark.read.schema(full).parquet(path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            later = None
-        if later is not None and upto is not None:
-            # A filter on the partition column: covered batch folders are never opened.
-            later = later.where(F.col(VERSION) > upto)
-        parts = [] if later is None else [later.drop(VERSION)]
-        if upto is not None:
-            parts.insert(0, self.spark.read.schema(schema).parquet(f"{path}/{SNAPSHOTS}/{UPTO}={upto}"))
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def _compact_store(self, name: str, schema: StructType) -> None:
-        """Rewrite a store's batch folders so far as one snapshot (fewer, larger files to list and read)."""
-        path = self._dir(name)
-        full = StructType(list(schema.fields) + [StructField(VERSION, LongType())])
-        try:
-            upto = self.spark.read.schema(full).parquet(path).agg(F.max(VERSION)).first()[0]
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return
-            raise
-        if upto is None or upto == latest_snapshot(self.spark, path):
-            return
-        # Only batches up to ``upto`` go in, even if another batch lands meanwhile.
-        self._covered(name, schema, upto).write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/{UPTO}={upto}")
-
-    def _covered(self, name: str, schema: StructType, upto: int) -> DataFrame:
-        """Rows of the latest snapshot plus batch folders up to ``upto``."""
-        path = self._dir(name)
-        prev = latest_snapshot(self.spark, path)
-        full = StructType(list(schema.fields) + [StructField(VERSION, LongType())])
-        batches = self.spark.read.schema(full).parquet(path).where(F.col(VERSION) <= upto)
-        if prev is not None:
-            batches = batches.where(F.col(VERSION) > prev)
-        rows = batches.drop(VERSION)
-        if prev is not None:
-            rows = self.spark.read.schema(schema).parquet(f"{path}/{SNAPSHOTS}/{UPTO}={prev}").unionByName(rows)
-        return rows
+        """All rows stored so far."""
+        return read_batches(self.spark, self._dir(name), schema).drop(BATCH)
 
     def _cell_store_schema(self) -> StructType:
         return StructType(list(CELL_SCHEMA.fields) + [StructField("kind", StringType())])
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        work = self._dir(f"batch_work/{VERSION}={batch_id}")
-        index_dir = f"{self._dir('index_store')}/{VERSION}={batch_id}"
-        cell_dir = f"{self._dir('cell_store')}/{VERSION}={batch_id}"
+        work = self._dir(f"batch_work/{BATCH}={batch_id}")
+        index_dir, cell_dir = (f"{self._dir(name)}/{BATCH}={batch_id}" for name in ("index_store", "cell_store"))
         # The batch is a union of the three sources with a constant kind per
         # branch, so each filter below reads only its own source.
-        batch.where(F.col("kind") == "index").select(*[f.name for f in REPORT_INDEX_SCHEMA.fields]).write.mode(
-            "overwrite"
-        ).parquet(index_dir)
+        write_batch(batch.where(F.col("kind") == "index").select(*REPORT_INDEX_SCHEMA.names), self._dir("index_store"), batch_id)
         # The map is a checked lookup of a few dozen coordinates (see mapped_variables).
         mapping = F.broadcast(self.field_map.select("form_version", *COORDINATE, "kind").distinct())
         cells = batch.where((F.col("kind") != "index") & coordinate_filter(self.field_map))
         mapped = cells.join(mapping, ["form_version", *COORDINATE, "kind"], "left_semi")
-        mapped.select(*[f.name for f in CELL_SCHEMA.fields], "kind").write.mode("overwrite").parquet(cell_dir)
+        write_batch(mapped.select(*CELL_SCHEMA.names, "kind"), self._dir("cell_store"), batch_id)
         new_index = self.spark.read.schema(REPORT_INDEX_SCHEMA).parquet(index_dir)
         new_cells = self.spark.read.schema(self._cell_store_schema()).parquet(cell_dir)
         touched_keys = new_index.select(*REPORT_KEY).unionByName(new_cells.select(*REPORT_KEY)).distinct()
@@ -210,7 +170,7 @@ class FilingStream:
                 filter_by_keys(index_store, touched, REPORT_KEY, "left_semi"), filter_by_keys(cell_store, touched, REPORT_KEY, "left_semi")
             )
             keys = touched.select("form_version", F.col("rpt_rec_num").alias("report"))
-            append_version(wide, keys, ["form_version", "report"], self._dir("wide_log"), batch_id)
+            upsert(wide, keys, ["form_version", "report"], self._dir("wide"), batch_id)
         if self.keep_panel:
             self._refresh_panel(index_store, cell_store, touched, work, batch_id)
         remove_own_folder(self.spark, work)
@@ -243,36 +203,18 @@ class FilingStream:
         w96 = wide.where(F.col("form_version") == presets.FORM_1996)
         w10 = wide.where(F.col("form_version") == presets.FORM_2010)
         panel = consolidate_periods(harmonize(w96, w10))
-        append_version(panel, touched_years, ["provider_number", "year"], self._dir("panel_log"), batch_id)
+        upsert(panel, touched_years, ["provider_number", "year"], self._dir("panel"), batch_id)
 
     # running
-    def run_available(self, timeout_seconds: float | None = None) -> None:
-        """Process every file present now, then stop; progress is kept in the checkpoint."""
-        query = (
-            self.events()
-            .writeStream.foreachBatch(self._process)
-            .option("checkpointLocation", self._dir("checkpoint"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination(timeout_seconds)
-        if query.isActive:
-            query.stop()
-
-    def compact(self) -> None:
-        """Snapshot the raw stores and the current wide and panel rows, so later reads skip the batches so far."""
-        self._compact_store("index_store", REPORT_INDEX_SCHEMA)
-        self._compact_store("cell_store", self._cell_store_schema())
-        if self.keep_wide:
-            compact(self.spark, self._dir("wide_log"), ["form_version", "report"], WIDE_SCHEMA)
-        if self.keep_panel:
-            compact(self.spark, self._dir("panel_log"), ["provider_number", "year"], PANEL_SCHEMA)
+    def run_available(self) -> int:
+        """Process every file that is new since the last call, then stop; returns how many rows were read."""
+        return run_to_end(self.events().writeStream.foreachBatch(self._process), self._dir("checkpoint"))
 
     # results
     def wide_reports(self) -> DataFrame:
         """Current wide report rows of both forms (1996 rows have NULL payment adjustments)."""
-        return current_rows(self.spark, self._dir("wide_log"), ["form_version", "report"], WIDE_SCHEMA)
+        return current_rows(self.spark, self._dir("wide"), ["form_version", "report"], WIDE_SCHEMA)
 
     def panel(self) -> DataFrame:
         """Current hospital-year panel rows."""
-        return current_rows(self.spark, self._dir("panel_log"), ["provider_number", "year"], PANEL_SCHEMA)
+        return current_rows(self.spark, self._dir("panel"), ["provider_number", "year"], PANEL_SCHEMA)

@@ -8,7 +8,8 @@ from costpanel.plans.workspace import Workspace
 from costpanel.sources.tables import read_table
 from costpanel.streaming.duplicates import DuplicateFilingCounter
 from costpanel.streaming.filings import FilingStream
-from costpanel.streaming.keyed_log import latest_snapshot
+from costpanel.streaming.jobs import incremental_filing_ingest, streaming_duplicate_filings, streaming_panel_refresh
+from costpanel.streaming.upserts import current_rows, upsert
 
 PARTS = 4
 
@@ -57,15 +58,11 @@ def test_filing_stream_with_restarts(spark, arrivals):
     # Restart: a new query object on the same state; one slice is landed twice (a replayed file).
     _land(spark, base, landing, 3)
     _land(spark, base, landing, 3)
-    second = _stream(spark, base, landing, state, keep_panel=True)
-    second.run_available()
-    second.compact()  # later reads start from the snapshot plus the versions after it
-    for store in ("index_store", "cell_store", "wide_log", "panel_log"):
-        assert latest_snapshot(spark, f"{state}/{store}") is not None, store
+    _stream(spark, base, landing, state, keep_panel=True).run_available()
     _land(spark, base, landing, 1)
     stream = _stream(spark, base, landing, state, keep_panel=True)
     stream.run_available()
-    stream.run_available()  # nothing new: no change
+    assert stream.run_available() == 0  # nothing new: no change
 
     ws = _batch_workspace(spark, base, tmp)
     w96 = ws.wide_reports(1996).withColumn("hvbp_payment", F.lit(None).cast("double")).withColumn("hrrp_payment", F.lit(None).cast("double"))
@@ -84,9 +81,42 @@ def test_duplicate_counter_with_restart(spark, arrivals):
         _land(spark, base, landing, part)
     counter = DuplicateFilingCounter(spark, f"{landing}/report_index", state, max_files_per_trigger=1)
     counter.run_available()
-    counter.compact()
     from compare import duckdb_rows
     from costpanel.plans.reference_sql import reference_sql
 
     _, want = duckdb_rows(base, reference_sql()["streaming_duplicate_filings"])
     assert not diff_rows([tuple(r) for r in counter.summary().collect()], want)
+
+
+def test_jobs_read_only_new_files(spark, arrivals, monkeypatch):
+    base, tmp = arrivals
+    read, whole, one = [], tmp / "whole", str(tmp / "growing")
+    for cls in (FilingStream, DuplicateFilingCounter):
+        run = cls.run_available
+        monkeypatch.setattr(cls, "run_available", lambda self, run=run: read.append(run(self)))
+    read_table(spark, base, "field_map").write.parquet(f"{one}/field_map.parquet")
+    land = {name: [read_table(spark, base, name).where(F.pmod(F.xxhash64("rpt_rec_num"), F.lit(3)) == i) for i in range(2)] for name in ("report_index", "cell_numbers", "cell_texts")}
+    for i in range(2):
+        for name, parts in land.items():
+            parts[i].coalesce(1).write.mode("append").parquet(f"{one}/{name}.parquet")
+        got = [job(spark, one).collect() for job in (incremental_filing_ingest, streaming_panel_refresh, streaming_duplicate_filings)]
+        new = {name: parts[i].count() for name, parts in land.items()}
+        # a batch of filings is read twice, for its reports and its cells
+        assert read[-3:] == [2 * sum(new.values()), 2 * sum(new.values()), new["report_index"]]
+    ws = Workspace(spark, one, str(whole))
+    assert len(got[0]) == ws.wide_reports(1996).count() + ws.wide_reports(2010).count()
+    assert not diff_rows([tuple(r) for r in got[1]], [tuple(r) for r in ws.panel().collect()])
+
+
+def test_upserts(spark, tmp_path):
+    frame = lambda rows: spark.createDataFrame(rows, "k string, v int")
+    path, schema = str(tmp_path / "t"), frame([]).schema
+    current = lambda: sorted(tuple(r) for r in current_rows(spark, path, ["k"], schema).collect())
+    assert current() == []
+    upsert(frame([("a", 1), ("b", 1), (None, 1)]), frame([("a", 0), ("b", 0), (None, 0)]), ["k"], path, 0)
+    for _ in range(2):  # a batch may run again
+        upsert(frame([("a", 2), ("a", 3)]), frame([("a", 0), ("b", 0), ("a", 1)]), ["k"], path, 1)
+    upsert(frame([(None, 5)]), frame([(None, 0)]), ["k"], path, 2)
+    assert [r for r in map(tuple, current_rows(spark, path, ["k"], schema).collect()) if r[0] is None] == [(None, 5)]
+    upsert(frame([]), frame([(None, 0)]), ["k"], path, 3)
+    assert current() == [("a", 2), ("a", 3)]
