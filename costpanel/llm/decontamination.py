@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from costpanel.llm.words import BASES, Words, pieces, run_hashes, split_words, with_added, with_rows
+from costpanel.llm.words import BASES, Words, pieces, run_hashes, split_words, unpacked, with_added, with_rows
 from costpanel.session import new_run_dir
 from costpanel.sources.sinks import write_parquet
 
 SEED_WORDS = 4
+PIECE = 1 << 20  # bytes of text compared at once
 BLOCK_BYTES = 8 << 20  # text of the items that are searched for at once
 MATCH, CHANGE, GAP = 2, -1, -1
 LEAK = "item_id: long, score: double, start: long, end: long"
@@ -139,11 +140,11 @@ def _mark(docs: DataFrame, items: Broadcast, least: float) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]))
-        for piece in pieces(batches):
+        for piece in pieces(unpacked(batches, "text"), limit=PIECE):
             leaks = leaks_in(split_words(piece.column("text"), fold=True), items.value, least)
             yield pa.RecordBatch.from_arrays([piece.column("row"), pa.array(leaks, kind)], ["row", "leaks"])
 
-    return rows.select("text", "row").mapInArrow(mark, with_added(rows, f"leaks array<struct<{LEAK}>>"))
+    return rows.mapInArrow(mark, with_added(rows, f"leaks array<struct<{LEAK}>>"))
 
 
 def _frequencies(docs: DataFrame, shared) -> dict[int, np.ndarray]:
@@ -152,7 +153,7 @@ def _frequencies(docs: DataFrame, shared) -> dict[int, np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
         total = {length: np.zeros(len(s[0]), np.int64) for length, s in items.seeds.items()}
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=PIECE):
             words = split_words(piece.column("text"), fold=True)
             for length, counts in total.items():
                 doc, _, first, _ = items.hits(words, length)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costpanel.llm.words import pieces, split_words, with_added, with_rows
+from costpanel.llm.words import pieces, split_words, unpacked, with_added, with_rows
 
 LABELLED = 8000  # labelled documents to learn from, about
 UNLABELLED = 4000  # documents for the exchange of labels, about
@@ -223,9 +223,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, limit=PIECE):
+        for piece in pieces(unpacked(batches, "text", "lang", "source", "n_chars"), limit=PIECE):
             good = shared.value.scores(piece) if shared.value else [None] * piece.num_rows
             yield pa.RecordBatch.from_arrays([piece.column("row"), pa.array(good, pa.float64())], ["row", "good"])
 
-    facts = rows.select("text", "row", *(F.col(f"row.{c}").alias(c) for c in ("lang", "source", "n_chars")))
-    return facts.mapInArrow(score, with_added(rows, "good double"))
+    return rows.mapInArrow(score, with_added(rows, "good double"))

@@ -161,8 +161,15 @@ def grams(words: Words, size: int, base: np.uint64 = BASES[0]) -> tuple[np.ndarr
 
 
 def with_rows(docs: DataFrame) -> DataFrame:
-    """doc_id, text, and ``row`` with all columns, so that what a task adds can't clash with them."""
-    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    """All columns in ``row``, so that what a task adds can't clash with them."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
+def unpacked(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[pa.RecordBatch]:
+    """Batches of ``row`` with the named fields beside it; nothing is copied."""
+    for batch in batches:
+        row = batch.column("row")
+        yield pa.RecordBatch.from_arrays([*(row.field(name) for name in names), row], [*names, "row"])
 
 
 def with_added(rows: DataFrame, fields: str) -> StructType:
