@@ -107,6 +107,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.after_space = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.after_space[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+        self.most_pieces = CACHED_PIECES
         self._forget()
 
     def _forget(self) -> None:
@@ -130,7 +131,7 @@ class Encoder:
 
     def _look_up(self, parts: list[bytes]) -> np.ndarray:
         """Where the ids of each piece lie in ``begin``."""
-        if len(self.known) > CACHED_PIECES:
+        if len(self.known) > self.most_pieces:
             self._forget()
         new = [p for p in parts if p not in self.known]
         plain = [p for p in new if PLAIN.fullmatch(p)]
@@ -161,13 +162,14 @@ def encoder(tokenizer_json: str) -> Encoder:
     return Encoder(tokenizer_json)
 
 
-def write_token_files(docs: DataFrame, tokenizer_json: str, out_dir: str, end_id: int = 0) -> DataFrame:
+def write_token_files(docs: DataFrame, tokenizer_json: str, out_dir: str, end_id: int = 0, cached_pieces: int = CACHED_PIECES) -> DataFrame:
     """Write the ids of every document, in ascending order of ``doc_id``, and return the files' manifest.
 
     ``docs`` needs doc_id and text; other columns are ignored. A NULL text has the end id alone, and a
     NULL doc_id comes first. Rows that repeat are written as often as they occur. An empty table gives
     an empty manifest. Each attempt of a task writes files of its own; only those in the manifest
-    count, so lost or repeated tasks do no harm.
+    count, so lost or repeated tasks do no harm. A Python worker remembers the ids of ``cached_pieces``
+    pieces of text, about 200 bytes each.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -178,6 +180,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, out_dir: str, end_id
         for piece in pieces(batches):
             if out is None:
                 encode, out = encoder(vocabulary.value), create(data_path)
+                encode.most_pieces = cached_pieces
                 width = np.dtype("<u2" if max(encode.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
                 out.write(MAGIC + struct.pack("<I", width.itemsize))
             ids, starts = encode.encode(piece.column("text"))
@@ -239,8 +242,8 @@ def read_record(data_path: str, offset: int) -> np.ndarray:
         return np.frombuffer(read_frame(f) or b"", width).astype(np.uint32)
 
 
-def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, out_dir: str | None = None) -> DataFrame:
+def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_path: str, out_dir: str | None = None, cached_pieces: int = CACHED_PIECES) -> DataFrame:
     """Write token files of ``docs`` (below the session's shared folder by default) and read them back."""
     with open(tokenizer_path, encoding="utf-8") as f:
         vocabulary = f.read()
-    return read_token_files(write_token_files(docs, vocabulary, out_dir or new_run_dir(spark, "tokens")))
+    return read_token_files(write_token_files(docs, vocabulary, out_dir or new_run_dir(spark, "tokens"), cached_pieces=cached_pieces))
