@@ -46,7 +46,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token files of all documents; returns what is read back from them."""
-    return encode_documents(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # the Python workers of earlier stages live on, so this one remembers less than it would alone
+    return encode_documents(spark, docs, path, cached_pieces=300_000)
 
 
 STAGES = [
