@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costpanel import presets
-from costpanel.operators import quality, summaries
+from costpanel.operators import catalogue, quality, summaries
 from costpanel.operators.extract import mapped_variables
-from costpanel.plans.workspace import shared_workspace
+from costpanel.plans.workspace import SOURCES, shared_workspace
 
 
 def _window(df: DataFrame, col: str) -> DataFrame:
@@ -90,3 +90,9 @@ def cross_form_filings(spark: SparkSession, input_dir: str) -> DataFrame:
 def strict_date_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per yearly file, whether a build with strict dates accepts it, and its unreadable dates by kind."""
     return quality.unreadable_dates(shared_workspace(spark, input_dir).table("report_index"))
+
+
+def coordinate_catalogue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every cell coordinate of both forms: how many reports fill it, since when, and with what values."""
+    ws = shared_workspace(spark, input_dir)
+    return catalogue.coordinate_catalogue(*[ws.table(name) for name in SOURCES], ws.store)

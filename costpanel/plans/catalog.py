@@ -10,12 +10,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costpanel.plans import audit, build, estimates, files, history, prices
+from costpanel.plans import audit, build, estimates, files, history, hospitals, prices
 from costpanel.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [build, history, files, audit, prices, estimates, streaming]
+_MODULES = [build, history, hospitals, files, audit, prices, estimates, streaming]
 
 
 def jobs() -> dict[str, Job]:

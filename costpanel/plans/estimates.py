@@ -17,6 +17,7 @@ from costpanel.estimators.matching import EmptyArm, match_ate, matched_potential
 from costpanel.estimators.nearest import matched_controls
 from costpanel.estimators.regression import interacted_ols
 from costpanel.estimators.stratified import stratified_difference
+from costpanel.estimators.trends import group_gaps
 from costpanel.estimators.weighting import add_ipw, weighted_mean_difference, weighted_regression
 from costpanel.estimators.within import within_effect
 from costpanel.operators import summaries
@@ -270,3 +271,16 @@ def penalty_effect_by_covariates(spark: SparkSession, input_dir: str) -> DataFra
     held = {"none": [], "beds": ["bed_quart"], "beds, ownership": ["bed_quart", "ownership"], "beds, ownership, state": ["bed_quart", "ownership", "state"]}
     found = [(name, *effect_given_categories(rows, Y, D, categories)) for name, categories in held.items()]
     return spark.createDataFrame(found, "covariates string, ate double, std_error double, parameters bigint, n bigint")
+
+
+def price_trends_before_penalties(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per year, how far prices of hospitals penalised in 2012 stand from the others', compared with 2011.
+
+    Gaps before 2012 that differ from 0 speak against reading the later ones as the penalties' effect.
+    """
+    ws, (first, last) = shared_workspace(spark, input_dir), presets.PANEL_YEARS
+    rows = ws.screened()
+    treated = rows.where(F.col("year") == presets.SAMPLE_YEAR).groupBy("provider_number").agg(F.max(D).alias("penalised"))
+    rows = rows.select("provider_number", "year", Y).join(treated, "provider_number")
+    found = group_gaps(rows, Y, "penalised", "provider_number", "year", list(range(first, last + 1)), presets.SAMPLE_YEAR - 1, ws.store)
+    return spark.createDataFrame(found, "year int, penalised_rows bigint, other_rows bigint, gap double, std_error double")

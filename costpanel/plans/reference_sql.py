@@ -34,6 +34,7 @@ STAGES = [
     "trimmed_log_charges",
     "bed_quartile_sample",
     "ipw_weights",
+    "hospital_directory",
 ]
 
 _PANEL_WINDOW = "year BETWEEN 2008 AND 2015"
@@ -357,6 +358,89 @@ UNION ALL
 SELECT * FROM wide_reports_2010
 """
 
+HOSPITAL_DIRECTORY = "SELECT * FROM hospital_directory"
+
+MARKET_CONCENTRATION = f"""
+WITH competing AS (
+  SELECT provider_number, year, avg(tot_discharges) AS size, max(fy_end) AS fy_end
+  FROM hospital_panel WHERE {_PANEL_WINDOW} GROUP BY provider_number, year HAVING avg(tot_discharges) > 0
+), priced AS (
+  SELECT provider_number, year, avg(price) AS price FROM price_screen_panel GROUP BY provider_number, year
+), placed AS (
+  SELECT d.state, d.county, c.year, c.size, p.price,
+         100 * c.size / sum(c.size) OVER (PARTITION BY d.state, d.county, c.year) AS share
+  FROM competing c JOIN hospital_directory d
+    ON d.provider_number = c.provider_number AND c.fy_end >= d.valid_from AND c.fy_end <= coalesce(d.valid_to, DATE '9999-12-31')
+  LEFT JOIN priced p ON p.provider_number = c.provider_number AND p.year = c.year
+  WHERE d.state IS NOT NULL AND d.county IS NOT NULL
+)
+SELECT state, county, year, count(*) AS hospitals, sum(share * share) AS hhi, avg(price) AS mean_price
+FROM placed GROUP BY state, county, year
+"""
+
+LINKED_PROVIDER_NUMBERS = """
+WITH RECURSIVE carried AS (
+  SELECT DISTINCT prvdr_num, trim(npi) AS id FROM report_index WHERE regexp_full_match(trim(npi), '[0-9]{10}')
+), links AS (
+  SELECT DISTINCT a.prvdr_num AS a, b.prvdr_num AS b FROM carried a JOIN carried b USING (id)
+), reached AS (
+  SELECT DISTINCT prvdr_num AS a, prvdr_num AS b FROM report_index
+  UNION
+  SELECT r.a, l.b FROM reached r JOIN links l ON l.a = r.b
+), grouped AS (
+  SELECT a AS provider_number, min(b) AS hospital, count(*) AS provider_numbers FROM reached GROUP BY a
+), ends AS (
+  SELECT prvdr_num, CASE WHEN regexp_full_match(fy_end_dt, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                         THEN CAST(try_strptime(fy_end_dt, '%m/%d/%Y') AS DATE) END AS fy_end
+  FROM report_index
+)
+SELECT provider_number, hospital, provider_numbers, min(fy_end) AS first_end, max(fy_end) AS last_end
+FROM grouped JOIN ends ON prvdr_num = provider_number GROUP BY provider_number, hospital, provider_numbers
+"""
+
+FILING_GAPS = """
+WITH periods AS (
+  SELECT DISTINCT provider_number, form_version, report, fy_start, fy_end FROM harmonized_reports WHERE fy_start <= fy_end
+), covered AS (
+  SELECT provider_number, day, count(*) AS reports
+  FROM (SELECT provider_number, CAST(unnest(generate_series(fy_start, fy_end, INTERVAL 1 DAY)) AS DATE) AS day FROM periods)
+  GROUP BY provider_number, day
+), every_day AS (
+  SELECT provider_number, CAST(unnest(generate_series(min(fy_start), max(fy_end), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM periods GROUP BY provider_number
+), counted AS (
+  SELECT provider_number, day, coalesce(reports, 0) AS reports,
+         CASE WHEN reports IS NULL THEN 'gap' WHEN reports > 1 THEN 'overlap' END AS kind
+  FROM every_day LEFT JOIN covered USING (provider_number, day)
+), runs AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY provider_number, kind ORDER BY day) AS INTEGER) AS run
+  FROM counted WHERE kind IS NOT NULL
+)
+SELECT provider_number, min(day) AS first_day, max(day) AS last_day, kind, CAST(count(*) AS INTEGER) AS days, max(reports) AS reports
+FROM runs GROUP BY provider_number, kind, run
+"""
+
+COORDINATE_CATALOGUE = """
+WITH cells AS (
+  SELECT *, 'numeric' AS kind FROM cell_numbers UNION ALL BY NAME SELECT *, 'alpha' AS kind FROM cell_texts
+), filed AS (
+  SELECT form_version, kind, wksht_cd, line_num, clmn_num, rpt_rec_num, itm_val_num, min(file_year) AS first_year, max(file_year) AS last_year,
+         CASE WHEN kind = 'numeric' AND regexp_full_match(trim(itm_val_num), '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(itm_val_num) AS DOUBLE) END AS value
+  FROM cells c SEMI JOIN report_index r ON r.form_version = c.form_version AND r.rpt_rec_num = c.rpt_rec_num
+  WHERE trim(itm_val_num) <> '' GROUP BY ALL
+), totals AS (
+  SELECT form_version, count(DISTINCT rpt_rec_num) AS n FROM report_index GROUP BY form_version
+)
+SELECT f.form_version, f.kind, f.wksht_cd, f.line_num, f.clmn_num,
+       (SELECT min(m.variable) FROM field_map m WHERE m.form_version = f.form_version AND m.kind = f.kind
+          AND m.wksht_cd = f.wksht_cd AND m.line_num = f.line_num AND m.clmn_num = f.clmn_num) AS variable,
+       count(DISTINCT f.rpt_rec_num) AS reports, count(DISTINCT f.rpt_rec_num) / any_value(t.n) AS share,
+       min(f.first_year) AS first_year, max(f.last_year) AS last_year, count(DISTINCT f.itm_val_num) AS distinct_values,
+       min(f.value) AS minimum, median(f.value) AS median, max(f.value) AS maximum
+FROM filed f JOIN totals t ON t.form_version = f.form_version
+GROUP BY f.form_version, f.kind, f.wksht_cd, f.line_num, f.clmn_num
+"""
+
 QUERIES = {
     "extract_reports_1996": EXTRACT_REPORTS_1996,
     "extract_reports_2010": EXTRACT_REPORTS_2010,
@@ -405,6 +489,11 @@ QUERIES = {
     "incremental_filing_ingest": INCREMENTAL_FILING_INGEST,
     "streaming_panel_refresh": BUILD_HOSPITAL_PANEL,
     "streaming_duplicate_filings": STREAMING_DUPLICATE_FILINGS,
+    "hospital_directory": HOSPITAL_DIRECTORY,
+    "market_concentration": MARKET_CONCENTRATION,
+    "linked_provider_numbers": LINKED_PROVIDER_NUMBERS,
+    "filing_gaps": FILING_GAPS,
+    "coordinate_catalogue": COORDINATE_CATALOGUE,
 }
 
 

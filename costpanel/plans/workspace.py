@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from costpanel import presets
 from costpanel.functions.aggregates import PROPAGATE
 from costpanel.operators.consolidate import consolidate_periods
+from costpanel.operators.directory import attributes_over_time
 from costpanel.operators.extract import extract_from_mapped, mapped_cells, mapped_variables
 from costpanel.operators.harmonize import harmonize
 from costpanel.operators.history import trace_filings
@@ -56,6 +57,10 @@ class Workspace:
         """A path of its own for one call's result, so that earlier results stay readable."""
         return f"{self.path(name)}-{uuid.uuid4().hex[:12]}"
 
+    def store(self, df: DataFrame) -> DataFrame:
+        """``df`` written to a path of its own and read back."""
+        return write_parquet(df, self.new_path("step"))
+
     def _stage(
         self, key: tuple, build, name: str, partition_by: list[str] | None = None, cluster_by: list[str] | None = None
     ) -> DataFrame:
@@ -123,6 +128,16 @@ class Workspace:
         build = lambda: trace_filings(self.harmonized(), self.panel())
         return self._stage(("history",), build, "history", cluster_by=["provider_number", "year"])
 
+    def directory(self) -> DataFrame:
+        """Ownership and address of every hospital over time, stored by hospital."""
+
+        def build() -> DataFrame:
+            owners = self.table("report_index").groupBy("form_version", F.col("rpt_rec_num").alias("report"))
+            owners = owners.agg(F.first("prvdr_ctrl_type_cd").alias("ownership"))
+            return attributes_over_time(self.harmonized(), owners)
+
+        return self._stage(("directory",), build, "hospital_directory", cluster_by=["provider_number", "valid_from"])
+
     def charge_bounds(self) -> DataFrame:
         """Per year of the analysis window, the percentiles that trim total charges; stored, one row per year."""
         window = lambda: self.panel().where(F.col("year").between(*presets.PANEL_YEARS))
