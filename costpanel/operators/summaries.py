@@ -17,6 +17,8 @@ from costpanel import presets
 from costpanel.functions.joins import join_group_rows
 from costpanel.operators.pricing import group_percentiles
 
+KERNEL_TERMS = 17  # of the series for a kernel density
+
 
 def counts_side_by_side(df: DataFrame, key: str, by: str, values: list, name: str = "count_{}") -> DataFrame:
     """Rows per ``key`` with one count column per value of ``by``; a value without rows gives NULL."""
@@ -89,10 +91,10 @@ def density_by_group(df: DataFrame, col: str, by: list[str], points: int = prese
     """Gaussian kernel density of ``col`` per group on an even grid from the group's minimum to maximum.
 
     Bandwidth h = s * n^(-1/5) (Scott's rule, s the sample standard deviation).
-    The group statistics (one row per group) are broadcast to the values (see
-    :func:`join_group_rows`); each value then adds its kernel at every grid point, and the
-    contributions are summed per (group, point) with map-side partial sums. Work
-    is linear in rows times points; no pair of rows is ever formed.
+    Values fall into bins half a bandwidth wide. With a a grid point's distance from a bin's middle and t a
+    value's, both in bandwidths, the kernel is exp(-a^2/2) * exp(-t^2/2) * sum of (a*t)^k / k!, so that sums
+    over the bin's values serve every grid point. As |t| <= 1/4, what the terms left out add is below
+    1e-17 a value. Only bins, not values, meet the grid, and their number hardly grows with the rows.
     Columns: by..., point, x, density, n, min_value, max_value, median_value.
     """
     values = df.where(F.col(col).isNotNull()).select(*by, F.col(col).cast("double").alias("_v"))
@@ -107,17 +109,23 @@ def density_by_group(df: DataFrame, col: str, by: list[str], points: int = prese
     step = (F.col("max_value") - F.col("min_value")) / F.lit(points - 1)
     grid_x = lambda p: F.col("min_value") + (p - F.lit(1)).cast("double") * step
     inv_sqrt_2pi = 1.0 / math.sqrt(2.0 * math.pi)
-    # Per value: the kernel at every grid point, as an array indexed by point - 1.
-    kernel = F.transform(
+    usable = stats.where((F.col("_h") > 0) & F.col("_h").isNotNull()).select(*by, "min_value", "max_value", "_h")
+    away = (F.col("_v") - F.col("min_value")) / F.col("_h")
+    binned = join_group_rows(values, usable, by).withColumn("_mid", F.floor(away * 2) / 2 + 0.25).withColumn("_t", away - F.col("_mid"))
+    weight = F.exp(-F.col("_t") * F.col("_t") / 2)
+    bins = binned.groupBy(*by, "min_value", "max_value", "_h", "_mid").agg(*[F.sum(weight * F.pow("_t", F.lit(k))).alias(f"_m{k}") for k in range(KERNEL_TERMS)])
+    places = F.transform(
         F.sequence(F.lit(1), F.lit(points)),
-        lambda p: F.exp(-F.pow((grid_x(p) - F.col("_v")) / F.col("_h"), 2) / 2.0),
+        lambda p: F.struct(p.alias("point"), ((grid_x(p) - F.col("min_value")) / F.col("_h") - F.col("_mid")).alias("_a")),
     )
-    usable = stats.where((F.col("_h") > 0) & F.col("_h").isNotNull()).select(*by, "min_value", "max_value", "_h")
-    contrib = join_group_rows(values, usable, by).select(*by, F.posexplode(kernel).alias("_i", "_k"))
-    sums = contrib.groupBy(*by, "_i").agg(F.sum("_k").alias("_sum"))
+    series = F.lit(0.0)
+    for k in reversed(range(KERNEL_TERMS)):
+        series = F.col(f"_m{k}") + F.col("_a") / (k + 1) * series
+    met = bins.select(*by, *[f"_m{k}" for k in range(KERNEL_TERMS)], F.inline(places))
+    sums = met.groupBy(*by, "point").agg(F.sum(F.exp(-F.col("_a") * F.col("_a") / 2) * series).alias("_sum"))
     grid = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
     grid = grid.withColumn("x", F.when(F.col("point") == points, F.col("max_value")).otherwise(grid_x(F.col("point"))))
-    out = grid.join(sums.withColumn("point", F.col("_i") + 1).drop("_i"), [*by, "point"], "left")
+    out = grid.join(sums, [*by, "point"], "left")
     density = F.when(F.col("_h") > 0, F.col("_sum") * inv_sqrt_2pi / (F.col("n") * F.col("_h")))
     return out.select(*by, "point", "x", density.alias("density"), "n", "min_value", "max_value", "median_value")
 

@@ -54,24 +54,33 @@ def log_charges(ws: Workspace) -> DataFrame:
     return trimmed.select("provider_number", "year", "tot_charges", F.ln("tot_charges").alias("log_charge"))
 
 
+def _yearly(ws: Workspace, rows: DataFrame, value: str) -> DataFrame:
+    """Year and one value of ``rows``, stored, for statistics that read them several times."""
+    return ws.store(rows.select("year", value))
+
+
 def median_log_charge_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Median log charge per year over the trimmed rows."""
-    return summaries.median_by_group(trimmed_log_charges(spark, input_dir), "log_charge", ["year"], "median_log_charge")
+    ws = shared_workspace(spark, input_dir)
+    return summaries.median_by_group(_yearly(ws, log_charges(ws), "log_charge"), "log_charge", ["year"], "median_log_charge")
 
 
 def median_price_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Median screened price per year."""
-    return summaries.median_by_group(shared_workspace(spark, input_dir).screened(), "price", ["year"], "median_price")
+    ws = shared_workspace(spark, input_dir)
+    return summaries.median_by_group(_yearly(ws, ws.screened(), "price"), "price", ["year"], "median_price")
 
 
 def log_charge_density_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Kernel density of trimmed log charges per year on a 100-point grid, with min, max and median."""
-    return summaries.density_by_group(trimmed_log_charges(spark, input_dir), "log_charge", ["year"])
+    ws = shared_workspace(spark, input_dir)
+    return summaries.density_by_group(_yearly(ws, log_charges(ws), "log_charge"), "log_charge", ["year"])
 
 
 def price_density_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Kernel density of screened prices per year on a 100-point grid, with min, max and median."""
-    return summaries.density_by_group(shared_workspace(spark, input_dir).screened(), "price", ["year"])
+    ws = shared_workspace(spark, input_dir)
+    return summaries.density_by_group(_yearly(ws, ws.screened(), "price"), "price", ["year"])
 
 
 def approx_median_price_by_year(spark: SparkSession, input_dir: str) -> DataFrame:

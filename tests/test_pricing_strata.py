@@ -128,3 +128,19 @@ def test_quartile_bins(spark, edges, want):
     assert (row["beds_q1"], row["beds_q2"], row["beds_q3"], row["beds_q4"]) == (60.0, 80.0, 100.0, 120.0)
     for r in got.values():
         assert [r[f"bed_size{i}"] for i in range(1, 5)] == [int(r["bed_quart"] == i) for i in range(1, 5)]
+
+
+def test_density_equals_the_sum_of_all_kernels(spark):
+    draw = np.random.default_rng(11)
+    groups = {1: np.exp(draw.normal(9, 1.5, 800)), 2: np.append(draw.normal(size=300), 60.0), 3: np.array([4.0, 4.0]), 4: np.array([1.0, 2.0])}
+    rows = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g int, v double")
+    got = {}
+    for r in density_by_group(rows, "v", ["g"]).orderBy("point").collect():
+        got.setdefault(r.g, []).append((r.x, r.density))
+    assert {d for _, d in got.pop(3)} == {None}
+    for g, found in got.items():
+        x, density = np.array(found).T
+        v = groups[g]
+        h = v.std(ddof=1) * len(v) ** -0.2
+        want = np.exp(-(((x[:, None] - v) / h) ** 2) / 2).sum(1) / (len(v) * h * np.sqrt(2 * np.pi))
+        assert np.allclose(density, want, rtol=1e-9, atol=1e-12 * want.max())
