@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costpanel.llm.skew import join_facts
 from costpanel.llm.words import FOLDED, pieces, text_bytes
 from costpanel.session import new_run_dir
 from costpanel.sources.sinks import write_parquet
@@ -66,7 +68,7 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     part = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1.0, TAUGHT / n) * (1 << 30)))])
     sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 30)) < part[F.col("lang")])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), SLOTS), np.int64)
         for piece in pieces(batches):
             owner, slot = trigrams(piece.column("text"))
@@ -76,7 +78,7 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
         yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(slot), pa.array(counts[lang, slot])], ["lang", "slot", "n"])
 
     counts = np.full((len(languages), SLOTS), 0.5)
-    for r in sample.select("text", "lang").mapInArrow(count, "lang long, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).collect():
+    for r in sample.select("text", "lang").mapInArrow(tally, "lang long, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).collect():
         counts[r.lang, r.slot] += r.n
     return languages, np.log(counts / counts.sum(axis=1, keepdims=True))
 
@@ -114,14 +116,20 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
     languages, table = learn_languages(docs)
     if not languages:
         return pages.sparkSession.createDataFrame([], RESULT)
-    seen = write_parquet(_evidence(pages, languages, table), f"{new_run_dir(pages.sparkSession, 'languages')}/evidence")
+    folder, steps = new_run_dir(pages.sparkSession, "languages"), count()
+    store = lambda df: write_parquet(df, f"{folder}/step-{next(steps)}")
+    seen = store(_evidence(pages, languages, table))
     every = range(len(languages))
 
     def totals(by: list[str], name: str) -> DataFrame:
         return seen.groupBy(*by).agg(*[F.sum(f"t{i}").alias(f"{name}{i}") for i in every])
 
-    # sums of wider groups join per host, so pages meet one row of their host
-    hosts = totals(["host", "domain", "suffix"], "h").join(totals(["domain"], "d"), "domain").join(totals(["suffix"], "s"), "suffix").drop("domain", "suffix")
+    # sums of wider groups join per host, so pages meet one row of their host; large hosts and suffixes are split
+    per_host = totals(["host", "domain", "suffix"], "h")
+    for by, name in (("domain", "d"), ("suffix", "s")):
+        wider = totals([by], name).join(per_host.groupBy(by).agg(F.count(F.lit(1)).alias("_rows")), by)
+        per_host = store(join_facts(per_host, store(wider), by, "host"))
+    hosts = store(per_host.drop("domain", "suffix").join(seen.groupBy("host").agg(F.count(F.lit(1)).alias("_rows")), "host"))
     # a row per known language, "other" and "none"
     said = totals(["declared"], "c")
     over = said.agg(*[F.sum(f"c{i}").alias(f"a{i}") for i in every]).first()
@@ -143,5 +151,5 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
             columns = [names.take(pa.array(weight.argmax(axis=0))), pa.array(weight.max(axis=0) / weight.sum(axis=0)), names.take(pa.array(text.argmax(axis=0)))]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), *columns, batch.column("declared")], ["page_id", "language", "probability", "text_language", "declared"])
 
-    joined = seen.join(hosts, "host").join(F.broadcast(said), "declared")
+    joined = join_facts(seen, hosts, "host", "page_id").join(F.broadcast(said), "declared")
     return joined.mapInArrow(decide, RESULT)

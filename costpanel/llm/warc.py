@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costpanel.llm.skew import join_facts
 from costpanel.llm.storage import create, open_stream
 from costpanel.session import new_run_dir
 from costpanel.sources.sinks import write_parquet
@@ -126,15 +127,17 @@ def page_record(page_id: int, url: str | None, payload: bytes, date: str, refers
 def choose_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
     """Add ``refers_to``: the largest page_id with the same payload, NULL for that page and small payloads.
 
-    Payloads are compared by length and SHA-256 and only their digests are shuffled. Each group is
-    reduced to its largest id before it meets the pages again.
+    Payloads are compared by SHA-256 and only their digests are shuffled. Each group is reduced to its largest
+    id before it meets the pages again. No task gets all small pages, or all copies of one payload.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    keyed = pages.select("page_id", "url", "html", F.when(F.octet_length(payload) >= min_bytes, F.sha2(payload, 256)).alias("same"))
-    first = keyed.where("same IS NOT NULL").groupBy("same").agg(F.max("page_id").alias("response"), F.count("*").alias("n"))
-    copied = first.where("n > 1").select("same", "response")
+    # a small page's key is its own
+    same = F.when(F.octet_length(payload) >= min_bytes, F.sha2(payload, 256)).otherwise(F.concat(F.lit("page "), "page_id"))
+    keyed = pages.select("page_id", "url", "html", same.alias("same"))
+    first = keyed.where("same NOT LIKE 'page %'").groupBy("same").agg(F.max("page_id").alias("response"), F.count("*").alias("_rows"))
+    copied = write_parquet(first.where("_rows > 1"), f"{new_run_dir(pages.sparkSession, 'payloads')}/copied")
     other = F.when(F.col("response") != F.col("page_id"), F.col("response"))
-    return keyed.join(copied, "same", "left").select("page_id", "url", "html", other.alias("refers_to"))
+    return join_facts(keyed, copied, "same", "page_id").select("page_id", "url", "html", other.alias("refers_to"))
 
 
 def write_archives(pages: DataFrame, out_dir: str, date: str = "2024-01-01T00:00:00Z") -> DataFrame:

@@ -3,7 +3,7 @@ import io
 
 import pytest
 
-from costpanel.llm.warc import CorruptArchive, archive_pages, page_record, read_records
+from costpanel.llm.warc import CorruptArchive, archive_pages, choose_revisits, page_record, read_records
 
 
 def test_pages_survive_archiving(spark, rows):
@@ -42,3 +42,10 @@ def test_damage_is_found():
 
 def test_empty_table(spark, rows):
     assert archive_pages(spark, rows([], "page_id long, url string, html string")).collect() == []
+
+
+def test_revisits_among_many_copies_and_small_pages(rows, tmp_path):
+    same, other = "x" * 1200, "y" * 1000
+    data = [(i, None, same) for i in range(300)] + [(300 + i, None, other) for i in range(2)] + [(400 + i, None, "short") for i in range(300)]
+    got = {r.page_id: r.refers_to for r in choose_revisits(rows(data, "page_id long, url string, html string")).collect()}
+    assert got == {i: 299 if i < 299 else 301 if i == 300 else None for i, _, _ in data}
