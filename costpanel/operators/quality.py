@@ -7,6 +7,8 @@ multiply or drop.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +40,17 @@ def bad_cell_values(cells: DataFrame) -> DataFrame:
     return cells.select(*CELL_COLUMNS).where(~is_plain_number("itm_val_num")).distinct()
 
 
-def orphan_cells(report_index: DataFrame, numeric_cells: DataFrame, text_cells: DataFrame) -> DataFrame:
-    """Per (form_version, file_year, kind): distinct cells and reports with no index row."""
-    keys = report_index.select(*REPORT_KEY)
+def orphan_cells(report_index: DataFrame, numeric_cells: DataFrame, text_cells: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per (form_version, file_year, kind): distinct cells and reports with no index row.
+
+    Cells are first reduced to the keys of their reports. ``store`` writes those that the index lacks and
+    reads them back; as they are few and their size is then known, fetching their cells shuffles no others.
+    """
     cells = numeric_cells.select(*CELL_COLUMNS, F.lit("numeric").alias("kind")).unionByName(
         text_cells.select(*CELL_COLUMNS, F.lit("alpha").alias("kind"))
     )
-    # Only orphans (a small share) reach the shuffle of the distinct below.
-    orphans = filter_by_keys(cells, keys, REPORT_KEY, "left_anti").distinct()
+    missing = store(filter_by_keys(cells.select(*REPORT_KEY).distinct(), report_index, REPORT_KEY, "left_anti"))
+    orphans = cells.join(missing, REPORT_KEY, "left_semi").distinct()
     return orphans.groupBy("form_version", "file_year", "kind").agg(
         F.count(F.lit(1)).alias("cells"), F.count_distinct("rpt_rec_num").alias("reports")
     )

@@ -63,7 +63,7 @@ def tied_primary_reports(spark: SparkSession, input_dir: str) -> DataFrame:
 def orphan_cells_by_file(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cells whose report is not in the index, per form, file year and cell kind."""
     ws = shared_workspace(spark, input_dir)
-    return quality.orphan_cells(ws.table("report_index"), ws.table("cell_numbers"), ws.table("cell_texts"))
+    return quality.orphan_cells(ws.table("report_index"), ws.table("cell_numbers"), ws.table("cell_texts"), ws.store)
 
 
 def duplicate_mapped_cells(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -54,11 +54,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme that Spark takes it to have, so that tasks which open files themselves agree."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(hadoop_path).toString()
+
+
 def stage_root(spark: SparkSession) -> str:
     """Root folder for stored stage tables: ``costpanel.stage.dir`` or the checkpoint folder."""
     explicit = spark.conf.get(STAGE_DIR_CONF, None)
-    base = explicit if explicit else checkpoint_dir(spark)
-    return base.rstrip("/")
+    return _qualified(spark, explicit or checkpoint_dir(spark)).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str = "run") -> str:

@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from costpanel.plans import audit, build, estimates
+from costpanel.session import STAGE_DIR_CONF, new_run_dir
 
 
 @pytest.fixture
@@ -40,3 +41,11 @@ def test_empty_year_gives_one_row(spark, folder):
     for job in (estimates.bed_quartile_cutpoints, estimates.approx_bed_quartile_cutpoints, estimates.stratified_mean_difference):
         (row,) = job(spark, str(folder)).collect()
         assert row.n == 0
+
+
+def test_stage_folder_names_its_store(spark, tmp_path):
+    spark.conf.set(STAGE_DIR_CONF, str(tmp_path))
+    try:
+        assert new_run_dir(spark, "x").startswith(f"file:{tmp_path}/x-")
+    finally:
+        spark.conf.unset(STAGE_DIR_CONF)
