@@ -26,7 +26,9 @@ from costpanel.sources.sinks import write_parquet
 SEED_WORDS = 20
 ROWS = 2
 BLOCK = 1 << 21  # cells that are merged together
-FLUSH = 1 << 20  # seeds or windows that a task gathers before it hands them on
+FLUSH = 1 << 20  # seeds that a task gathers before it hands them on
+WINDOWS = 1 << 18  # windows that it gathers; their rows are wider
+TEXT = 1 << 20  # bytes of text handled at once: a task needs about 100 times that
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +87,7 @@ def build_sketch(docs: DataFrame, size: int, cells: int) -> np.ndarray:
             held.clear()
             return pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(data, pa.binary())], ["block", "data"])
 
-        for piece in pieces(batches):
+        for piece in pieces(batches, limit=TEXT):
             words = split_words(piece.column("text"))
             _, places = windows(words, size)
             if len(places):
@@ -126,6 +128,13 @@ def maybe_repeated(words: Words, size: int, sketch: np.ndarray) -> np.ndarray:
     return at[np.logical_and.reduce(hit)]
 
 
+def possible_repeats(batches: Iterator[pa.RecordBatch], size: int, sketch: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
+    """The batches in pieces, each with its words and the first words of windows that may be repeated."""
+    for piece in pieces(batches, limit=TEXT):
+        words = split_words(piece.column("text"))
+        yield piece, words, maybe_repeated(words, size, sketch)
+
+
 def remove_repeats(docs: DataFrame, window: int = 35, cells: int = 1 << 28) -> DataFrame:
     """Drop every word that lies in a window of words starting at two or more places of the corpus.
 
@@ -158,13 +167,11 @@ def remove_repeats(docs: DataFrame, window: int = 35, cells: int = 1 << 28) -> D
             n = np.diff(np.append(new, rows.shape[1]))
             return pa.RecordBatch.from_arrays([pa.array(x) for x in (rows[0, new], rows[1, new], n, rows[2, new], rows[3, new])], names)
 
-        for piece in pieces(batches):
-            words = split_words(piece.column("text"))
-            at = maybe_repeated(words, window, shared.value)
+        for piece, words, at in possible_repeats(batches, window, shared.value):
             owner = np.searchsorted(words.starts, at, side="right") - 1
             both = [run_hashes(words.hashes, at, at + window, b).view(np.int64) for b in BASES[:2]]
             held.append(np.stack([*both, piece.column("key").to_numpy()[owner], at - words.starts[owner]]))
-            if sum(x.shape[1] for x in held) > FLUSH:
+            if sum(x.shape[1] for x in held) > WINDOWS:
                 yield flush()
         yield flush()
 
@@ -174,10 +181,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, cells: int = 1 << 28) -> D
     single = write_parquet(single, f"{new_run_dir(spark, 'repeats')}/single")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            words = split_words(piece.column("text"))
+        for piece, words, at in possible_repeats(batches, window, shared.value):
             again = np.zeros(len(words.begin) + 1, bool)
-            again[maybe_repeated(words, window, shared.value)] = True
+            again[at] = True
             lone = piece.column("single")
             sizes = lone.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             again[np.repeat(words.starts[:-1], sizes) + lone.flatten().to_numpy(zero_copy_only=False)] = False

@@ -1,12 +1,13 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
-from costpanel.llm.repeats import pack, remove_repeats, unpack
+from costpanel.llm.repeats import pack, possible_repeats, remove_repeats, unpack
 from costpanel.llm.words import gram_sets, split_words
 
 
@@ -50,3 +51,15 @@ def test_packing_and_sets():
     words = split_words(pa.array(["a b c a b", None, "c a b", " a  b c d"]))
     assert [len(s) for s in gram_sets(words, 2)] == [3, 0, 2, 3]
     assert [len(s) for s in gram_sets(words, 4)] == [2, 0, 1, 1]
+
+
+def test_large_batches_take_little_memory():
+    draw = random.Random(3)
+    texts = [" ".join(str(draw.randrange(10**6)) for _ in range(300)) for _ in range(4000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    tracemalloc.start()
+    found = sum(len(at) for _, _, at in possible_repeats(iter([batch]), 35, np.full((2, 1 << 18), 255, np.uint8)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == 4000 * (300 - 34)
+    assert peak < 150e6
