@@ -36,6 +36,7 @@ def filed_texts(report_index: DataFrame, numeric_cells: DataFrame, text_cells: D
 def medians(counted: DataFrame, by: list[str]) -> DataFrame:
     """Exact medians of counted numbers (columns value, cells) in any number of groups of any size.
 
+    A number may stand in several rows of a group. A median of zero has no sign.
     Numbers fall into bins that keep their order. Running totals over a group's bins show which hold the
     middle places, and only the numbers there are ranked.
     """
@@ -49,23 +50,23 @@ def medians(counted: DataFrame, by: list[str]) -> DataFrame:
     near = binned.join(bins.select(*by, "_bin", "_n", "_before"), [*by, "_bin"])
     last = F.col("_before") + F.sum("cells").over(Window.partitionBy(*by, "_bin").orderBy("value"))
     at = lambda place: F.min(F.when(F.col("_last") >= place, F.col("value")))
-    return near.withColumn("_last", last).groupBy(*by).agg(((at(low) + at(high)) / 2).alias("median"))
+    return near.withColumn("_last", last).groupBy(*by).agg(((at(low) + at(high) + F.lit(0.0)) / 2).alias("median"))
 
 
 def coordinate_catalogue(report_index: DataFrame, numeric_cells: DataFrame, text_cells: DataFrame, field_map: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One row per form, kind and coordinate, with the mapped variable if there is one.
 
     ``minimum``, ``median`` and ``maximum`` are over the cells that are plain numbers, NULL for text cells.
-    ``store`` writes a table and reads it back, so that the cells are read once.
+    ``store`` writes a table and reads it back, so that the cells are read, and taken for numbers, once.
     """
-    texts = store(filed_texts(report_index, numeric_cells, text_cells))
     number = F.when(F.col("kind") == "numeric", parse_number("itm_val_num"))
-    valued = texts.withColumn("value", number)
+    texts = filed_texts(report_index, numeric_cells, text_cells)
+    valued = store(texts.select(*PLACE, number.alias("value"), "cells", "reports", "first_year", "last_year"))
     found = valued.groupBy(*PLACE).agg(
         F.sum("reports").alias("reports"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"),
         F.count(F.lit(1)).alias("distinct_values"), F.min("value").alias("minimum"), F.max("value").alias("maximum"),
     )
-    numbers = valued.where("value IS NOT NULL").groupBy(*PLACE, "value").agg(F.sum("cells").alias("cells"))
+    numbers = valued.where("value IS NOT NULL").select(*PLACE, "value", "cells")
     # The map and the number of forms don't grow with the data.
     named = F.broadcast(field_map.groupBy(*PLACE).agg(F.min("variable").alias("variable")))
     filed = F.broadcast(report_index.select(*REPORT_KEY).distinct().groupBy("form_version").agg(F.count(F.lit(1)).alias("_all")))

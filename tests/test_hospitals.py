@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from costpanel.estimators.trends import group_gaps
-from costpanel.operators.catalogue import medians
+from costpanel.operators.catalogue import coordinate_catalogue, medians
 from costpanel.operators.coverage import gaps_and_overlaps
 from costpanel.operators.directory import attributes_over_time, concentration
 from costpanel.operators.linked import linked_providers
@@ -90,6 +90,17 @@ def test_medians(spark):
     assert got == {g: float(np.median(v)) for g, v in groups.items()}
 
 
+def test_the_catalogue_reads_texts_as_numbers_once(spark, store):
+    index = spark.createDataFrame([(1996, 1), (1996, 2)], "form_version int, rpt_rec_num bigint")
+    cells = [(1996, r, "A", "1", "1", text, 2000) for r, text in ((1, "1.0"), (2, "1"), (2, " 1"), (2, "-0"), (1, "n/a"), (3, "9"))]
+    schema = "form_version int, rpt_rec_num bigint, wksht_cd string, line_num string, clmn_num string, itm_val_num string, file_year int"
+    fields = spark.createDataFrame([], "form_version int, kind string, wksht_cd string, line_num string, clmn_num string, variable string")
+    got = coordinate_catalogue(index, spark.createDataFrame(cells, schema), spark.createDataFrame(cells[4:], schema), fields, store)
+    assert "RLIKE" not in got._jdf.queryExecution().optimizedPlan().toString()
+    rows = {r.kind: tuple(r)[6:] for r in got.collect()}
+    assert rows == {"numeric": (2, 1.0, 2000, 2000, 5, 0.0, 1.0, 1.0), "alpha": (1, 0.5, 2000, 2000, 1, None, None, None)}
+
+
 def test_group_gaps_equal_a_regression_on_all_indicators(spark, store):
     draw = np.random.default_rng(3)
     rows = [(u, t, int(u % 3 == 0), 100.0 * u + 7 * t * (u % 3 == 0) + draw.normal()) for u in range(15) for t in range(5) if draw.random() < 0.8]
